@@ -1,0 +1,93 @@
+-- Material demand per leaf, grid year, targeted technology and resource,
+-- written for DuckDB over the stored cell tables.  It states the same result
+-- as the Spark plan in a different way (ASOF joins instead of windows).
+WITH nodes AS (
+    SELECT node_path AS path FROM sdf_targets
+    UNION SELECT node_path FROM sdf_intensities
+    UNION SELECT node_path FROM sdf_indicators
+),
+segs AS (
+    SELECT path, CASE WHEN path = '/' THEN []::VARCHAR[] ELSE string_split(path, '/')[2:] END AS s FROM nodes
+),
+inner_nodes AS (
+    SELECT DISTINCT CASE WHEN k = 0 THEN '/' ELSE '/' || array_to_string(s[1:k], '/') END AS path
+    FROM (SELECT s, unnest(range(0, len(s))) AS k FROM segs)
+),
+leaves AS (
+    SELECT DISTINCT node_path AS path FROM sdf_targets
+    WHERE node_path NOT IN (SELECT path FROM inner_nodes)
+),
+closure AS (
+    SELECT path AS leaf, CASE WHEN k = 0 THEN '/' ELSE '/' || array_to_string(s[1:k], '/') END AS ancestor, k AS depth
+    FROM (SELECT path, s, unnest(range(0, len(s) + 1)) AS k
+          FROM (SELECT path, CASE WHEN path = '/' THEN []::VARCHAR[] ELSE string_split(path, '/')[2:] END AS s FROM leaves))
+),
+leaf_targets AS (
+    SELECT DISTINCT node_path AS leaf, category, specific, year, target
+    FROM sdf_targets WHERE node_path IN (SELECT path FROM leaves)
+),
+grid AS (
+    SELECT leaf, year, min(year) OVER (PARTITION BY leaf) AS first_year
+    FROM (SELECT DISTINCT leaf, year FROM leaf_targets)
+),
+targeted AS (SELECT DISTINCT leaf, category, specific FROM leaf_targets),
+int_cells AS (
+    SELECT DISTINCT node_path, file_year, category, specific, resource, intensity FROM sdf_intensities
+),
+fac_cells AS (SELECT DISTINCT node_path, file_year, resource, indicator, factor FROM sdf_indicators),
+int_res AS (
+    SELECT DISTINCT c.leaf, i.resource FROM closure c JOIN sdf_intensities i ON i.node_path = c.ancestor
+),
+fac_res AS (
+    SELECT DISTINCT c.leaf, f.resource FROM closure c JOIN sdf_indicators f ON f.node_path = c.ancestor
+),
+common AS (SELECT * FROM int_res INTERSECT SELECT * FROM fac_res),
+inherited AS (
+    SELECT c.leaf, i.file_year, i.category, i.specific, i.resource,
+           arg_max(i.intensity, CASE WHEN i.intensity IS NULL THEN -1 ELSE c.depth END) AS intensity
+    FROM closure c JOIN int_cells i ON i.node_path = c.ancestor
+    GROUP BY ALL
+),
+restricted AS (
+    SELECT h.* FROM inherited h
+    JOIN targeted t USING (leaf, category, specific)
+    JOIN common r USING (leaf, resource)
+),
+candidates AS (
+    SELECT h.leaf, h.category, h.specific, h.resource,
+           CASE WHEN h.file_year = 0 THEN g.first_year ELSE h.file_year END AS year,
+           h.intensity,
+           CASE WHEN h.file_year <> 0 AND h.intensity IS NOT NULL THEN 2 WHEN h.file_year = 0 THEN 1 ELSE 0 END AS prio
+    FROM restricted h JOIN (SELECT DISTINCT leaf, first_year FROM grid) g USING (leaf)
+),
+anchors AS (
+    SELECT leaf, category, specific, resource, year, arg_max(intensity, prio) AS v
+    FROM candidates WHERE (leaf, year) IN (SELECT leaf, year FROM grid)
+    GROUP BY ALL HAVING arg_max(intensity, prio) IS NOT NULL
+),
+dense AS (
+    SELECT s.leaf, s.category, s.specific, s.resource, g.year
+    FROM (SELECT DISTINCT leaf, category, specific, resource FROM restricted) s JOIN grid g USING (leaf)
+),
+with_prev AS (
+    SELECT d.*, a.year AS y0, a.v AS v0
+    FROM dense d ASOF LEFT JOIN anchors a
+      ON d.leaf = a.leaf AND d.category = a.category AND d.specific = a.specific
+     AND d.resource = a.resource AND d.year >= a.year
+),
+with_next AS (
+    SELECT d.*, a.year AS y1, a.v AS v1
+    FROM with_prev d ASOF LEFT JOIN (SELECT leaf, category, specific, resource, -year AS ny, year, v FROM anchors) a
+      ON d.leaf = a.leaf AND d.category = a.category AND d.specific = a.specific
+     AND d.resource = a.resource AND -d.year >= a.ny
+),
+resolved AS (
+    SELECT leaf, year, category, specific, resource,
+           CASE WHEN y0 IS NULL THEN NULL
+                WHEN y0 = year THEN v0
+                WHEN y1 IS NULL THEN v0
+                ELSE v0 + (v1 - v0) * (year - y0)::DOUBLE / (y1 - y0)::DOUBLE END AS intensity
+    FROM with_next
+)
+SELECT r.leaf AS path, r.year, r.category, r.specific, r.resource, t.target * r.intensity AS demand
+FROM resolved r JOIN leaf_targets t USING (leaf, category, specific, year)
