@@ -29,14 +29,16 @@ FACTOR_KEYS = ["file_year", "resource", "indicator"]
 class MaterialModel:
     """Lazy DataFrames of every stage of a material run over one stored tree."""
 
-    def __init__(self, tree: StoredTree, members_per_bucket: int = 256):
+    def __init__(self, tree: StoredTree, members_per_bucket: int = 256, leaves: DataFrame | None = None):
+        """``leaves`` restricts the run to some leaves (a subset of the tree's leaves)."""
         self.tree = tree
         self.members_per_bucket = members_per_bucket
+        self._leaves = leaves
 
     # --- tree structure -------------------------------------------------
     @cached_property
     def leaves(self) -> DataFrame:
-        return H.leaves(self.tree)
+        return self._leaves.select("path") if self._leaves is not None else H.leaves(self.tree)
 
     @cached_property
     def leaf_closure(self) -> DataFrame:

@@ -401,3 +401,83 @@ def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.02) ->
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct(series, rsd).alias("n_series"),
         F.approx_count_distinct("region", rsd).alias("n_regions"))
+
+
+# --- jobs with output folders ----------------------------------------------------
+# These queries write into a fresh folder under the session's shared
+# checkpoint folder and return what they wrote, read back.
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every data-quality finding of a load and run as (check, severity, path, detail)."""
+    from tonnage.plans.quality import quality_findings
+    return quality_findings(Inputs(spark, root))
+
+
+def export_resolved_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Export resolved inputs partitioned by leaf and year and return the rows written."""
+    from tonnage.sinks import exports, storage
+    dest = storage.scratch_folder(spark, "resolved-inputs")
+    return exports.export_resolved_inputs(spark, _m(spark, root).resolved_inputs, dest)
+
+
+def export_tree_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored tree as wide CSV files and return the cells read back from them."""
+    from tonnage.sinks import exports, storage
+    from tonnage.sources.files import read_tree_files
+    dest = storage.scratch_folder(spark, "tree-files")
+    exports.export_tree_files(spark, Inputs(spark, root).tree, dest)
+    back = read_tree_files(spark, dest)
+    null = F.lit(None).cast("string")
+    return (back.targets.select(F.lit("target").alias("kind"), "path", "year", "category", "specific",
+                                null.alias("resource"), null.alias("indicator"), F.col("target").alias("value"))
+            .unionByName(back.intensities.select(F.lit("intensity").alias("kind"), "path",
+                                                 F.col("file_year").alias("year"), "category", "specific",
+                                                 "resource", null.alias("indicator"), F.col("intensity").alias("value")))
+            .unionByName(back.indicators.select(F.lit("factor").alias("kind"), "path", F.col("file_year").alias("year"),
+                                                null.alias("category"), null.alias("specific"), "resource",
+                                                "indicator", F.col("factor").alias("value"))))
+
+
+def resume_demand_run(spark: SparkSession, root: str) -> DataFrame:
+    """Bucketed, restartable demand run; returns the demand of all finished buckets."""
+    from tonnage.plans.run import resume_material_demand
+    from tonnage.sinks import storage
+    return resume_material_demand(spark, Inputs(spark, root).tree, storage.scratch_folder(spark, "demand-run"),
+                                  n_buckets=4)
+
+
+def upsert_scenario_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Latest submission of every assessment-model series merged into a targets table."""
+    from tonnage.operators import upsert as UP
+    rows = Inputs(spark, root).table("iam_results")
+    table = UP.merge_latest(None, UP.to_long(UP.latest_rows(rows, UP.IAM_SERIES_KEY), UP.IAM_SERIES_KEY, ["unit"]),
+                            UP.IAM_SERIES_KEY)
+    return UP.values_only(table).select(*UP.IAM_SERIES_KEY, "year", "value", "unit", "row_id", "submitted_at")
+
+
+def stream_scenario_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Assessment-model results read as a stream, keeping the latest value per series and year."""
+    from tonnage.sinks import storage
+    from tonnage.streaming import latest
+    base = storage.scratch_folder(spark, "scenario-stream")
+    return latest.scenario_submissions(spark, f"{root.rstrip('/')}/iam_results.parquet", f"{base}/table",
+                                       f"{base}/checkpoint")
+
+
+def stream_capacity_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Energy-model results read as a stream, keeping each series' latest values."""
+    from tonnage.sinks import storage
+    from tonnage.streaming import latest
+    base = storage.scratch_folder(spark, "capacity-stream")
+    return latest.capacity_targets(spark, f"{root.rstrip('/')}/capacity_results.parquet", f"{base}/table",
+                                   f"{base}/checkpoint")
+
+
+def stream_leaf_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Demand recomputed for affected leaves as stored target cells arrive as a stream."""
+    from tonnage.sinks import storage
+    from tonnage.streaming.leaf_demand import leaf_demand_stream
+    base = storage.scratch_folder(spark, "leaf-demand-stream")
+    tree = Inputs(spark, root).tree
+    return leaf_demand_stream(spark, f"{root.rstrip('/')}/sdf_targets.parquet", tree.intensities, tree.indicators,
+                              f"{base}/out", f"{base}/checkpoint")
