@@ -89,7 +89,11 @@ def unpivot_iam_results(iam_results: DataFrame) -> DataFrame:
 
 
 def _dedupe_targets(cells: DataFrame, on_duplicate: str) -> DataFrame:
+    """Repeated target keys: "error" fails on differing values (equal repeats count once),
+    "sum" adds them up, "keep" leaves one row per input row and year."""
     keys = ["path", "category", "specific", "year"]
+    if on_duplicate == "keep":
+        return cells
     if on_duplicate == "sum":
         return cells.groupBy(*keys).agg(F.sum("target").alias("target"))
     return dedupe_cells(cells.distinct(), keys, "target", "target")
@@ -140,7 +144,7 @@ def _iam_targets(iam_results: DataFrame, tech_map: DataFrame, country_paths: Dat
 
 
 def tiam_targets(iam_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
-                 parameters: Sequence[str] = T.TIAM_PARAMETERS, on_duplicate: str = "error") -> DataFrame:
+                 parameters: Sequence[str] = T.TIAM_PARAMETERS, on_duplicate: str = "keep") -> DataFrame:
     """Target cells from TIAM-format rows; unknown regions are skipped."""
     return _iam_targets(iam_results, tech_map, country_paths, "tiam", parameters, U.TIAM_UNIT_SCALE, None, on_duplicate)
 

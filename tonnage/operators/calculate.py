@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tonnage.operators import hierarchy as H
 from tonnage.operators import timeseries as TS
+from tonnage.operators.joins import bucket_counts
+from tonnage.session import ensure_checkpoint_dir
 from tonnage.sources.tables import StoredTree
 
 TECH = ["category", "specific"]
@@ -29,22 +31,42 @@ FACTOR_KEYS = ["file_year", "resource", "indicator"]
 class MaterialModel:
     """Lazy DataFrames of every stage of a material run over one stored tree."""
 
-    def __init__(self, tree: StoredTree, members_per_bucket: int = 256, leaves: DataFrame | None = None):
-        """``leaves`` restricts the run to some leaves (a subset of the tree's leaves)."""
+    def __init__(self, tree: StoredTree, members_per_bucket: int = 256, leaves: DataFrame | None = None,
+                 checkpoint: bool = True):
+        """``leaves`` restricts the run to some leaves (a subset of the tree's leaves).
+
+        With ``checkpoint`` the small tables that every later stage starts
+        from (leaves, year grid, deduplicated targets, common resources) are
+        written once to the session's checkpoint folder, so the plans built
+        on them do not repeat the scans and shuffles that derive them.
+        """
         self.tree = tree
         self.members_per_bucket = members_per_bucket
         self._leaves = leaves
+        self._checkpoint = checkpoint
+
+    def _solid(self, df: DataFrame) -> DataFrame:
+        if not self._checkpoint:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # --- tree structure -------------------------------------------------
     @cached_property
     def leaves(self) -> DataFrame:
-        return self._leaves.select("path") if self._leaves is not None else H.leaves(self.tree)
+        return self._solid(self._leaves.select("path") if self._leaves is not None else H.leaves(self.tree))
 
     @cached_property
     def leaf_closure(self) -> DataFrame:
         """(path, ancestor, depth) of every leaf."""
         return H.closure(self.leaves)
 
+    @cached_property
+    def ancestor_buckets(self) -> DataFrame:
+        """(ancestor, _buckets): leaves below each ancestor spread over buckets for hot-key joins."""
+        members = self.leaf_closure.withColumnRenamed("path", "leaf")
+        return self._solid(bucket_counts(members, ["ancestor"], self.members_per_bucket))
+
     @cached_property
     def leaf_target_cells(self) -> DataFrame:
         """Target cells stored at leaves, repeats included."""
@@ -53,15 +75,15 @@ class MaterialModel:
     @cached_property
     def targets(self) -> DataFrame:
         """One target per (leaf, tech, year); differing repeats fail the job."""
-        return H.dedupe_cells(self.leaf_target_cells, ["path", *TECH, "year"], "target", "target")
+        return self._solid(H.dedupe_cells(self.leaf_target_cells, ["path", *TECH, "year"], "target", "target"))
 
     @cached_property
     def targeted_techs(self) -> DataFrame:
-        return self.leaf_target_cells.select("path", *TECH).distinct()
+        return self.targets.select("path", *TECH).distinct()
 
     @cached_property
     def grid(self) -> DataFrame:
-        return TS.year_grid(self.leaf_target_cells)
+        return self._solid(TS.year_grid(self.targets))
 
     # --- coefficient cells ---------------------------------------------
     @cached_property
@@ -77,24 +99,24 @@ class MaterialModel:
     def inherited_intensities(self) -> DataFrame:
         """Every declared intensity key of every leaf, targeted or not."""
         return H.inherit(self.intensity_cells, self.leaf_closure, INTENSITY_KEYS, "intensity",
-                         members_per_bucket=self.members_per_bucket)
+                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets)
 
     @cached_property
     def inherited_factors(self) -> DataFrame:
         return H.inherit(self.factor_cells, self.leaf_closure, FACTOR_KEYS, "factor",
-                         members_per_bucket=self.members_per_bucket)
+                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets)
 
     @cached_property
     def intensity_resources(self) -> DataFrame:
-        return H.declared_on_path(self.tree.intensities, self.leaf_closure, ["resource"])
+        return H.declared_on_path(self.tree.intensities, self.leaf_closure, ["resource"], self.ancestor_buckets)
 
     @cached_property
     def factor_resources(self) -> DataFrame:
-        return H.declared_on_path(self.tree.indicators, self.leaf_closure, ["resource"])
+        return H.declared_on_path(self.tree.indicators, self.leaf_closure, ["resource"], self.ancestor_buckets)
 
     @cached_property
     def common_resources(self) -> DataFrame:
-        return self.intensity_resources.join(self.factor_resources, ["path", "resource"], "left_semi")
+        return self._solid(self.intensity_resources.join(self.factor_resources, ["path", "resource"], "left_semi"))
 
     @cached_property
     def targeted_intensities(self) -> DataFrame:
@@ -105,7 +127,8 @@ class MaterialModel:
         """
         members = self.leaf_closure.join(self.targeted_techs, "path")
         inherited = H.inherit(self.intensity_cells, members, INTENSITY_KEYS, "intensity",
-                              join_keys=tuple(TECH), members_per_bucket=self.members_per_bucket)
+                              join_keys=tuple(TECH), members_per_bucket=self.members_per_bucket,
+                              buckets=self.ancestor_buckets)
         return inherited.join(self.common_resources, ["path", "resource"], "left_semi")
 
     @cached_property

@@ -100,6 +100,7 @@ def inherit(
     value: str,
     join_keys: tuple[str, ...] = (),
     members_per_bucket: int = 256,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Per leaf and key, the non-null value of the deepest node on the root-to-leaf path.
 
@@ -111,16 +112,17 @@ def inherit(
     """
     c = cells.withColumnRenamed("path", "ancestor")
     members = leaf_closure.withColumnRenamed("path", "leaf")
-    joined = fan_out_join(c, members, ["ancestor", *join_keys], "leaf", members_per_bucket)
+    joined = fan_out_join(c, members, ["ancestor", *join_keys], "leaf", members_per_bucket, buckets=buckets)
     v = F.col(value)
     return joined.groupBy(F.col("leaf").alias("path"), *keys).agg(
         F.max_by(v, F.when(v.isNotNull(), F.col("depth")).otherwise(F.lit(-1))).alias(value)
     )
 
 
-def declared_on_path(cells: DataFrame, leaf_closure: DataFrame, cols: list[str]) -> DataFrame:
+def declared_on_path(cells: DataFrame, leaf_closure: DataFrame, cols: list[str],
+                     buckets: DataFrame | None = None) -> DataFrame:
     """Distinct (leaf path, *cols) declared by any cell on the leaf's root-to-leaf path."""
     c = cells.select(F.col("path").alias("ancestor"), *cols).distinct()
     members = leaf_closure.withColumnRenamed("path", "leaf")
-    joined = fan_out_join(c, members, ["ancestor"], "leaf")
+    joined = fan_out_join(c, members, ["ancestor"], "leaf", buckets=buckets)
     return joined.select(F.col("leaf").alias("path"), *cols).distinct()

@@ -19,6 +19,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bucket_counts(members: DataFrame, keys: list[str], members_per_bucket: int = 256,
+                  max_buckets: int = 4096) -> DataFrame:
+    """(*keys, _buckets): how many buckets each key's members are spread over."""
+    counts = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_members"))
+    return counts.select(*keys, F.least(F.lit(max_buckets), F.greatest(
+        F.lit(1), F.ceil(F.col("_n_members") / F.lit(members_per_bucket)))).cast("int").alias("_buckets"))
+
+
 def fan_out_join(
     cells: DataFrame,
     members: DataFrame,
@@ -26,6 +34,7 @@ def fan_out_join(
     member_col: str,
     members_per_bucket: int = 256,
     max_buckets: int = 4096,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join ``cells`` to ``members`` on ``keys`` where one key may be shared by very many members.
 
@@ -35,16 +44,17 @@ def fan_out_join(
     in the bucket given by a hash of ``member_col``, and the key's cells are
     copied once per bucket.  The output of a hot key is then spread over
     many tasks while cold keys keep a single bucket and are not copied.
+
+    ``buckets`` may give precomputed (key columns..., _buckets) for a prefix
+    of ``keys``, such as the bucket count of each ancestor; it is then
+    reused instead of counting the members again.
     """
-    counts = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_members"))
-    counts = counts.withColumn(
-        "_buckets",
-        F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("_n_members") / F.lit(members_per_bucket)))).cast("int"),
-    ).drop("_n_members")
-    salted_members = members.join(counts, keys).withColumn(
+    counts = buckets if buckets is not None else bucket_counts(members, keys, members_per_bucket, max_buckets)
+    bucket_keys = [k for k in keys if k in counts.columns]
+    salted_members = members.join(counts, bucket_keys).withColumn(
         "_salt", F.pmod(F.xxhash64(F.col(member_col)), F.col("_buckets")).cast("int")
     ).drop("_buckets")
-    salted_cells = cells.join(counts, keys).withColumn(
+    salted_cells = cells.join(counts, bucket_keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
     ).drop("_buckets")
     return salted_cells.join(salted_members, keys + ["_salt"]).drop("_salt")
