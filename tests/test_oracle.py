@@ -1,5 +1,6 @@
 """Queries compared with DuckDB SQL over the sample tables."""
 
+import datetime
 import math
 import os
 
@@ -13,30 +14,55 @@ TABLES = ["countries", "country_sets", "tech_codes", "material_db", "material_fa
           "capacity_results", "sdf_targets", "sdf_intensities", "sdf_indicators"]
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+def _plain(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "to_pydatetime"):
+        return v.to_pydatetime().replace(tzinfo=None)
     return v
 
 
-def _key(t):
-    return tuple("" if x is None else str(x) for x in t)
+def _sort_key(row):
+    return tuple("" if isinstance(x, float) or x is None else str(x) for x in row)
+
+
+def _same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(expected_rows, actual_rows):
+    exp = sorted(expected_rows, key=_sort_key)
+    act = sorted(actual_rows, key=_sort_key)
+    assert len(exp) == len(act)
+    bad = [(e, a) for e, a in zip(exp, act) if not all(_same(x, y) for x, y in zip(e, a))]
+    assert not bad, bad[:3]
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_query_matches_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    expected_df = con.execute(oracle_queries()[name]).df()
+    expected = con.execute(oracle_queries()[name]).df()
     got = getattr(Q, name)(spark, folder)
-    cols = list(expected_df.columns)
+    cols = list(expected.columns)
     assert sorted(cols) == sorted(got.columns)
-    exp = sorted((tuple(_norm(None if (isinstance(x, float) and math.isnan(x)) else x) for x in r)
-                  for r in expected_df[cols].itertuples(index=False, name=None)), key=_key)
-    act = sorted((tuple(_norm(r[c]) for c in cols) for r in got.collect()), key=_key)
-    assert len(exp) == len(act)
-    assert exp == act
+    exp_rows = [tuple(_plain(x) for x in r) for r in expected[cols].itertuples(index=False, name=None)]
+    act_rows = [tuple(_plain(r[c]) for c in cols) for r in got.collect()]
+    compare(exp_rows, act_rows)

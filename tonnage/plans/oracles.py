@@ -1,16 +1,10 @@
-"""DuckDB SQL that states the result of some queries independently of the Spark plans.
-
-The SQL files sit in ``tonnage/plans/sql`` and are named for the query they
-check; the tests run them over the same tables and compare.
-"""
+"""DuckDB SQL that states the result of some queries independently of the Spark plans."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from tonnage.plans.reference_sql import BY_QUERY
 
 
 def oracle_queries() -> dict[str, str]:
-    """Map of query name to DuckDB SQL, one per ``.sql`` file."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Map of query name to DuckDB SQL over views named like the input tables."""
+    return dict(BY_QUERY)

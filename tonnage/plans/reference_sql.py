@@ -1,0 +1,248 @@
+"""DuckDB SQL stating what the tree queries return, written independently of the Spark plans.
+
+The views are named like the input tables.  Interpolation here uses ASOF
+joins (nearest anchor at or before, and at or after, each grid year) where
+the Spark plan uses windows, so the two are independent statements of the
+same rule.  Tests run both and compare.
+"""
+
+TREE_CTES = """
+WITH nodes AS (
+    SELECT node_path AS path FROM sdf_targets
+    UNION SELECT node_path FROM sdf_intensities
+    UNION SELECT node_path FROM sdf_indicators
+),
+segs AS (
+    SELECT path, CASE WHEN path = '/' THEN []::VARCHAR[] ELSE string_split(path, '/')[2:] END AS s FROM nodes
+),
+inner_nodes AS (
+    SELECT DISTINCT CASE WHEN k = 0 THEN '/' ELSE '/' || array_to_string(s[1:k], '/') END AS path
+    FROM (SELECT s, unnest(range(0, len(s))) AS k FROM segs)
+),
+leaves AS (
+    SELECT DISTINCT node_path AS path FROM sdf_targets WHERE node_path NOT IN (SELECT path FROM inner_nodes)
+),
+closure AS (
+    SELECT path AS leaf, CASE WHEN k = 0 THEN '/' ELSE '/' || array_to_string(s[1:k], '/') END AS ancestor, k AS depth
+    FROM (SELECT path, s, unnest(range(0, len(s) + 1)) AS k
+          FROM (SELECT path, CASE WHEN path = '/' THEN []::VARCHAR[] ELSE string_split(path, '/')[2:] END AS s
+                FROM leaves))
+),
+leaf_targets AS (
+    SELECT DISTINCT node_path AS leaf, category, specific, year, target
+    FROM sdf_targets WHERE node_path IN (SELECT path FROM leaves)
+),
+grid AS (
+    SELECT leaf, year, min(year) OVER (PARTITION BY leaf) AS first_year
+    FROM (SELECT DISTINCT leaf, year FROM leaf_targets)
+),
+targeted AS (SELECT DISTINCT leaf, category, specific FROM leaf_targets),
+int_cells AS (SELECT DISTINCT node_path, file_year, category, specific, resource, intensity FROM sdf_intensities),
+fac_cells AS (SELECT DISTINCT node_path, file_year, resource, indicator, factor FROM sdf_indicators),
+int_res AS (SELECT DISTINCT c.leaf, i.resource FROM closure c JOIN sdf_intensities i ON i.node_path = c.ancestor),
+fac_res AS (SELECT DISTINCT c.leaf, f.resource FROM closure c JOIN sdf_indicators f ON f.node_path = c.ancestor),
+common AS (SELECT * FROM int_res INTERSECT SELECT * FROM fac_res),
+inherited AS (
+    SELECT c.leaf, i.file_year, i.category, i.specific, i.resource,
+           arg_max(i.intensity, CASE WHEN i.intensity IS NULL THEN -1 ELSE c.depth END) AS v
+    FROM closure c JOIN int_cells i ON i.node_path = c.ancestor GROUP BY ALL
+),
+inherited_f AS (
+    SELECT c.leaf, f.file_year, f.resource, f.indicator,
+           arg_max(f.factor, CASE WHEN f.factor IS NULL THEN -1 ELSE c.depth END) AS v
+    FROM closure c JOIN fac_cells f ON f.node_path = c.ancestor GROUP BY ALL
+),
+series AS (
+    SELECT h.leaf, h.file_year, h.category || chr(31) || h.specific || chr(31) || h.resource AS sk, h.v
+    FROM inherited h JOIN targeted USING (leaf, category, specific) JOIN common USING (leaf, resource)
+),
+series_f AS (
+    SELECT h.leaf, h.file_year, h.resource || chr(31) || h.indicator AS sk, h.v
+    FROM inherited_f h JOIN common USING (leaf, resource)
+),
+all_series AS (
+    SELECT 'i' AS kind, * FROM series UNION ALL SELECT 'f' AS kind, * FROM series_f
+),
+candidates AS (
+    SELECT a.kind, a.leaf, a.sk, CASE WHEN a.file_year = 0 THEN g.first_year ELSE a.file_year END AS year, a.v,
+           CASE WHEN a.file_year <> 0 AND a.v IS NOT NULL THEN 2 WHEN a.file_year = 0 THEN 1 ELSE 0 END AS prio
+    FROM all_series a JOIN (SELECT DISTINCT leaf, first_year FROM grid) g USING (leaf)
+),
+anchors AS (
+    SELECT kind, leaf, sk, year, arg_max(v, prio) AS v FROM candidates
+    WHERE (leaf, year) IN (SELECT leaf, year FROM grid)
+    GROUP BY ALL HAVING arg_max(v, prio) IS NOT NULL
+),
+dense AS (
+    SELECT s.kind, s.leaf, s.sk, g.year
+    FROM (SELECT DISTINCT kind, leaf, sk FROM all_series) s JOIN grid g USING (leaf)
+),
+with_prev AS (
+    SELECT d.*, a.year AS y0, a.v AS v0 FROM dense d ASOF LEFT JOIN anchors a
+      ON d.kind = a.kind AND d.leaf = a.leaf AND d.sk = a.sk AND d.year >= a.year
+),
+with_next AS (
+    SELECT d.*, a.year AS y1, a.v AS v1 FROM with_prev d
+    ASOF LEFT JOIN (SELECT kind, leaf, sk, -year AS ny, year, v FROM anchors) a
+      ON d.kind = a.kind AND d.leaf = a.leaf AND d.sk = a.sk AND -d.year >= a.ny
+),
+resolved_all AS (
+    SELECT kind, leaf, year, string_split(sk, chr(31)) AS parts,
+           CASE WHEN y0 IS NULL THEN NULL WHEN y0 = year THEN v0 WHEN y1 IS NULL THEN v0
+                ELSE v0 + (v1 - v0) * (year - y0)::DOUBLE / (y1 - y0)::DOUBLE END AS v
+    FROM with_next
+),
+resolved AS (
+    SELECT leaf, year, parts[1] AS category, parts[2] AS specific, parts[3] AS resource, v AS intensity
+    FROM resolved_all WHERE kind = 'i'
+),
+resolved_f AS (
+    SELECT leaf, year, parts[1] AS resource, parts[2] AS indicator, v AS factor FROM resolved_all WHERE kind = 'f'
+),
+demand AS (
+    SELECT r.leaf AS path, r.year, r.category, r.specific, r.resource, t.target * r.intensity AS demand
+    FROM resolved r JOIN leaf_targets t USING (leaf, category, specific, year)
+),
+impacts AS (
+    SELECT d.path, d.year, f.indicator, d.category, d.specific, d.resource, d.demand * f.factor AS impact
+    FROM demand d JOIN resolved_f f ON f.leaf = d.path AND f.year = d.year AND f.resource = d.resource
+),
+per_year AS (
+    SELECT path, year, resource, coalesce(sum(demand), 0.0) AS demand FROM demand GROUP BY ALL
+),
+impact_per_year AS (
+    SELECT path, indicator, year, resource, coalesce(sum(impact), 0.0) AS impact FROM impacts GROUP BY ALL
+)
+"""
+
+LEAF_NODES = TREE_CTES + """
+SELECT leaf AS path, list(DISTINCT year ORDER BY year) AS years, count(DISTINCT (category, specific)) AS n_techs
+FROM leaf_targets GROUP BY leaf
+"""
+
+YEAR_GRID = TREE_CTES + "SELECT leaf AS path, year, first_year, year = first_year AS is_first FROM grid"
+
+INHERIT_INTENSITIES = TREE_CTES + """
+SELECT leaf AS path, file_year, category, specific, resource, v AS intensity FROM inherited
+"""
+
+INHERIT_FACTORS = TREE_CTES + "SELECT leaf AS path, file_year, resource, indicator, v AS factor FROM inherited_f"
+
+COMMON_RESOURCES = TREE_CTES + "SELECT leaf AS path, resource FROM common"
+
+RESOLVE_INTENSITIES = TREE_CTES + """
+SELECT leaf AS path, year, category, specific, resource, intensity FROM resolved
+"""
+
+RESOLVE_FACTORS = TREE_CTES + "SELECT leaf AS path, year, resource, indicator, factor FROM resolved_f"
+
+MATERIAL_DEMAND = TREE_CTES + "SELECT * FROM demand"
+
+MATERIAL_IMPACTS = TREE_CTES + "SELECT * FROM impacts"
+
+DEMAND_OVER_YEARS = TREE_CTES + """
+SELECT * FROM per_year
+WHERE (path, resource) IN (SELECT path, resource FROM per_year GROUP BY ALL HAVING bool_or(demand <> 0))
+"""
+
+DEMAND_BY_RESOURCE = TREE_CTES + """
+SELECT path, resource, coalesce(sum(demand), 0.0) AS demand FROM demand GROUP BY ALL HAVING coalesce(sum(demand), 0.0) > 0
+"""
+
+RANK_MATERIALS = TREE_CTES + """
+SELECT path, resource, demand,
+       CAST(row_number() OVER (PARTITION BY path ORDER BY demand DESC, resource) AS INTEGER) AS rank
+FROM (SELECT path, resource, coalesce(sum(demand), 0.0) AS demand FROM demand GROUP BY ALL)
+WHERE demand > 0
+"""
+
+CO2_BY_MATERIAL_YEAR = TREE_CTES + """
+SELECT path, year, resource, impact AS co2 FROM impact_per_year
+WHERE indicator = 'GWP100 (kgCO2e/kg)'
+  AND (path, indicator, resource) IN (
+      SELECT path, indicator, resource FROM impact_per_year GROUP BY ALL HAVING bool_or(impact <> 0))
+"""
+
+IMPACT_BY_RESOURCE = TREE_CTES + """
+SELECT path, indicator, resource, coalesce(sum(impact), 0.0) AS impact FROM impacts GROUP BY ALL
+HAVING coalesce(sum(impact), 0.0) <> 0
+"""
+
+GROUP_MATERIAL_DEMAND = TREE_CTES + """
+SELECT coalesce(string_split(path, '/')[2], '') AS "group", year, resource, coalesce(sum(demand), 0.0) AS demand
+FROM demand GROUP BY ALL
+"""
+
+SPLIT_UNITS = """
+SELECT DISTINCT units,
+       CASE WHEN strpos(units, '/') = 0 THEN units ELSE substr(units, 1, strpos(units, '/') - 1) END AS material_unit,
+       CASE WHEN strpos(units, '/') = 0 THEN NULL ELSE substr(units, strpos(units, '/') + 1) END AS production_unit
+FROM material_db WHERE units IS NOT NULL
+"""
+
+BUILD_TECH_MAP = """
+SELECT system, variable, arg_max(category, sheet_row) AS category, arg_max(tech_name, sheet_row) AS specific
+FROM (
+    SELECT 'energy' AS system, energy_variable AS variable, sheet_row, category, tech_name FROM tech_codes
+    UNION ALL
+    SELECT 'iam', iam_variable, sheet_row, category, tech_name FROM tech_codes
+) WHERE variable IS NOT NULL AND category IS NOT NULL AND tech_name IS NOT NULL
+GROUP BY ALL
+"""
+
+UNPIVOT_IAM_RESULTS = """
+SELECT row_id, CAST(substr(name, 2) AS INTEGER) AS year,
+       value * CASE WHEN source_format = 'tiam' AND unit = 'EJ/yr' THEN 31709.792
+                    WHEN source_format = 'tiam' AND unit = 'GW' THEN 1000.0
+                    WHEN source_format = 'iamc' AND unit = 'GW/yr' THEN 1000.0 ELSE 1.0 END AS value
+FROM (UNPIVOT (SELECT row_id, unit, source_format, COLUMNS('^y[0-9]+$') FROM iam_results)
+      ON COLUMNS('^y[0-9]+$') INTO NAME name VALUE value)
+WHERE value IS NOT NULL
+"""
+
+MATERIALS_FACTOR_IMPORT = """
+WITH rows AS (SELECT DISTINCT material_code AS resource, indicator, value FROM material_factors)
+SELECT '/' AS path, 0 AS file_year, resource, indicator, value AS factor FROM rows
+WHERE resource NOT IN (SELECT resource FROM rows WHERE value IS NULL)
+"""
+
+UPSERT_SCENARIO_TARGETS = """
+WITH clean AS (
+    SELECT * FROM iam_results
+    WHERE model IS NOT NULL AND scenario IS NOT NULL AND region IS NOT NULL AND variable IS NOT NULL
+),
+winners AS (
+    SELECT * FROM clean QUALIFY row_number() OVER (
+        PARTITION BY model, scenario, region, variable ORDER BY submitted_at DESC, row_id DESC) = 1
+)
+SELECT DISTINCT model, scenario, region, variable, CAST(substr(name, 2) AS INTEGER) AS year, value, unit,
+       row_id, submitted_at
+FROM (UNPIVOT (SELECT model, scenario, region, variable, unit, row_id, submitted_at, COLUMNS('^y[0-9]+$')
+               FROM winners) ON COLUMNS('^y[0-9]+$') INTO NAME name VALUE value)
+WHERE value IS NOT NULL
+"""
+
+# Query name -> SQL.
+BY_QUERY = {
+    "leaf_nodes": LEAF_NODES,
+    "year_grid": YEAR_GRID,
+    "inherit_intensities": INHERIT_INTENSITIES,
+    "inherit_factors": INHERIT_FACTORS,
+    "common_resources": COMMON_RESOURCES,
+    "resolve_intensities": RESOLVE_INTENSITIES,
+    "resolve_factors": RESOLVE_FACTORS,
+    "material_demand_run": MATERIAL_DEMAND,
+    "material_impacts": MATERIAL_IMPACTS,
+    "demand_over_years": DEMAND_OVER_YEARS,
+    "demand_by_resource": DEMAND_BY_RESOURCE,
+    "rank_materials": RANK_MATERIALS,
+    "co2_by_material_year": CO2_BY_MATERIAL_YEAR,
+    "impact_by_resource": IMPACT_BY_RESOURCE,
+    "group_material_demand": GROUP_MATERIAL_DEMAND,
+    "split_units": SPLIT_UNITS,
+    "build_tech_map": BUILD_TECH_MAP,
+    "unpivot_iam_results": UNPIVOT_IAM_RESULTS,
+    "materials_factor_import": MATERIALS_FACTOR_IMPORT,
+    "upsert_scenario_targets": UPSERT_SCENARIO_TARGETS,
+    "stream_scenario_submissions": UPSERT_SCENARIO_TARGETS,
+}
