@@ -246,3 +246,104 @@ BY_QUERY = {
     "upsert_scenario_targets": UPSERT_SCENARIO_TARGETS,
     "stream_scenario_submissions": UPSERT_SCENARIO_TARGETS,
 }
+
+GEO_CTES = """
+WITH members AS (
+    SELECT r.set_name, c.name, c.alpha_2, c.alpha_3 FROM country_sets r JOIN countries c
+      ON (r.kind = 'region' AND c.region = r.member) OR (r.kind = 'sub_region' AND c.sub_region = r.member)
+      OR (r.kind = 'intermediate_region' AND c.intermediate_region = r.member)
+      OR (r.kind = 'country' AND c.name = r.member)
+    UNION ALL
+    SELECT set_name, member, alpha_2, alpha_3 FROM country_sets WHERE kind = 'custom'
+),
+expanded AS (
+    SELECT set_name, name, min(alpha_2) AS alpha_2, min(alpha_3) AS alpha_3 FROM members GROUP BY ALL
+),
+ids AS (
+    SELECT CASE WHEN set_name = '__root__' THEN '/' || name ELSE '/' || set_name || '/' || name END AS path,
+           name, alpha_2, alpha_3 FROM expanded
+),
+country_paths AS (
+    SELECT 'name' AS identifier_kind, name AS identifier, path FROM ids
+    UNION SELECT 'alpha_2', alpha_2, path FROM ids WHERE alpha_2 IS NOT NULL
+    UNION SELECT 'alpha_3', alpha_3, path FROM ids WHERE alpha_3 IS NOT NULL
+),
+lookup AS (
+    SELECT member AS identifier, path, 'alias' AS matched_by, 0 AS priority FROM country_sets WHERE kind = 'alias'
+    UNION ALL
+    SELECT identifier, path, identifier_kind,
+           CASE identifier_kind WHEN 'name' THEN 1 WHEN 'alpha_2' THEN 2 ELSE 3 END FROM country_paths
+),
+locations AS (
+    SELECT l.location, arg_min(k.path, k.priority) AS path, arg_min(k.matched_by, k.priority) AS matched_by
+    FROM (SELECT DISTINCT location FROM material_db WHERE location IS NOT NULL) l
+    LEFT JOIN lookup k ON k.identifier = l.location GROUP BY l.location
+)
+"""
+
+EXPAND_COUNTRY_SETS = GEO_CTES + "SELECT * FROM expanded"
+
+COUNTRY_PATHS = GEO_CTES + "SELECT * FROM country_paths"
+
+RESOLVE_LOCATION = GEO_CTES + "SELECT * FROM locations"
+
+MISSING_COUNTRIES = GEO_CTES + """
+SELECT name, alpha_2, alpha_3 FROM countries WHERE name NOT IN (SELECT name FROM expanded)
+"""
+
+CHECK_COUNTRY_SETS = GEO_CTES + """
+SELECT DISTINCT 'unknown_member' AS "check", 'error' AS severity, r.set_name, r.member AS detail
+FROM country_sets r
+WHERE (r.kind = 'region' AND r.member NOT IN (SELECT region FROM countries WHERE region IS NOT NULL))
+   OR (r.kind = 'sub_region' AND r.member NOT IN (SELECT sub_region FROM countries WHERE sub_region IS NOT NULL))
+   OR (r.kind = 'intermediate_region'
+       AND r.member NOT IN (SELECT intermediate_region FROM countries WHERE intermediate_region IS NOT NULL))
+   OR (r.kind = 'country' AND r.member NOT IN (SELECT name FROM countries))
+UNION ALL
+SELECT 'overlap', 'error', min(set_name), name FROM expanded GROUP BY name HAVING count(DISTINCT set_name) > 1
+"""
+
+NODE_TECH_METADATA = """
+WITH picks AS (
+    SELECT node_path AS path, category, specific,
+           arg_min(description, (file_year <> 0, -file_year, description))
+               FILTER (WHERE description IS NOT NULL) AS description,
+           arg_min(material_unit, (file_year <> 0, -file_year, material_unit))
+               FILTER (WHERE material_unit IS NOT NULL) AS material_unit,
+           arg_min(production_unit, (file_year <> 0, -file_year, production_unit))
+               FILTER (WHERE production_unit IS NOT NULL) AS production_unit
+    FROM sdf_intensities GROUP BY ALL
+)
+SELECT * FROM picks
+"""
+
+CHECK_YEARLY_KEYS = """
+SELECT DISTINCT 'intensities' AS kind, y.node_path AS path, y.file_year, y.category || '/' || y.specific AS key
+FROM sdf_intensities y
+WHERE y.file_year <> 0 AND NOT EXISTS (
+    SELECT 1 FROM sdf_intensities b WHERE b.file_year = 0 AND b.node_path = y.node_path
+      AND b.category = y.category AND b.specific = y.specific)
+UNION ALL
+SELECT DISTINCT 'indicators', y.node_path, y.file_year, y.resource
+FROM sdf_indicators y
+WHERE y.file_year <> 0 AND NOT EXISTS (
+    SELECT 1 FROM sdf_indicators b WHERE b.file_year = 0 AND b.node_path = y.node_path AND b.resource = y.resource)
+"""
+
+DUPLICATE_TARGETS = """
+SELECT node_path AS path, category, specific, year, count(*) AS n_cells,
+       coalesce(list(DISTINCT target ORDER BY target) FILTER (WHERE target IS NOT NULL), []) AS "values"
+FROM sdf_targets GROUP BY ALL
+HAVING count(DISTINCT target) > 1 OR (count(target) > 0 AND count(target) < count(*))
+"""
+
+BY_QUERY.update({
+    "expand_country_sets": EXPAND_COUNTRY_SETS,
+    "country_paths": COUNTRY_PATHS,
+    "resolve_location": RESOLVE_LOCATION,
+    "missing_countries": MISSING_COUNTRIES,
+    "check_country_sets": CHECK_COUNTRY_SETS,
+    "node_tech_metadata": NODE_TECH_METADATA,
+    "check_yearly_keys": CHECK_YEARLY_KEYS,
+    "duplicate_targets": DUPLICATE_TARGETS,
+})
