@@ -72,24 +72,36 @@ class MaterialModel:
         """Target cells stored at leaves, repeats included."""
         return self.tree.targets.join(self.leaves, "path", "left_semi")
 
+    @cached_property
+    def target_keys(self) -> DataFrame:
+        """Distinct (leaf, tech, year) of the leaves' target cells, blank or not."""
+        return self._solid(self.leaf_target_cells.select("path", *TECH, "year").distinct())
+
     @cached_property
     def targets(self) -> DataFrame:
         """One target per (leaf, tech, year); differing repeats fail the job."""
-        return self._solid(H.dedupe_cells(self.leaf_target_cells, ["path", *TECH, "year"], "target", "target"))
+        return H.dedupe_cells(self.leaf_target_cells, ["path", *TECH, "year"], "target", "target")
 
     @cached_property
     def targeted_techs(self) -> DataFrame:
-        return self.targets.select("path", *TECH).distinct()
+        return self.target_keys.select("path", *TECH).distinct()
 
     @cached_property
     def grid(self) -> DataFrame:
-        return self._solid(TS.year_grid(self.targets))
+        return self._solid(TS.year_grid(self.target_keys))
 
     # --- coefficient cells ---------------------------------------------
     @cached_property
     def intensity_cells(self) -> DataFrame:
         return H.dedupe_cells(self.tree.intensities, ["path", *INTENSITY_KEYS], "intensity", "intensity")
 
+    @cached_property
+    def lenient_inherited_intensities(self) -> DataFrame:
+        """Inherited intensities where conflicting repeated cells do not fail (for checks)."""
+        cells = H.dedupe_cells(self.tree.intensities, ["path", *INTENSITY_KEYS], "intensity", "intensity", strict=False)
+        return H.inherit(cells, self.leaf_closure, INTENSITY_KEYS, "intensity",
+                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets)
+
     @cached_property
     def factor_cells(self) -> DataFrame:
         return H.dedupe_cells(self.tree.indicators, ["path", *FACTOR_KEYS], "factor", "factor")

@@ -72,11 +72,13 @@ def node_ancestors(nodes: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str) -> DataFrame:
+def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str, strict: bool = True) -> DataFrame:
     """One row per key; repeated equal values count once and differing values fail the job.
 
     A null and a number for one key differ.  The check is part of the plan
     (``raise_error``), so it runs on the executors with the aggregation.
+    With ``strict=False`` a conflict does not fail; the smallest non-null
+    value is kept (used by checks that only ask whether a value exists).
     """
     v = F.col(value)
     agg = cells.groupBy(*keys).agg(
@@ -88,6 +90,8 @@ def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str) -> Da
         F.lit(f"conflicting {what} values for key "),
         F.concat_ws(" | ", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys]),
     )
+    if not strict:
+        return agg.select(*keys, F.col("_lo").alias(value))
     return agg.select(
         *keys, F.when(conflict, F.raise_error(message)).otherwise(F.col("_lo")).alias(value)
     )
