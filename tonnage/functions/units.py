@@ -19,9 +19,10 @@ def production_unit(units: Column) -> Column:
 def indicator_unit(name: Column) -> Column:
     """The unit inside '(<unit>/kg)' of an indicator name, else the whole name.
 
-    ``(?U)`` makes ``\\w`` match Unicode letters and digits, as in Python.
+    The unit is a run of word characters: any Unicode letter or number
+    (superscripts such as '³' included) or underscore.
     """
-    unit = F.regexp_extract(name, r"(?U)\((\w+)/kg\)", 1)
+    unit = F.regexp_extract(name, r"\(([\p{L}\p{N}_]+)/kg\)", 1)
     return F.coalesce(F.nullif(unit, F.lit("")), name)
 
 
