@@ -36,7 +36,7 @@ class MaterialModel:
         """``leaves`` restricts the run to some leaves (a subset of the tree's leaves).
 
         With ``checkpoint`` the small tables that every later stage starts
-        from (leaves, year grid, deduplicated targets, common resources) are
+        from (leaves, target keys, common resources) are
         written once to the session's checkpoint folder, so the plans built
         on them do not repeat the scans and shuffles that derive them.
         """
@@ -65,7 +65,7 @@ class MaterialModel:
     def ancestor_buckets(self) -> DataFrame:
         """(ancestor, _buckets): leaves below each ancestor spread over buckets for hot-key joins."""
         members = self.leaf_closure.withColumnRenamed("path", "leaf")
-        return self._solid(bucket_counts(members, ["ancestor"], self.members_per_bucket))
+        return bucket_counts(members, ["ancestor"], self.members_per_bucket)
 
     @cached_property
     def leaf_target_cells(self) -> DataFrame:
@@ -88,7 +88,7 @@ class MaterialModel:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return self._solid(TS.year_grid(self.target_keys))
+        return TS.year_grid(self.target_keys)
 
     # --- coefficient cells ---------------------------------------------
     @cached_property

@@ -217,3 +217,13 @@ def demand_matrix(demand: DataFrame, path: str | None = None, year: int | None =
         .pivot("resource", resources)
         .agg(F.first("demand"))
     )
+
+
+def ordered(df: DataFrame, *keys: str) -> DataFrame:
+    """Sort a report for presentation: by the given keys, or by all non-numeric columns.
+
+    Sorting is a global shuffle, so it is meant for the final, small output.
+    """
+    if not keys:
+        keys = tuple(f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "integer"))
+    return df.orderBy(*keys)

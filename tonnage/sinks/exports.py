@@ -124,3 +124,16 @@ def export_tree_files(spark: SparkSession, tree: StoredTree, dest: str) -> DataF
     storage.touch(spark, dest.rstrip("/") + "/metadata.json",
                   json.dumps({"main_label": "Location", "tail_labels": ["Model", "Scenario", "Parameter"]}))
     return written
+
+
+def write_partitioned(df: DataFrame, dest: str, keys: list[str], fmt: str = "csv") -> None:
+    """Write ``df`` split into one folder per value of ``keys`` (the key columns leave the files).
+
+    Rows are first hash-partitioned on the keys so each folder is written by
+    few tasks; ``errorifexists`` refuses to write over an existing folder.
+    """
+    writer = df.repartition(*keys).write.mode("errorifexists").partitionBy(*keys)
+    if fmt == "csv":
+        writer.option("header", True).csv(dest)
+    else:
+        writer.format(fmt).save(dest)

@@ -80,10 +80,16 @@ def _parse(root: str):
     return parse
 
 
-def read_tree_files(spark: SparkSession, root: str) -> StoredTree:
-    """Read a folder tree of wide CSV files into canonical long cells."""
+def read_tree_files(spark: SparkSession, root: str, kinds: tuple[str, ...] = ("intensities", "indicators", "targets")
+                    ) -> StoredTree:
+    """Read a folder tree of wide CSV files into canonical long cells.
+
+    ``kinds`` limits the files that are listed and read, so one kind of
+    table can be taken from an existing tree (the others come back empty).
+    """
+    glob = "*.csv" if len(kinds) == 3 else "{" + ",".join(f"{k}*.csv" for k in kinds) + "}"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").load(root).select("path", "content"))
+             .option("pathGlobFilter", glob).load(root).select("path", "content"))
     cells = files.mapInPandas(_parse(root), CELL_SCHEMA)
     targets = cells.filter(F.col("kind") == "targets").select(
         "path", "category", "specific", F.col("column").cast("int").alias("year"), F.col("value").alias("target"))
