@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
-from test_reference_cases import world_tree
+from test_small_trees import world_tree
 from tonnage.operators import upsert as UP
 from tonnage.operators.calculate import MaterialModel
 from tonnage.plans.run import read_resumed, resume_material_demand, run_material_demand

@@ -2,7 +2,7 @@
 
 import os
 
-from test_reference_cases import world_tree
+from test_small_trees import world_tree
 from tonnage.operators.calculate import MaterialModel
 from tonnage.plans import queries as Q
 

@@ -1,4 +1,4 @@
-"""The library's behaviour on five small trees: products, inheritance, interpolation, both, rejection."""
+"""The model on five small trees: products, inheritance, interpolation, both, rejection."""
 
 import pytest
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import rows
-from test_reference_cases import world_tree
+from test_small_trees import world_tree
 from tonnage.operators.calculate import MaterialModel
 from tonnage.sinks import exports
 from tonnage.sources import raw

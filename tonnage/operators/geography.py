@@ -1,6 +1,6 @@
 """Country groups, tree paths of countries and location look-ups.
 
-The country table and the group rules are small reference tables (one row per
+The country table and the group rules are small lookup tables (one row per
 country, one per rule); they are broadcast behind a row-count check.  The
 tables they are joined to (model results, databases) are never collected.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tonnage.plans.reference_sql import BY_QUERY
+from tonnage.plans.duckdb_sql import BY_QUERY
 
 
 def oracle_queries() -> dict[str, str]:
