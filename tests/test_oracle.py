@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from tonnage.plans import queries as Q
@@ -15,7 +16,7 @@ TABLES = ["countries", "country_sets", "tech_codes", "material_db", "material_fa
 
 
 def _plain(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

@@ -180,6 +180,21 @@ def cumulative_material_demand(demand: DataFrame) -> DataFrame:
     return totals.withColumn("cumulative", F.sum("demand").over(w))
 
 
+def demand_change(demand: DataFrame) -> DataFrame:
+    """Per leaf and material: demand by year, the previous target year and the change since it.
+
+    The first year of a series has null ``previous_year`` and ``change``.
+    Shows build-out waves: years where a leaf's need for a material jumps.
+    """
+    totals = demand.groupBy("path", "year", "resource").agg(_sum("demand", "demand"))
+    w = Window.partitionBy("path", "resource").orderBy("year")
+    return totals.select(
+        "path", "year", "resource", "demand",
+        F.lag("year").over(w).alias("previous_year"),
+        (F.col("demand") - F.lag("demand").over(w)).alias("change"),
+    )
+
+
 def peak_demand_year(demand: DataFrame) -> DataFrame:
     """Year of the largest demand per leaf and material; the earliest year on ties."""
     per_year = demand_over_years(demand)

@@ -30,10 +30,17 @@ def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
                       [*keys, "submitted_at", "row_id"], "left_semi")
 
 
-def to_long(winners: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """One row per key and non-null year cell; a key without any value keeps one marker row with null year."""
+def to_long(winners: DataFrame, keys: Sequence[str], extra: Sequence[str] = (), markers: bool = True) -> DataFrame:
+    """One row per key and non-null year cell.
+
+    With ``markers`` a key whose winning row has no value keeps one marker
+    row with a null year, so that a later merge still knows that key's
+    winner; a table that is never merged again does not need them.
+    """
     keys = list(keys)
     long = U.unpivot_years(winners, [*keys, *extra, "row_id", "submitted_at"])
+    if not markers:
+        return long.filter(F.col("value").isNotNull()).withColumn("year", F.col("year").cast("int"))
     marker = F.count(F.col("value")).over(Window.partitionBy(*keys)) == 0
     long = long.withColumn("_none", marker)
     kept = long.filter(F.col("value").isNotNull() | F.col("_none"))

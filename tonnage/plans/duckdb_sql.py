@@ -168,6 +168,13 @@ SELECT path, indicator, resource, coalesce(sum(impact), 0.0) AS impact FROM impa
 HAVING coalesce(sum(impact), 0.0) <> 0
 """
 
+DEMAND_CHANGE = TREE_CTES + """
+SELECT path, year, resource, demand,
+       lag(year) OVER (PARTITION BY path, resource ORDER BY year) AS previous_year,
+       demand - lag(demand) OVER (PARTITION BY path, resource ORDER BY year) AS change
+FROM per_year
+"""
+
 GROUP_MATERIAL_DEMAND = TREE_CTES + """
 SELECT coalesce(string_split(path, '/')[2], '') AS "group", year, resource, coalesce(sum(demand), 0.0) AS demand
 FROM demand GROUP BY ALL
@@ -239,6 +246,7 @@ BY_QUERY = {
     "co2_by_material_year": CO2_BY_MATERIAL_YEAR,
     "impact_by_resource": IMPACT_BY_RESOURCE,
     "group_material_demand": GROUP_MATERIAL_DEMAND,
+    "demand_change": DEMAND_CHANGE,
     "split_units": SPLIT_UNITS,
     "build_tech_map": BUILD_TECH_MAP,
     "unpivot_iam_results": UNPIVOT_IAM_RESULTS,

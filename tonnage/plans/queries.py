@@ -229,6 +229,11 @@ def peak_demand_year(spark: SparkSession, root: str) -> DataFrame:
     return R.peak_demand_year(_m(spark, root).demand)
 
 
+def demand_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each leaf's material demand from its previous target year."""
+    return R.demand_change(_m(spark, root).demand)
+
+
 def approx_demand_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_demand_quantiles(_m(spark, root).demand)
 
@@ -450,9 +455,8 @@ def upsert_scenario_targets(spark: SparkSession, root: str) -> DataFrame:
     """Latest submission of every assessment-model series merged into a targets table."""
     from tonnage.operators import upsert as UP
     rows = Inputs(spark, root).table("iam_results")
-    table = UP.merge_latest(None, UP.to_long(UP.latest_rows(rows, UP.IAM_SERIES_KEY), UP.IAM_SERIES_KEY, ["unit"]),
-                            UP.IAM_SERIES_KEY)
-    return UP.values_only(table).select(*UP.IAM_SERIES_KEY, "year", "value", "unit", "row_id", "submitted_at")
+    table = UP.to_long(UP.latest_rows(rows, UP.IAM_SERIES_KEY), UP.IAM_SERIES_KEY, ["unit"], markers=False)
+    return table.distinct().select(*UP.IAM_SERIES_KEY, "year", "value", "unit", "row_id", "submitted_at")
 
 
 def stream_scenario_submissions(spark: SparkSession, root: str) -> DataFrame:
