@@ -355,3 +355,174 @@ BY_QUERY.update({
     "check_yearly_keys": CHECK_YEARLY_KEYS,
     "duplicate_targets": DUPLICATE_TARGETS,
 })
+
+NODE_META_CTE = """,
+node_meta AS (
+    SELECT node_path AS path, category, specific,
+           arg_min(description, (file_year <> 0, -file_year, description))
+               FILTER (WHERE description IS NOT NULL) AS description,
+           arg_min(material_unit, (file_year <> 0, -file_year, material_unit))
+               FILTER (WHERE material_unit IS NOT NULL) AS material_unit,
+           arg_min(production_unit, (file_year <> 0, -file_year, production_unit))
+               FILTER (WHERE production_unit IS NOT NULL) AS production_unit
+    FROM sdf_intensities GROUP BY ALL
+),
+leaf_meta AS (
+    SELECT t.leaf AS path, t.category, t.specific,
+           arg_max(m.description, c.depth) FILTER (WHERE m.description IS NOT NULL) AS description,
+           arg_max(m.material_unit, c.depth) FILTER (WHERE m.material_unit IS NOT NULL) AS material_unit,
+           arg_max(m.production_unit, c.depth) FILTER (WHERE m.production_unit IS NOT NULL) AS production_unit
+    FROM targeted t JOIN closure c ON c.leaf = t.leaf
+    LEFT JOIN node_meta m ON m.path = c.ancestor AND m.category = t.category AND m.specific = t.specific
+    GROUP BY ALL
+)
+"""
+
+LEAF_TECH_METADATA = TREE_CTES + NODE_META_CTE + "SELECT * FROM leaf_meta"
+
+GLOBAL_TECH_METADATA = TREE_CTES + NODE_META_CTE + """
+SELECT category, specific,
+       arg_min(description, path) FILTER (WHERE description IS NOT NULL) AS description,
+       arg_min(material_unit, path) FILTER (WHERE material_unit IS NOT NULL) AS material_unit,
+       arg_min(production_unit, path) FILTER (WHERE production_unit IS NOT NULL) AS production_unit
+FROM leaf_meta GROUP BY ALL
+"""
+
+REBASE_BASE_YEAR = TREE_CTES + """,
+firsts AS (SELECT DISTINCT leaf, first_year FROM grid)
+SELECT b.leaf AS path, f.first_year AS year, b.category, b.specific, b.resource,
+       CASE WHEN y.v IS NOT NULL THEN y.v ELSE b.v END AS intensity, y.v IS NULL AS from_base
+FROM inherited b JOIN firsts f USING (leaf)
+LEFT JOIN inherited y ON y.leaf = b.leaf AND y.file_year = f.first_year AND y.category = b.category
+     AND y.specific = b.specific AND y.resource = b.resource
+WHERE b.file_year = 0
+"""
+
+PATH_TREE = TREE_CTES + """,
+tree_nodes AS (SELECT DISTINCT ancestor AS node FROM closure),
+with_parent AS (
+    SELECT node, CASE WHEN node = '/' THEN 0 ELSE len(string_split(node, '/')) - 1 END AS depth,
+           CASE WHEN node = '/' THEN NULL
+                WHEN len(string_split(node, '/')) = 2 THEN '/'
+                ELSE array_to_string(string_split(node, '/')[1:len(string_split(node, '/')) - 1], '/') END AS parent
+    FROM tree_nodes
+)
+SELECT p.node, CAST(p.depth AS INTEGER) AS depth,
+       (SELECT count(*) FROM with_parent c WHERE c.parent = p.node) AS n_children,
+       p.node IN (SELECT path FROM leaves) AS is_leaf
+FROM with_parent p
+"""
+
+SPLIT_PATH_LABELS = TREE_CTES + """,
+parts AS (SELECT path, string_split(path, '/')[2:] AS s FROM leaves WHERE path <> '/')
+SELECT path,
+       CASE WHEN len(s) > 3 THEN '/' || array_to_string(s[1:len(s) - 3], '/') ELSE path END AS location,
+       CASE WHEN len(s) > 3 THEN s[len(s) - 2] END AS model,
+       CASE WHEN len(s) > 3 THEN s[len(s) - 1] END AS scenario,
+       CASE WHEN len(s) > 3 THEN s[len(s)] END AS parameter
+FROM parts
+UNION ALL
+SELECT path, path, NULL, NULL, NULL FROM leaves WHERE path = '/'
+"""
+
+NODE_ANCESTORS = """
+WITH RECURSIVE nodes AS (
+    SELECT node_path AS path FROM sdf_targets
+    UNION SELECT node_path FROM sdf_intensities
+    UNION SELECT node_path FROM sdf_indicators
+),
+segs AS (
+    SELECT path, CASE WHEN path = '/' THEN []::VARCHAR[] ELSE string_split(path, '/')[2:] END AS s FROM nodes
+),
+all_nodes AS (
+    SELECT DISTINCT CASE WHEN k = 0 THEN '/' ELSE '/' || array_to_string(s[1:k], '/') END AS path
+    FROM (SELECT s, unnest(range(0, len(s) + 1)) AS k FROM segs)
+),
+edges AS (
+    SELECT path AS node,
+           CASE WHEN len(string_split(path, '/')) = 2 THEN '/'
+                ELSE array_to_string(string_split(path, '/')[1:len(string_split(path, '/')) - 1], '/') END AS parent
+    FROM all_nodes WHERE path <> '/'
+),
+closure_r(node, ancestor, distance) AS (
+    SELECT node, parent, 1 FROM edges
+    UNION ALL
+    SELECT c.node, e.parent, c.distance + 1 FROM closure_r c JOIN edges e ON e.node = c.ancestor
+)
+SELECT node, ancestor, CAST(distance AS INTEGER) AS distance FROM closure_r
+"""
+
+SCENARIO_CTE = """,
+labelled AS (
+    SELECT d.*, string_split(d.path, '/')[2:] AS s FROM demand d
+),
+tails AS (
+    SELECT *, '/' || array_to_string(s[1:len(s) - 3], '/') AS location, s[len(s) - 2] AS model,
+           s[len(s) - 1] AS scenario, s[len(s)] AS parameter
+    FROM labelled WHERE len(s) > 3
+)
+"""
+
+SCENARIO_MATERIAL_TOTALS = TREE_CTES + SCENARIO_CTE + """
+SELECT model, scenario, parameter, year, resource, coalesce(sum(demand), 0.0) AS demand,
+       count(DISTINCT location) AS n_locations
+FROM tails GROUP BY ALL
+"""
+
+CUMULATIVE_MATERIAL_DEMAND = TREE_CTES + """
+SELECT path, year, resource, demand,
+       sum(demand) OVER (PARTITION BY path, resource ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cumulative
+FROM per_year
+"""
+
+PEAK_DEMAND_YEAR = TREE_CTES + """,
+pruned AS (
+    SELECT * FROM per_year
+    WHERE (path, resource) IN (SELECT path, resource FROM per_year GROUP BY ALL HAVING bool_or(demand <> 0))
+)
+SELECT path, resource, CAST(arg_max(year, (demand, -year)) AS INTEGER) AS peak_year, max(demand) AS peak_demand
+FROM pruned GROUP BY ALL
+"""
+
+SELECT_VARIABLE_PREFIX = """
+SELECT row_id,
+       CASE WHEN starts_with(variable, 'Capacity|Electricity|') THEN 'Capacity|Electricity'
+            ELSE 'Capacity Additions|Electricity' END AS parameter,
+       CASE WHEN starts_with(variable, 'Capacity|Electricity|') THEN substr(variable, length('Capacity|Electricity|') + 1)
+            ELSE substr(variable, length('Capacity Additions|Electricity|') + 1) END AS suffix
+FROM iam_results
+WHERE starts_with(variable, 'Capacity|Electricity|') OR starts_with(variable, 'Capacity Additions|Electricity|')
+"""
+
+MAP_TECHNOLOGIES = """
+WITH tech_map AS (""" + BUILD_TECH_MAP + """),
+pre AS (""" + SELECT_VARIABLE_PREFIX + """)
+SELECT p.row_id, p.parameter, m.category, m.specific
+FROM pre p JOIN tech_map m ON m.system = 'iam' AND m.variable = p.suffix
+"""
+
+UNMAPPED_VARIABLES = """
+WITH tech_map AS (""" + BUILD_TECH_MAP + """),
+pre AS (""" + SELECT_VARIABLE_PREFIX + """)
+SELECT 'capacity_results' AS source, variable, count(*) AS n_rows FROM capacity_results
+WHERE variable NOT IN (SELECT variable FROM tech_map WHERE system = 'energy') GROUP BY ALL
+UNION ALL
+SELECT 'iam_results', suffix, count(*) FROM pre
+WHERE suffix NOT IN (SELECT variable FROM tech_map WHERE system = 'iam') GROUP BY ALL
+"""
+
+BY_QUERY.update({
+    "leaf_tech_metadata": LEAF_TECH_METADATA,
+    "global_tech_metadata": GLOBAL_TECH_METADATA,
+    "rebase_base_year": REBASE_BASE_YEAR,
+    "path_tree": PATH_TREE,
+    "split_path_labels": SPLIT_PATH_LABELS,
+    "node_ancestors": NODE_ANCESTORS,
+    "scenario_material_totals": SCENARIO_MATERIAL_TOTALS,
+    "cumulative_material_demand": CUMULATIVE_MATERIAL_DEMAND,
+    "peak_demand_year": PEAK_DEMAND_YEAR,
+    "select_variable_prefix": SELECT_VARIABLE_PREFIX,
+    "map_technologies": MAP_TECHNOLOGIES,
+    "unmapped_variables": UNMAPPED_VARIABLES,
+})
