@@ -95,13 +95,6 @@ class MaterialModel:
     def intensity_cells(self) -> DataFrame:
         return H.dedupe_cells(self.tree.intensities, ["path", *INTENSITY_KEYS], "intensity", "intensity")
 
-    @cached_property
-    def lenient_inherited_intensities(self) -> DataFrame:
-        """Inherited intensities where conflicting repeated cells do not fail (for checks)."""
-        cells = H.dedupe_cells(self.tree.intensities, ["path", *INTENSITY_KEYS], "intensity", "intensity", strict=False)
-        return H.inherit(cells, self.leaf_closure, INTENSITY_KEYS, "intensity",
-                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets)
-
     @cached_property
     def factor_cells(self) -> DataFrame:
         return H.dedupe_cells(self.tree.indicators, ["path", *FACTOR_KEYS], "factor", "factor")

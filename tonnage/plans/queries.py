@@ -284,7 +284,7 @@ def check_base_present(spark: SparkSession, root: str) -> DataFrame:
 
 def check_target_techs(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return V.check_target_techs(m.targeted_techs, m.lenient_inherited_intensities)
+    return V.check_target_techs(m.targeted_techs, m.leaf_closure, m.tree.intensities)
 
 
 def check_indicator_names(spark: SparkSession, root: str) -> DataFrame:
