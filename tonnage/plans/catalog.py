@@ -11,7 +11,9 @@ from tonnage.operators import adapters as A
 from tonnage.operators import geography as G
 from tonnage.operators import technologies as T
 from tonnage.operators.calculate import MaterialModel
-from tonnage.sources.tables import read_stored_tree, read_table
+from tonnage.session import ensure_checkpoint_dir
+from tonnage.sources.tables import (StoredTree, canonical_indicators, canonical_intensities, canonical_targets,
+                                    read_table)
 
 
 class Inputs:
@@ -20,13 +22,24 @@ class Inputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The table ``name``; its file listing and schema are read once."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
+
+    def _solid(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a small lookup derived from the lookup tables, so its size check and reuse are cheap."""
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def tree(self):
-        return read_stored_tree(self.spark, self.root)
+        return StoredTree(canonical_targets(self.table("sdf_targets")),
+                          canonical_intensities(self.table("sdf_intensities")),
+                          canonical_indicators(self.table("sdf_indicators")))
 
     @cached_property
     def model(self) -> MaterialModel:
@@ -35,11 +48,11 @@ class Inputs:
     # --- geography and technologies ---------------------------------------
     @cached_property
     def expanded_sets(self) -> DataFrame:
-        return G.expand_country_sets(self.table("country_sets"), self.table("countries"))
+        return self._solid(G.expand_country_sets(self.table("country_sets"), self.table("countries")))
 
     @cached_property
     def country_paths(self) -> DataFrame:
-        return G.country_paths(self.expanded_sets)
+        return self._solid(G.country_paths(self.expanded_sets))
 
     @cached_property
     def material_locations(self) -> DataFrame:
@@ -47,11 +60,12 @@ class Inputs:
 
     @cached_property
     def normalised_regions(self) -> DataFrame:
-        return G.normalise_region_names(self.table("iam_results"), self.table("countries"), self.table("country_sets"))
+        return self._solid(G.normalise_region_names(self.table("iam_results"), self.table("countries"),
+                                                    self.table("country_sets")))
 
     @cached_property
     def tech_map(self) -> DataFrame:
-        return T.build_tech_map(self.table("tech_codes"))
+        return self._solid(T.build_tech_map(self.table("tech_codes")))
 
     # --- adapter outputs ------------------------------------------------------
     def energy_targets(self, **kw) -> DataFrame:
