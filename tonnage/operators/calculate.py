@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tonnage.operators import hierarchy as H
 from tonnage.operators import timeseries as TS
-from tonnage.operators.joins import bucket_counts
+from tonnage.operators.joins import bucket_counts, fan_out_join
 from tonnage.session import ensure_checkpoint_dir
 from tonnage.sources.tables import StoredTree
 
@@ -36,7 +36,7 @@ class MaterialModel:
         """``leaves`` restricts the run to some leaves (a subset of the tree's leaves).
 
         With ``checkpoint`` the small tables that every later stage starts
-        from (leaves, target keys, common resources) are
+        from (leaves, target keys, resource sets) are
         written once to the session's checkpoint folder, so the plans built
         on them do not repeat the scans and shuffles that derive them.
         """
@@ -111,17 +111,34 @@ class MaterialModel:
         return H.inherit(self.factor_cells, self.leaf_closure, FACTOR_KEYS, "factor",
                          members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets)
 
+    @cached_property
+    def resource_sets(self) -> DataFrame:
+        """(path, resource, in_intensities, in_factors) for every resource declared on a leaf's path.
+
+        Both kinds of cells go through one bucketed ancestor join and one
+        aggregation, instead of one join per kind.
+        """
+        tagged = (self.tree.intensities.select("path", "resource", F.lit(True).alias("i"), F.lit(False).alias("f"))
+                  .unionByName(self.tree.indicators.select("path", "resource", F.lit(False).alias("i"),
+                                                           F.lit(True).alias("f")))
+                  .groupBy("path", "resource").agg(F.bool_or("i").alias("i"), F.bool_or("f").alias("f")))
+        members = self.leaf_closure.withColumnRenamed("path", "leaf")
+        joined = fan_out_join(tagged.withColumnRenamed("path", "ancestor"), members, ["ancestor"], "leaf",
+                              self.members_per_bucket, buckets=self.ancestor_buckets)
+        return self._solid(joined.groupBy(F.col("leaf").alias("path"), "resource").agg(
+            F.bool_or("i").alias("in_intensities"), F.bool_or("f").alias("in_factors")))
+
     @cached_property
     def intensity_resources(self) -> DataFrame:
-        return H.declared_on_path(self.tree.intensities, self.leaf_closure, ["resource"], self.ancestor_buckets)
+        return self.resource_sets.filter("in_intensities").select("path", "resource")
 
     @cached_property
     def factor_resources(self) -> DataFrame:
-        return H.declared_on_path(self.tree.indicators, self.leaf_closure, ["resource"], self.ancestor_buckets)
+        return self.resource_sets.filter("in_factors").select("path", "resource")
 
     @cached_property
     def common_resources(self) -> DataFrame:
-        return self._solid(self.intensity_resources.join(self.factor_resources, ["path", "resource"], "left_semi"))
+        return self.resource_sets.filter(F.col("in_intensities") & F.col("in_factors")).select("path", "resource")
 
     @cached_property
     def targeted_intensities(self) -> DataFrame:
