@@ -47,3 +47,13 @@ def test_base_cell_of_a_child_does_not_hide_an_ancestor_yearly_anchor(spark):
     tree = make_tree(spark, targets, intensities, [("/", 0, "steel", "CO2", 1.0)])
     got = {r.year: r.demand for r in MaterialModel(tree).demand.collect()}
     assert got == {2020: pytest.approx(8.0), 2030: pytest.approx(18.0)}
+
+
+def test_bucketed_and_plain_inheritance_agree(spark):
+    from test_small_trees import world_tree
+    tree = world_tree(spark)
+    plain = MaterialModel(tree)
+    bucketed = MaterialModel(tree, members_per_bucket=1)
+    assert not plain.hot_ancestors and bucketed.hot_ancestors
+    assert rows(bucketed.impacts) == rows(plain.impacts)
+    assert rows(bucketed.inherited_intensities) == rows(plain.inherited_intensities)

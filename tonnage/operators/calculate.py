@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tonnage.operators import hierarchy as H
 from tonnage.operators import timeseries as TS
 from tonnage.operators.joins import bucket_counts, fan_out_join
-from tonnage.session import ensure_checkpoint_dir
+from tonnage.sinks.storage import materialize
 from tonnage.sources.tables import StoredTree
 
 TECH = ["category", "specific"]
@@ -45,16 +45,15 @@ class MaterialModel:
         self._leaves = leaves
         self._checkpoint = checkpoint
 
-    def _solid(self, df: DataFrame) -> DataFrame:
+    def _solid(self, df: DataFrame, purpose: str) -> DataFrame:
         if not self._checkpoint:
             return df
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize(df, purpose)
 
     # --- tree structure -------------------------------------------------
     @cached_property
     def leaves(self) -> DataFrame:
-        return self._solid(self._leaves.select("path") if self._leaves is not None else H.leaves(self.tree))
+        return self.target_keys.select("path").distinct()
 
     @cached_property
     def leaf_closure(self) -> DataFrame:
@@ -67,15 +66,22 @@ class MaterialModel:
         members = self.leaf_closure.withColumnRenamed("path", "leaf")
         return bucket_counts(members, ["ancestor"], self.members_per_bucket)
 
+    @cached_property
+    def hot_ancestors(self) -> bool:
+        """Whether some ancestor has more leaves than one bucket holds (then joins on it are bucketed)."""
+        top = self.ancestor_buckets.agg(F.max("_buckets")).first()[0]
+        return top is not None and top > 1
+
     @cached_property
     def leaf_target_cells(self) -> DataFrame:
         """Target cells stored at leaves, repeats included."""
-        return self.tree.targets.join(self.leaves, "path", "left_semi")
+        leaves = self._leaves.select("path") if self._leaves is not None else H.leaves(self.tree)
+        return self.tree.targets.join(leaves, "path", "left_semi")
 
     @cached_property
     def target_keys(self) -> DataFrame:
         """Distinct (leaf, tech, year) of the leaves' target cells, blank or not."""
-        return self._solid(self.leaf_target_cells.select("path", *TECH, "year").distinct())
+        return self._solid(self.leaf_target_cells.select("path", *TECH, "year").distinct(), "target-keys")
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -104,12 +110,14 @@ class MaterialModel:
     def inherited_intensities(self) -> DataFrame:
         """Every declared intensity key of every leaf, targeted or not."""
         return H.inherit(self.intensity_cells, self.leaf_closure, INTENSITY_KEYS, "intensity",
-                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets)
+                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets,
+                         salt=self.hot_ancestors)
 
     @cached_property
     def inherited_factors(self) -> DataFrame:
         return H.inherit(self.factor_cells, self.leaf_closure, FACTOR_KEYS, "factor",
-                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets)
+                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets,
+                         salt=self.hot_ancestors)
 
     @cached_property
     def resource_sets(self) -> DataFrame:
@@ -124,9 +132,9 @@ class MaterialModel:
                   .groupBy("path", "resource").agg(F.bool_or("i").alias("i"), F.bool_or("f").alias("f")))
         members = self.leaf_closure.withColumnRenamed("path", "leaf")
         joined = fan_out_join(tagged.withColumnRenamed("path", "ancestor"), members, ["ancestor"], "leaf",
-                              self.members_per_bucket, buckets=self.ancestor_buckets)
+                              self.members_per_bucket, buckets=self.ancestor_buckets, salt=self.hot_ancestors)
         return self._solid(joined.groupBy(F.col("leaf").alias("path"), "resource").agg(
-            F.bool_or("i").alias("in_intensities"), F.bool_or("f").alias("in_factors")))
+            F.bool_or("i").alias("in_intensities"), F.bool_or("f").alias("in_factors")), "resource-sets")
 
     @cached_property
     def intensity_resources(self) -> DataFrame:
@@ -150,7 +158,7 @@ class MaterialModel:
         members = self.leaf_closure.join(self.targeted_techs, "path")
         inherited = H.inherit(self.intensity_cells, members, INTENSITY_KEYS, "intensity",
                               join_keys=tuple(TECH), members_per_bucket=self.members_per_bucket,
-                              buckets=self.ancestor_buckets)
+                              buckets=self.ancestor_buckets, salt=self.hot_ancestors)
         return inherited.join(self.common_resources, ["path", "resource"], "left_semi")
 
     @cached_property

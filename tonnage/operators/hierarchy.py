@@ -105,6 +105,7 @@ def inherit(
     join_keys: tuple[str, ...] = (),
     members_per_bucket: int = 256,
     buckets: DataFrame | None = None,
+    salt: bool = True,
 ) -> DataFrame:
     """Per leaf and key, the non-null value of the deepest node on the root-to-leaf path.
 
@@ -116,7 +117,8 @@ def inherit(
     """
     c = cells.withColumnRenamed("path", "ancestor")
     members = leaf_closure.withColumnRenamed("path", "leaf")
-    joined = fan_out_join(c, members, ["ancestor", *join_keys], "leaf", members_per_bucket, buckets=buckets)
+    joined = fan_out_join(c, members, ["ancestor", *join_keys], "leaf", members_per_bucket, buckets=buckets,
+                          salt=salt)
     v = F.col(value)
     return joined.groupBy(F.col("leaf").alias("path"), *keys).agg(
         F.max_by(v, F.when(v.isNotNull(), F.col("depth")).otherwise(F.lit(-1))).alias(value)

@@ -35,6 +35,7 @@ def fan_out_join(
     members_per_bucket: int = 256,
     max_buckets: int = 4096,
     buckets: DataFrame | None = None,
+    salt: bool = True,
 ) -> DataFrame:
     """Inner join ``cells`` to ``members`` on ``keys`` where one key may be shared by very many members.
 
@@ -45,10 +46,13 @@ def fan_out_join(
     copied once per bucket.  The output of a hot key is then spread over
     many tasks while cold keys keep a single bucket and are not copied.
 
+    ``salt=False`` is a plain join, for callers that know no key is hot.
     ``buckets`` may give precomputed (key columns..., _buckets) for a prefix
     of ``keys``, such as the bucket count of each ancestor; it is then
     reused instead of counting the members again.
     """
+    if not salt:
+        return cells.join(members, keys)
     counts = buckets if buckets is not None else bucket_counts(members, keys, members_per_bucket, max_buckets)
     bucket_keys = [k for k in keys if k in counts.columns]
     salted_members = members.join(counts, bucket_keys).withColumn(

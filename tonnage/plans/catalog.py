@@ -11,7 +11,7 @@ from tonnage.operators import adapters as A
 from tonnage.operators import geography as G
 from tonnage.operators import technologies as T
 from tonnage.operators.calculate import MaterialModel
-from tonnage.session import ensure_checkpoint_dir
+from tonnage.sinks.storage import materialize
 from tonnage.sources.tables import (StoredTree, canonical_indicators, canonical_intensities, canonical_targets,
                                     read_table)
 
@@ -30,10 +30,9 @@ class Inputs:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
-    def _solid(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a small lookup derived from the lookup tables, so its size check and reuse are cheap."""
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def _solid(self, df: DataFrame, purpose: str = "lookup") -> DataFrame:
+        """Write a small lookup derived from the lookup tables once, so its size check and reuse are cheap."""
+        return materialize(df, purpose)
 
     @cached_property
     def tree(self):

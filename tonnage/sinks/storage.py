@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tonnage.session import ensure_checkpoint_dir
 
@@ -59,3 +59,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/tonnage/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, computes ``df`` only once, and
+    gives later plans the table's real size for their join choices.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, f"tables/{purpose}")
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
