@@ -24,10 +24,11 @@ def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The winning wide row of every key (rows with a null key part are dropped)."""
     keys = list(keys)
     clean = rows.na.drop(subset=keys)
-    win = clean.groupBy(*keys).agg(F.max(F.struct("submitted_at", "row_id")).alias("_w"))
-    return clean.join(win.select(*keys, F.col("_w.submitted_at").alias("submitted_at"),
-                                 F.col("_w.row_id").alias("row_id")),
-                      [*keys, "submitted_at", "row_id"], "left_semi")
+    values = [c for c in clean.columns if c not in keys]
+    # max_by aggregates partially before the shuffle, so a series submitted very often is no hot task.
+    win = clean.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.struct("submitted_at", "row_id")).alias("_w"))
+    return win.select(*keys, *[F.col("_w")[c].alias(c) for c in values])
 
 
 def to_long(winners: DataFrame, keys: Sequence[str], extra: Sequence[str] = (), markers: bool = True) -> DataFrame:
