@@ -526,3 +526,202 @@ BY_QUERY.update({
     "map_technologies": MAP_TECHNOLOGIES,
     "unmapped_variables": UNMAPPED_VARIABLES,
 })
+
+DEMAND_BY_TECH = TREE_CTES + """,
+t AS (
+    SELECT path, category || '/' || specific AS tech, resource, coalesce(sum(demand), 0.0) AS demand
+    FROM demand GROUP BY ALL
+)
+SELECT * FROM t
+WHERE (path, resource) IN (SELECT path, resource FROM t GROUP BY ALL HAVING bool_or(demand <> 0))
+  AND (path, tech) IN (SELECT path, tech FROM t GROUP BY ALL HAVING bool_or(demand <> 0))
+"""
+
+IMPACT_OVER_YEARS = TREE_CTES + """
+SELECT * FROM impact_per_year
+WHERE (path, indicator, resource) IN (
+    SELECT path, indicator, resource FROM impact_per_year GROUP BY ALL HAVING bool_or(impact <> 0))
+"""
+
+IMPACT_BY_TECH = TREE_CTES + """,
+t AS (
+    SELECT path, indicator, category || '/' || specific AS tech, resource, coalesce(sum(impact), 0.0) AS impact
+    FROM impacts GROUP BY ALL
+)
+SELECT * FROM t
+WHERE (path, indicator, resource) IN (SELECT path, indicator, resource FROM t GROUP BY ALL HAVING bool_or(impact <> 0))
+  AND (path, indicator, tech) IN (SELECT path, indicator, tech FROM t GROUP BY ALL HAVING bool_or(impact <> 0))
+"""
+
+ACTIVE_MATERIALS = TREE_CTES + """
+SELECT path, resource FROM demand GROUP BY ALL HAVING coalesce(sum(demand), 0.0) > 0
+"""
+
+SCENARIO_SPREAD = TREE_CTES + """,
+pruned AS (
+    SELECT * FROM per_year
+    WHERE (path, resource) IN (SELECT path, resource FROM per_year GROUP BY ALL HAVING bool_or(demand <> 0))
+),
+labelled AS (SELECT p.*, string_split(p.path, '/')[2:] AS s FROM pruned p),
+tails AS (
+    SELECT *, '/' || array_to_string(s[1:len(s) - 3], '/') AS location, s[len(s) - 2] AS model,
+           s[len(s) - 1] AS scenario, s[len(s)] AS parameter
+    FROM labelled WHERE len(s) > 3
+)
+SELECT location, model, parameter, year, resource, min(demand) AS min_demand, max(demand) AS max_demand,
+       count(DISTINCT scenario) AS n_scenarios
+FROM tails GROUP BY ALL
+"""
+
+RESOLVED_INPUTS = TREE_CTES + """
+SELECT 'target' AS kind, leaf AS path, year, category, specific, NULL AS resource, NULL AS indicator,
+       target AS value FROM leaf_targets
+UNION ALL
+SELECT 'intensity', leaf, year, category, specific, resource, NULL, intensity FROM resolved
+UNION ALL
+SELECT 'factor', leaf, year, NULL, NULL, resource, indicator, factor FROM resolved_f
+"""
+
+SLICE_RESULTS = TREE_CTES + """
+SELECT i.path, i.year, i.indicator, i.category, i.specific, i.resource, d.demand, i.impact
+FROM impacts i JOIN demand d USING (path, year, category, specific, resource)
+"""
+
+READ_STORED_CELLS = """
+SELECT DISTINCT 'target' AS kind, node_path AS path, year, category, specific, NULL AS resource, NULL AS indicator,
+       target AS value FROM sdf_targets
+UNION
+SELECT DISTINCT 'intensity', node_path, file_year, category, specific, resource, NULL, intensity FROM sdf_intensities
+UNION
+SELECT DISTINCT 'factor', node_path, file_year, NULL, NULL, resource, indicator, factor FROM sdf_indicators
+"""
+
+LOAD_STORED_TREE = TREE_CTES + """,
+all_nodes AS (
+    SELECT DISTINCT CASE WHEN k = 0 THEN '/' ELSE '/' || array_to_string(s[1:k], '/') END AS path
+    FROM (SELECT s, unnest(range(0, len(s) + 1)) AS k FROM segs)
+)
+SELECT path,
+       CASE WHEN path = '/' THEN NULL
+            WHEN len(string_split(path, '/')) = 2 THEN '/'
+            ELSE array_to_string(string_split(path, '/')[1:len(string_split(path, '/')) - 1], '/') END AS parent,
+       CAST(CASE WHEN path = '/' THEN 0 ELSE len(string_split(path, '/')) - 1 END AS INTEGER) AS depth,
+       path IN (SELECT node_path FROM sdf_targets) AS has_targets,
+       path IN (SELECT path FROM leaves) AS is_leaf
+FROM all_nodes
+"""
+
+CHECK_TARGET_TECHS = TREE_CTES + """
+SELECT t.leaf AS path, t.category, t.specific, 'error' AS severity FROM targeted t
+WHERE NOT EXISTS (SELECT 1 FROM inherited h WHERE h.leaf = t.leaf AND h.category = t.category
+                  AND h.specific = t.specific AND h.v IS NOT NULL)
+"""
+
+CHECK_INDICATOR_NAMES = """
+WITH root_set AS (SELECT DISTINCT indicator FROM sdf_indicators WHERE file_year = 0 AND node_path = '/'),
+node_sets AS (SELECT DISTINCT node_path, indicator FROM sdf_indicators WHERE file_year = 0),
+per_node AS (
+    SELECT n.path,
+           coalesce((SELECT list(r.indicator ORDER BY r.indicator) FROM root_set r
+                     WHERE r.indicator NOT IN (SELECT indicator FROM node_sets x WHERE x.node_path = n.path)), [])
+               AS missing,
+           coalesce((SELECT list(x.indicator ORDER BY x.indicator) FROM node_sets x
+                     WHERE x.node_path = n.path AND x.indicator NOT IN (SELECT indicator FROM root_set)), [])
+               AS extra
+    FROM (SELECT DISTINCT node_path AS path FROM node_sets) n
+)
+SELECT path, missing, extra, 'error' AS severity FROM per_node WHERE len(missing) > 0 OR len(extra) > 0
+"""
+
+CHECK_BASE_PRESENT = TREE_CTES + """
+SELECT DISTINCT 'yearly_without_base' AS "check", 'error' AS severity, node_path AS path, 'intensities' AS detail
+FROM sdf_intensities GROUP BY node_path HAVING bool_or(file_year <> 0) AND NOT bool_or(file_year = 0)
+UNION
+SELECT 'yearly_without_base', 'error', node_path, 'indicators'
+FROM sdf_indicators GROUP BY node_path HAVING bool_or(file_year <> 0) AND NOT bool_or(file_year = 0)
+UNION
+SELECT 'leaf_missing_base', 'error', l.path, 'intensities' FROM leaves l
+WHERE NOT EXISTS (SELECT 1 FROM closure c JOIN sdf_intensities i ON i.node_path = c.ancestor
+                  WHERE c.leaf = l.path AND i.file_year = 0)
+UNION
+SELECT 'leaf_missing_base', 'error', l.path, 'indicators' FROM leaves l
+WHERE NOT EXISTS (SELECT 1 FROM closure c JOIN sdf_indicators i ON i.node_path = c.ancestor
+                  WHERE c.leaf = l.path AND i.file_year = 0)
+"""
+
+CHECK_UNITS = TREE_CTES + """,
+cells AS (
+    SELECT node_path AS path, category, 'material_unit' AS unit_kind, material_unit AS unit FROM sdf_intensities
+    WHERE material_unit IS NOT NULL
+    UNION ALL
+    SELECT node_path, category, 'production_unit', production_unit FROM sdf_intensities
+    WHERE production_unit IS NOT NULL
+),
+on_leaf AS (SELECT c.leaf AS path, x.category, x.unit_kind, x.unit FROM closure c JOIN cells x ON x.path = c.ancestor)
+SELECT 'node' AS scope, 'warning' AS severity, path, category AS detail, unit_kind,
+       list(DISTINCT unit ORDER BY unit) AS units
+FROM cells GROUP BY ALL HAVING count(DISTINCT unit) > 1
+UNION ALL
+SELECT 'leaf', 'error', path, category, unit_kind, list(DISTINCT unit ORDER BY unit)
+FROM on_leaf GROUP BY ALL HAVING count(DISTINCT unit) > 1
+UNION ALL
+SELECT 'all', 'error', '/', category, unit_kind, list(DISTINCT unit ORDER BY unit)
+FROM on_leaf GROUP BY category, unit_kind HAVING count(DISTINCT unit) > 1
+"""
+
+MISMATCHED_RESOURCES = TREE_CTES + """,
+diffs AS (
+    SELECT l.path,
+           coalesce((SELECT list(resource ORDER BY resource) FROM int_res i WHERE i.leaf = l.path
+                     AND resource NOT IN (SELECT resource FROM fac_res f WHERE f.leaf = l.path)), []) AS only_intensities,
+           coalesce((SELECT list(resource ORDER BY resource) FROM fac_res f WHERE f.leaf = l.path
+                     AND resource NOT IN (SELECT resource FROM int_res i WHERE i.leaf = l.path)), []) AS only_factors
+    FROM leaves l
+)
+SELECT only_intensities, only_factors, list(path ORDER BY path) AS paths, count(*) AS n_leaves
+FROM diffs WHERE len(only_intensities) > 0 OR len(only_factors) > 0 GROUP BY ALL
+"""
+
+RESULT_CATALOG = TREE_CTES + """
+SELECT (SELECT coalesce(list(DISTINCT indicator ORDER BY indicator), []) FROM impacts) AS indicators,
+       (SELECT coalesce(list(DISTINCT year ORDER BY year), []) FROM demand) AS years,
+       (SELECT count(DISTINCT leaf) FROM grid) AS n_paths,
+       (SELECT count(*) FROM grid) AS n_results
+"""
+
+COMMON_ANCESTOR = TREE_CTES + """,
+parts AS (SELECT path, CASE WHEN path = '/' THEN []::VARCHAR[] ELSE string_split(path, '/')[2:] END AS s FROM leaves),
+bounds AS (SELECT min(s) AS lo, max(s) AS hi FROM parts),
+n_common AS (
+    SELECT coalesce(max(k), 0) AS n FROM bounds, range(1, len(lo) + 1) t(k)
+    WHERE lo[1:k] = hi[1:k]
+)
+SELECT p.path, CASE WHEN n = 0 THEN '/' ELSE '/' || array_to_string(p.s[1:n], '/') END AS ancestor,
+       array_to_string(p.s[n + 1:], '/') AS relative
+FROM parts p, n_common
+"""
+
+INDICATOR_UNIT = """
+SELECT indicator, coalesce(nullif(regexp_extract(indicator, '\\(([\\pL\\pN_]+)/kg\\)', 1), ''), indicator) AS unit
+FROM (SELECT indicator FROM sdf_indicators UNION SELECT indicator FROM material_factors)
+"""
+
+BY_QUERY.update({
+    "demand_by_tech": DEMAND_BY_TECH,
+    "impact_over_years": IMPACT_OVER_YEARS,
+    "impact_by_tech": IMPACT_BY_TECH,
+    "active_materials": ACTIVE_MATERIALS,
+    "scenario_spread": SCENARIO_SPREAD,
+    "resolved_inputs": RESOLVED_INPUTS,
+    "slice_results": SLICE_RESULTS,
+    "read_stored_cells": READ_STORED_CELLS,
+    "load_stored_tree": LOAD_STORED_TREE,
+    "check_target_techs": CHECK_TARGET_TECHS,
+    "check_indicator_names": CHECK_INDICATOR_NAMES,
+    "check_base_present": CHECK_BASE_PRESENT,
+    "check_units": CHECK_UNITS,
+    "mismatched_resources": MISMATCHED_RESOURCES,
+    "result_catalog": RESULT_CATALOG,
+    "common_ancestor": COMMON_ANCESTOR,
+    "indicator_unit": INDICATOR_UNIT,
+})
