@@ -725,3 +725,73 @@ BY_QUERY.update({
     "common_ancestor": COMMON_ANCESTOR,
     "indicator_unit": INDICATOR_UNIT,
 })
+
+NORMALISE_CTES = GEO_CTES + """,
+entities AS (
+    SELECT name, alpha_2, alpha_3, 0 AS src FROM countries
+    UNION ALL
+    SELECT member, alpha_2, alpha_3, 1 FROM country_sets WHERE kind = 'custom'
+),
+keys AS (
+    SELECT lower(trim(name)) AS k, 0 AS p, src, coalesce(alpha_3, alpha_2) AS code FROM entities
+    UNION ALL SELECT lower(trim(alpha_3)), 1, src, coalesce(alpha_3, alpha_2) FROM entities WHERE alpha_3 IS NOT NULL
+    UNION ALL SELECT lower(trim(alpha_2)), 2, src, coalesce(alpha_3, alpha_2) FROM entities WHERE alpha_2 IS NOT NULL
+),
+best AS (SELECT k, arg_min(code, (p, src, code)) AS code FROM keys GROUP BY k),
+normalised AS (
+    SELECT r.region, coalesce(b.code, r.region) AS normalised
+    FROM (SELECT DISTINCT region FROM iam_results WHERE region IS NOT NULL) r
+    LEFT JOIN best b ON b.k = lower(trim(r.region))
+)
+"""
+
+NORMALISE_REGION_NAMES = NORMALISE_CTES + "SELECT * FROM normalised"
+
+UNKNOWN_LOCATIONS = NORMALISE_CTES + """
+SELECT 'material_db' AS source, location AS value, 'error' AS severity, count(*) AS n_rows FROM material_db
+WHERE location IN (SELECT location FROM locations WHERE path IS NULL) GROUP BY ALL
+UNION ALL
+SELECT 'iam_results', i.region, 'warning', count(*) FROM iam_results i JOIN normalised n USING (region)
+WHERE n.normalised NOT IN (SELECT identifier FROM country_paths WHERE identifier_kind IN ('alpha_2', 'alpha_3'))
+GROUP BY ALL
+UNION ALL
+SELECT 'capacity_results', CASE WHEN country = 'NM' THEN 'NA' ELSE country END, 'error', count(*)
+FROM capacity_results
+WHERE CASE WHEN country = 'NM' THEN 'NA' ELSE country END NOT IN (
+    SELECT identifier FROM country_paths WHERE identifier_kind = 'alpha_2')
+GROUP BY ALL
+"""
+
+TIAM_TARGETS = GEO_CTES + """,
+tech_map AS (""" + BUILD_TECH_MAP + """),
+codes AS (
+    SELECT identifier AS region, min(path) AS country_path FROM country_paths
+    WHERE identifier_kind IN ('alpha_2', 'alpha_3') GROUP BY identifier
+),
+rows AS (
+    SELECT * FROM iam_results
+    WHERE source_format = 'tiam' AND region IS NOT NULL AND scenario IS NOT NULL AND model IS NOT NULL
+      AND starts_with(variable, 'Capacity|Electricity|')
+),
+mapped AS (
+    SELECT r.*, m.category, m.specific, c.country_path,
+           CASE r.unit WHEN 'EJ/yr' THEN 31709.792 WHEN 'GW' THEN 1000.0 ELSE 1.0 END AS scale
+    FROM rows r
+    JOIN tech_map m ON m.system = 'iam' AND m.variable = substr(r.variable, length('Capacity|Electricity|') + 1)
+    JOIN codes c ON c.region = r.region
+),
+narrow AS (
+    SELECT country_path, model, scenario, category, specific, scale, coalesce(COLUMNS('^y[0-9]+$'), 0.0)
+    FROM mapped
+),
+long AS (UNPIVOT narrow ON COLUMNS('^y[0-9]+$') INTO NAME name VALUE value)
+SELECT country_path || '/' || model || '/' || scenario || '/' || 'Capacity|Electricity' AS path, category, specific,
+       CAST(substr(name, 2) AS INTEGER) AS year, value * scale AS target
+FROM long
+"""
+
+BY_QUERY.update({
+    "normalise_region_names": NORMALISE_REGION_NAMES,
+    "unknown_locations": UNKNOWN_LOCATIONS,
+    "tiam_targets": TIAM_TARGETS,
+})
