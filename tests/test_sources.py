@@ -49,3 +49,16 @@ def test_one_kind_from_a_stored_tree_and_partitioned_output(spark, scratch):
     assert back.count() == tree.targets.count()
     with pytest.raises(Exception):
         exports.write_partitioned(tree.targets, out, ["path"])
+
+
+def test_labels_are_resolved_in_order_and_read_back(spark, scratch):
+    from tonnage.operators.dataset import read_labels, resolve_labels
+    assert resolve_labels() == {"main_label": "Location", "tail_labels": []}
+    assert resolve_labels(indicators_labels={"main_label": "Country"})["main_label"] == "Country"
+    assert resolve_labels("Region", intensities_labels={"main_label": "Country"})["main_label"] == "Region"
+    agree = [{"tail_labels": ["Model", "Scenario"]}, {"tail_labels": ["Model", "Scenario"]}]
+    assert resolve_labels(target_labels=agree)["tail_labels"] == ["Model", "Scenario"]
+    assert resolve_labels(target_labels=agree + [{"tail_labels": ["Parameter"]}])["tail_labels"] == []
+    dest = os.path.join(scratch, "tree")
+    exports.export_tree_files(spark, world_tree(spark), dest)
+    assert read_labels(spark, dest) == {"main_label": "Location", "tail_labels": ["Model", "Scenario", "Parameter"]}
