@@ -11,6 +11,7 @@ from tonnage.operators import adapters as A
 from tonnage.operators import geography as G
 from tonnage.operators import technologies as T
 from tonnage.operators.calculate import MaterialModel
+from tonnage.sinks import storage
 from tonnage.sinks.storage import materialize
 from tonnage.sources.tables import (StoredTree, canonical_indicators, canonical_intensities, canonical_targets,
                                     read_table)
@@ -19,10 +20,30 @@ from tonnage.sources.tables import (StoredTree, canonical_indicators, canonical_
 class Inputs:
     """Lazy access to the tables under ``root`` and to results derived from them."""
 
+    _shared: dict[tuple, "Inputs"] = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str) -> "Inputs":
+        """One ``Inputs`` per session and folder, reused while the folder's listing is unchanged.
+
+        Queries run one after another then share the written structural
+        tables and lookups instead of deriving them again.
+        """
+        key = (spark.sparkContext.applicationId, root.rstrip("/"))
+        stamp = storage.fingerprint(spark, root)
+        found = cls._shared.get(key)
+        if found is not None and found._stamp == stamp:
+            return found
+        fresh = cls(spark, root)
+        fresh._stamp = stamp
+        cls._shared[key] = fresh
+        return fresh
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._tables: dict[str, DataFrame] = {}
+        self._stamp: tuple = ()
 
     def table(self, name: str) -> DataFrame:
         """The table ``name``; its file listing and schema are read once."""

@@ -25,7 +25,7 @@ from tonnage.plans.catalog import Inputs
 
 
 def _m(spark: SparkSession, root: str):
-    return Inputs(spark, root).model
+    return Inputs.shared(spark, root).model
 
 
 # --- the stored tree ------------------------------------------------------------
@@ -40,17 +40,17 @@ def leaf_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def load_stored_tree(spark: SparkSession, root: str) -> DataFrame:
     """Node table of the stored tree: every node and ancestor with parent, depth and flags."""
-    return H.node_table(Inputs(spark, root).tree)
+    return H.node_table(Inputs.shared(spark, root).tree)
 
 
 def node_ancestors(spark: SparkSession, root: str) -> DataFrame:
     """Every node with each proper ancestor and their distance."""
-    return H.node_ancestors(H.node_table(Inputs(spark, root).tree))
+    return H.node_ancestors(H.node_table(Inputs.shared(spark, root).tree))
 
 
 def read_stored_cells(spark: SparkSession, root: str) -> DataFrame:
     """All stored cells in one long table; cells repeated exactly count once."""
-    tree = Inputs(spark, root).tree
+    tree = Inputs.shared(spark, root).tree
     null = F.lit(None).cast("string")
     t = tree.targets.select(F.lit("target").alias("kind"), "path", "year", "category", "specific",
                             null.alias("resource"), null.alias("indicator"), F.col("target").alias("value"))
@@ -245,7 +245,7 @@ def demand_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def indicator_unit(spark: SparkSession, root: str) -> DataFrame:
     """Unit label of every indicator name of the stored cells and the factor sheet."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs.shared(spark, root)
     names = inputs.tree.indicators.select("indicator").unionByName(
         inputs.table("material_factors").select("indicator")).distinct()
     return names.select("indicator", U.indicator_unit(F.col("indicator")).alias("unit"))
@@ -254,7 +254,7 @@ def indicator_unit(spark: SparkSession, root: str) -> DataFrame:
 # --- metadata -------------------------------------------------------------------
 
 def node_tech_metadata(spark: SparkSession, root: str) -> DataFrame:
-    return M.node_tech_metadata(Inputs(spark, root).tree.intensities)
+    return M.node_tech_metadata(Inputs.shared(spark, root).tree.intensities)
 
 
 def leaf_tech_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +274,7 @@ def check_units(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_yearly_keys(spark: SparkSession, root: str) -> DataFrame:
-    return V.check_yearly_keys(Inputs(spark, root).tree)
+    return V.check_yearly_keys(Inputs.shared(spark, root).tree)
 
 
 def check_base_present(spark: SparkSession, root: str) -> DataFrame:
@@ -288,44 +288,44 @@ def check_target_techs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_indicator_names(spark: SparkSession, root: str) -> DataFrame:
-    return V.check_indicator_names(Inputs(spark, root).tree)
+    return V.check_indicator_names(Inputs.shared(spark, root).tree)
 
 
 def duplicate_targets(spark: SparkSession, root: str) -> DataFrame:
-    return V.duplicate_targets(Inputs(spark, root).tree.targets)
+    return V.duplicate_targets(Inputs.shared(spark, root).tree.targets)
 
 
 # --- geography and technologies ---------------------------------------------
 
 def expand_country_sets(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).expanded_sets
+    return Inputs.shared(spark, root).expanded_sets
 
 
 def country_paths(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).country_paths
+    return Inputs.shared(spark, root).country_paths
 
 
 def resolve_location(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).material_locations
+    return Inputs.shared(spark, root).material_locations
 
 
 def normalise_region_names(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).normalised_regions
+    return Inputs.shared(spark, root).normalised_regions
 
 
 def missing_countries(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Inputs(spark, root)
+    inputs = Inputs.shared(spark, root)
     return G.missing_countries(inputs.table("countries"), inputs.expanded_sets)
 
 
 def check_country_sets(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Inputs(spark, root)
+    inputs = Inputs.shared(spark, root)
     return G.check_country_sets(inputs.table("country_sets"), inputs.table("countries"), inputs.expanded_sets)
 
 
 def unknown_locations(spark: SparkSession, root: str) -> DataFrame:
     """Raw-input locations that cannot be routed to a tree node, with row counts."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs.shared(spark, root)
     db = inputs.table("material_db").groupBy("location").agg(F.count(F.lit(1)).alias("n_rows")).join(
         inputs.material_locations.filter(F.col("path").isNull()).select("location"), "location", "left_semi").select(
         F.lit("material_db").alias("source"), F.col("location").alias("value"), F.lit("error").alias("severity"), "n_rows")
@@ -340,67 +340,67 @@ def unknown_locations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_tech_map(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).tech_map
+    return Inputs.shared(spark, root).tech_map
 
 
 def map_technologies(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Inputs(spark, root)
+    inputs = Inputs.shared(spark, root)
     rows = T.select_variable_prefix(inputs.table("iam_results").select("row_id", "variable"), T.IAM_PARAMETERS)
     return T.map_technologies(rows, inputs.tech_map, "iam", "suffix").select("row_id", "parameter", "category", "specific")
 
 
 def unmapped_variables(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Inputs(spark, root)
+    inputs = Inputs.shared(spark, root)
     return T.unmapped_variables(inputs.table("iam_results"), inputs.table("capacity_results"), inputs.tech_map)
 
 
 def select_variable_prefix(spark: SparkSession, root: str) -> DataFrame:
-    rows = Inputs(spark, root).table("iam_results").select("row_id", "variable")
+    rows = Inputs.shared(spark, root).table("iam_results").select("row_id", "variable")
     return T.select_variable_prefix(rows, T.IAM_PARAMETERS).select("row_id", "parameter", "suffix")
 
 
 # --- adapters -------------------------------------------------------------------
 
 def split_units(spark: SparkSession, root: str) -> DataFrame:
-    return A.split_units(Inputs(spark, root).table("material_db"))
+    return A.split_units(Inputs.shared(spark, root).table("material_db"))
 
 
 def unpivot_iam_results(spark: SparkSession, root: str) -> DataFrame:
-    return A.unpivot_iam_results(Inputs(spark, root).table("iam_results"))
+    return A.unpivot_iam_results(Inputs.shared(spark, root).table("iam_results"))
 
 
 def materials_db_intensities(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Inputs(spark, root)
+    inputs = Inputs.shared(spark, root)
     return A.materials_db_intensities(inputs.table("material_db"), inputs.material_locations)
 
 
 def materials_factor_import(spark: SparkSession, root: str) -> DataFrame:
-    return A.materials_factor_import(Inputs(spark, root).table("material_factors"))
+    return A.materials_factor_import(Inputs.shared(spark, root).table("material_factors"))
 
 
 def energy_model_targets(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).energy_targets()
+    return Inputs.shared(spark, root).energy_targets()
 
 
 def tiam_targets(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).tiam_targets()
+    return Inputs.shared(spark, root).tiam_targets()
 
 
 def iamc_targets(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).iamc_targets()
+    return Inputs.shared(spark, root).iamc_targets()
 
 
 def assemble_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return D.assemble_targets(Inputs(spark, root).target_sources())
+    return D.assemble_targets(Inputs.shared(spark, root).target_sources())
 
 
 def check_source_collisions(spark: SparkSession, root: str) -> DataFrame:
-    return D.source_collisions(Inputs(spark, root).target_sources())
+    return D.source_collisions(Inputs.shared(spark, root).target_sources())
 
 
 def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct series and regions per model, with exact row counts."""
-    iam = Inputs(spark, root).table("iam_results").filter(F.col("model").isNotNull())
+    iam = Inputs.shared(spark, root).table("iam_results").filter(F.col("model").isNotNull())
     series = F.struct("scenario", "region", F.col("region").isNull().alias("no_region"), "variable")
     return iam.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -415,7 +415,7 @@ def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.02) ->
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Every data-quality finding of a load and run as (check, severity, path, detail)."""
     from tonnage.plans.quality import quality_findings
-    return quality_findings(Inputs(spark, root))
+    return quality_findings(Inputs.shared(spark, root))
 
 
 def export_resolved_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -430,7 +430,7 @@ def export_tree_files(spark: SparkSession, root: str) -> DataFrame:
     from tonnage.sinks import exports, storage
     from tonnage.sources.files import read_tree_files
     dest = storage.scratch_folder(spark, "tree-files")
-    exports.export_tree_files(spark, Inputs(spark, root).tree, dest)
+    exports.export_tree_files(spark, Inputs.shared(spark, root).tree, dest)
     back = read_tree_files(spark, dest)
     null = F.lit(None).cast("string")
     return (back.targets.select(F.lit("target").alias("kind"), "path", "year", "category", "specific",
@@ -447,14 +447,14 @@ def resume_demand_run(spark: SparkSession, root: str) -> DataFrame:
     """Bucketed, restartable demand run; returns the demand of all finished buckets."""
     from tonnage.plans.run import resume_material_demand
     from tonnage.sinks import storage
-    return resume_material_demand(spark, Inputs(spark, root).tree, storage.scratch_folder(spark, "demand-run"),
+    return resume_material_demand(spark, Inputs.shared(spark, root).tree, storage.scratch_folder(spark, "demand-run"),
                                   n_buckets=4)
 
 
 def upsert_scenario_targets(spark: SparkSession, root: str) -> DataFrame:
     """Latest submission of every assessment-model series merged into a targets table."""
     from tonnage.operators import upsert as UP
-    rows = Inputs(spark, root).table("iam_results")
+    rows = Inputs.shared(spark, root).table("iam_results")
     table = UP.to_long(UP.latest_rows(rows, UP.IAM_SERIES_KEY), UP.IAM_SERIES_KEY, ["unit"], markers=False)
     return table.select(*UP.IAM_SERIES_KEY, "year", "value", "unit", "row_id", "submitted_at")
 
@@ -482,6 +482,6 @@ def stream_leaf_demand(spark: SparkSession, root: str) -> DataFrame:
     from tonnage.sinks import storage
     from tonnage.streaming.leaf_demand import leaf_demand_stream
     base = storage.scratch_folder(spark, "leaf-demand-stream")
-    tree = Inputs(spark, root).tree
+    tree = Inputs.shared(spark, root).tree
     return leaf_demand_stream(spark, f"{root.rstrip('/')}/sdf_targets.parquet", tree.intensities, tree.indicators,
                               f"{base}/out", f"{base}/checkpoint")

@@ -71,3 +71,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, f"tables/{purpose}")
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(name, length, modification time) of every entry directly under ``path``, sorted.
+
+    Cheap to take (one listing) and changes whenever a table file or folder
+    is added, replaced or removed.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)))
