@@ -195,6 +195,18 @@ def demand_change(demand: DataFrame) -> DataFrame:
     )
 
 
+def tech_impact_intensity(resolved_intensities: DataFrame, resolved_factors: DataFrame) -> DataFrame:
+    """Impact per unit of production of each technology: sum over materials of intensity * factor.
+
+    One row per (path, year, category, specific, indicator); products with a
+    null side are skipped and an all-null sum is 0.  Compares technologies
+    independently of how much of each is planned.
+    """
+    joined = resolved_intensities.join(resolved_factors, ["path", "year", "resource"])
+    return joined.groupBy("path", "year", "category", "specific", "indicator").agg(
+        F.coalesce(F.sum(F.col("intensity") * F.col("factor")), F.lit(0.0)).alias("impact_per_unit"))
+
+
 def peak_demand_year(demand: DataFrame) -> DataFrame:
     """Year of the largest demand per leaf and material; the earliest year on ties."""
     per_year = demand_over_years(demand)

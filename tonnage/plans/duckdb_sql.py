@@ -795,3 +795,12 @@ BY_QUERY.update({
     "unknown_locations": UNKNOWN_LOCATIONS,
     "tiam_targets": TIAM_TARGETS,
 })
+
+TECH_IMPACT_INTENSITY = TREE_CTES + """
+SELECT r.leaf AS path, r.year, r.category, r.specific, f.indicator,
+       coalesce(sum(r.intensity * f.factor), 0.0) AS impact_per_unit
+FROM resolved r JOIN resolved_f f ON f.leaf = r.leaf AND f.year = r.year AND f.resource = r.resource
+GROUP BY ALL
+"""
+
+BY_QUERY["tech_impact_intensity"] = TECH_IMPACT_INTENSITY

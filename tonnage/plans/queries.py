@@ -234,6 +234,12 @@ def demand_change(spark: SparkSession, root: str) -> DataFrame:
     return R.demand_change(_m(spark, root).demand)
 
 
+def tech_impact_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Impact per unit of production of each targeted technology, per leaf, year and indicator."""
+    m = _m(spark, root)
+    return R.tech_impact_intensity(m.resolved_intensities, m.resolved_factors)
+
+
 def approx_demand_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_demand_quantiles(_m(spark, root).demand)
 
