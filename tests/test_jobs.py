@@ -143,3 +143,18 @@ def test_leaf_demand_stream_equals_the_batch_run(spark, scratch):
     expected = MaterialModel(StoredTree(targets, tree.intensities, tree.indicators)).demand
     assert rows(out) == rows(expected)
     assert {r.path for r in out.collect()} == {"/Europe/Germany", "/Europe/UK/Wales"}
+
+
+def test_source_collisions_and_replacement(spark):
+    from tonnage.operators import dataset as D
+    cells = "path string, category string, specific string, year int, target double"
+    stored = spark.createDataFrame([("/a", "T", "X", 2030, 1.0), ("/b", "T", "X", 2030, 2.0)], cells)
+    second_stored = spark.createDataFrame([("/b", "T", "Y", 2030, 9.0)], cells)
+    adapter = spark.createDataFrame([("/a", "T", "Z", 2040, 5.0), ("/c", "T", "Z", 2040, 6.0)], cells)
+    sources = [("stored", True, stored), ("model", False, adapter)]
+    assert [(r.path, list(r.sources), r.severity) for r in D.source_collisions(sources).collect()] == \
+        [("/a", ["stored", "model"], "info")]
+    combined = {(r.path, r.specific, r.source) for r in D.assemble_targets(sources).collect()}
+    assert combined == {("/a", "Z", "model"), ("/b", "X", "stored"), ("/c", "Z", "model")}
+    clash = D.source_collisions([("stored", True, stored), ("stored2", True, second_stored)]).collect()
+    assert [(r.path, r.severity) for r in clash] == [("/b", "error")]
