@@ -804,3 +804,18 @@ GROUP BY ALL
 """
 
 BY_QUERY["tech_impact_intensity"] = TECH_IMPACT_INTENSITY
+
+STREAM_CAPACITY_TARGETS = """
+WITH winners AS (
+    SELECT * FROM capacity_results
+    WHERE country IS NOT NULL AND scenario IS NOT NULL AND parameter IS NOT NULL AND variable IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY country, scenario, parameter, variable
+                               ORDER BY submitted_at DESC, row_id DESC) = 1
+)
+SELECT country, scenario, parameter, variable, CAST(substr(name, 2) AS INTEGER) AS year, value, row_id
+FROM (UNPIVOT (SELECT country, scenario, parameter, variable, row_id, COLUMNS('^y[0-9]+$') FROM winners)
+      ON COLUMNS('^y[0-9]+$') INTO NAME name VALUE value)
+WHERE value IS NOT NULL
+"""
+
+BY_QUERY["stream_capacity_targets"] = STREAM_CAPACITY_TARGETS
