@@ -819,3 +819,8 @@ WHERE value IS NOT NULL
 """
 
 BY_QUERY["stream_capacity_targets"] = STREAM_CAPACITY_TARGETS
+
+# Jobs that must reproduce a batch result exactly.
+BY_QUERY["stream_leaf_demand"] = MATERIAL_DEMAND
+BY_QUERY["resume_demand_run"] = MATERIAL_DEMAND
+BY_QUERY["export_resolved_inputs"] = RESOLVED_INPUTS
