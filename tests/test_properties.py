@@ -51,3 +51,32 @@ def test_conflicting_repeated_targets_fail(spark):
         MaterialModel(bad).demand.collect()
     same = StoredTree(tree.targets.unionByName(tree.targets), tree.intensities, tree.indicators)
     assert rows(MaterialModel(same).demand) == rows(MaterialModel(tree).demand)
+
+
+def test_sums_skip_nulls_and_an_all_null_sum_is_zero(spark):
+    from conftest import make_tree
+    from tonnage.operators import reports as R
+    targets = [("/", "T", "A", 2020, None), ("/", "T", "B", 2020, 2), ("/", "T", "A", 2030, None)]
+    intensities = [("/", 0, "T", "A", "steel", 1.0), ("/", 0, "T", "B", "steel", 3.0), ("/", 0, "T", "A", "zinc", 1.0)]
+    tree = make_tree(spark, targets, intensities, [("/", 0, "steel", "CO2", 1.0), ("/", 0, "zinc", "CO2", 1.0)])
+    demand = MaterialModel(tree).demand
+    assert demand.filter("demand is null").count() == 4
+    totals = {(r.year, r.resource): r.demand for r in
+              demand.groupBy("year", "resource").agg(F.coalesce(F.sum("demand"), F.lit(0.0)).alias("demand")).collect()}
+    assert totals == {(2020, "steel"): 6.0, (2020, "zinc"): 0.0, (2030, "steel"): 0.0, (2030, "zinc"): 0.0}
+    over_years = {(r.year, r.resource): r.demand for r in R.demand_over_years(demand).collect()}
+    assert over_years == {(2020, "steel"): 6.0, (2030, "steel"): 0.0}
+
+
+def test_tree_file_names_must_match_fully(spark, scratch):
+    import os
+    from tonnage.sources.files import read_tree_files
+    os.makedirs(os.path.join(scratch, "t", "A"))
+    with open(os.path.join(scratch, "t", "A", "targets.csv"), "w") as f:
+        f.write("Category,Specific,2030\nT,X,4\n")
+    with open(os.path.join(scratch, "t", "A", "targets.csv.bak"), "w") as f:
+        f.write("Category,Specific,2030\nT,X,99\n")
+    with open(os.path.join(scratch, "t", "A", "old_targets.csv"), "w") as f:
+        f.write("Category,Specific,2030\nT,X,98\n")
+    back = read_tree_files(spark, os.path.join(scratch, "t"))
+    assert [(r.path, r.year, r.target) for r in back.targets.collect()] == [("/A", 2030, 4.0)]
