@@ -1,8 +1,7 @@
 """The material model of a stored tree: resolved inputs, demand and impacts.
 
 ``MaterialModel`` builds one lazy plan per result.  Intermediate results that
-several outputs share are plain attributes, so a caller that needs many of
-them (a full run) can persist the shared ones once.
+several outputs share are attributes computed once per model.
 
     intensity(leaf, year, tech, resource)   = interpolate(inherit(intensity cells))
     factor(leaf, year, resource, indicator) = interpolate(inherit(indicator cells))
@@ -35,10 +34,12 @@ class MaterialModel:
                  checkpoint: bool = True):
         """``leaves`` restricts the run to some leaves (a subset of the tree's leaves).
 
-        With ``checkpoint`` the small tables that every later stage starts
-        from (leaves, target keys, resource sets) are
-        written once to the session's checkpoint folder, so the plans built
-        on them do not repeat the scans and shuffles that derive them.
+        With ``checkpoint`` the tables that several later stages start from
+        (the leaves' target keys, from which leaves, grid and targeted
+        technologies follow, and the per-leaf resource sets) are written once
+        under the session's checkpoint folder, so the plans built on them do
+        not repeat the scans and shuffles that derive them, and the optimizer
+        sees their real sizes.
         """
         self.tree = tree
         self.members_per_bucket = members_per_bucket
