@@ -92,7 +92,3 @@ def upsert_batch(existing: DataFrame | None, rows: DataFrame, keys: Sequence[str
                  extra: Sequence[str] = ("unit",)) -> DataFrame:
     """Merge a batch of wide submissions into a long latest-value table."""
     return UP.merge_latest(existing, UP.to_long(UP.latest_rows(rows, keys), keys, extra), keys)
-
-
-def with_year_filter(table: DataFrame) -> DataFrame:
-    return table.filter(F.col("year").isNotNull())
