@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonnage.operators import upsert as UP
 from tonnage.sinks import storage

@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonnage.operators import hierarchy as H
 from tonnage.operators.calculate import MaterialModel
