@@ -1,11 +1,13 @@
 """Streams of model submissions kept as a table of the latest value of every series.
 
-The stream is read with Structured Streaming; every micro-batch is merged
-into the table by ``foreachBatch``.  Each batch writes a staging folder and
-renames it to a version folder named by its batch id; the newest version is
-the table.  A batch replayed after a failure finds its version already
-published and does nothing, so nothing is lost or written twice, and the
-source offsets live in the stream's checkpoint.
+The stream is read with Structured Streaming and aggregated per series key:
+the state store keeps, for every key, the row with the greatest
+(submitted_at, row_id), so late rows win exactly when they were submitted
+later.  In update mode each micro-batch emits only the keys it touched;
+``foreachBatch`` writes them under a folder named by the batch id (staged,
+then renamed), and skips a batch id that is already there, so a batch
+replayed after a failure is not written twice.  Offsets and state live in
+the stream's checkpoint.  The table is the newest change of every key.
 """
 
 from __future__ import annotations
@@ -14,59 +16,66 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tonnage.functions import units as U
 from tonnage.operators import upsert as UP
 from tonnage.sinks import storage
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest published version of the table, or None before the first batch."""
-    base = table_dir.rstrip("/")
-    versions = sorted(v for v in storage.list_names(spark, f"{base}/versions") if v.startswith("v"))
-    if not versions:
-        return None
-    return spark.read.parquet(f"{base}/versions/{versions[-1]}")
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as it is, a single file as a one-file glob."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(fs_path) and fs.getFileStatus(fs_path).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
-def _merge_batch(table_dir: str, keys: Sequence[str], extra: Sequence[str]):
+def _write_changes(table_dir: str):
     base = table_dir.rstrip("/")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = f"v{batch_id:09d}"
-        target = f"{base}/versions/{version}"
+    def write(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        target = f"{base}/changes/batch={batch_id}"
         if storage.exists(spark, target):
             return
-        existing = current_table(spark, base)
-        batch_long = UP.to_long(UP.latest_rows(batch, keys), keys, extra)
-        merged = UP.merge_latest(existing, batch_long, keys)
-        staging = f"{base}/staging/{version}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(staging)
+        staging = f"{base}/staging/{batch_id}-{uuid.uuid4().hex}"
+        changes.write.mode("errorifexists").parquet(staging)
         if not storage.rename(spark, staging, target):
-            raise RuntimeError(f"could not publish table version {version}")
+            raise RuntimeError(f"could not publish batch {batch_id}")
 
-    return merge
+    return write
 
 
-def stream_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: a folder as it is, a single file as a one-file glob."""
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(fs_path) and fs.getFileStatus(fs_path).isFile():
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+def current_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame | None:
+    """The newest change of every key, as wide winning rows; None before the first batch."""
+    changes = f"{table_dir.rstrip('/')}/changes"
+    if not storage.list_names(spark, changes):
+        return None
+    rows = spark.read.parquet(changes)
+    keys = list(keys)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.col("w"), F.col("batch")).alias("w"))
+    return newest.select(*keys, "w.*")
 
 
 def run_latest_stream(spark: SparkSession, source: str, schema, keys: Sequence[str], extra: Sequence[str],
                       table_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Process all available files of ``source`` and return the table of latest values."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(stream_path(spark, source))
-    query = (stream.writeStream.foreachBatch(_merge_batch(table_dir, keys, extra))
+    """Process all available files of ``source`` and return the long table of latest values."""
+    keys = list(keys)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
+        stream_path(spark, source))
+    values = [c for c in stream.columns if c not in keys]
+    latest = stream.na.drop(subset=keys).groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.struct("submitted_at", "row_id")).alias("w"))
+    query = (latest.writeStream.outputMode("update").foreachBatch(_write_changes(table_dir))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    table = current_table(spark, table_dir)
-    if table is None:
+    wide = current_table(spark, table_dir, keys)
+    if wide is None:
         raise RuntimeError("the stream delivered no batch")
-    return UP.values_only(table)
+    long = U.unpivot_years(wide, [*keys, *extra, "row_id", "submitted_at"])
+    return long.filter(F.col("value").isNotNull()).withColumn("year", F.col("year").cast("int"))
 
 
 def scenario_submissions(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
