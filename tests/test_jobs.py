@@ -143,6 +143,9 @@ def test_leaf_demand_stream_equals_the_batch_run(spark, scratch):
     expected = MaterialModel(StoredTree(targets, tree.intensities, tree.indicators)).demand
     assert rows(out) == rows(expected)
     assert {r.path for r in out.collect()} == {"/Europe/Germany", "/Europe/UK/Wales"}
+    again = leaf_demand_stream(spark, os.path.join(src, "*"), tree.intensities, tree.indicators,
+                               os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), schema=raw.schema)
+    assert rows(again) == rows(expected)
 
 
 def test_source_collisions_and_replacement(spark):

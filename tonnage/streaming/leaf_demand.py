@@ -1,11 +1,12 @@
 """Material demand kept up to date while stored target cells arrive as a stream.
 
-Intensity and indicator cells are static.  Every micro-batch of target
-cells is added to the accumulated targets; the leaves whose targets changed,
-and the nodes that became or stopped being leaves, are recomputed, and their
-demand rows replace the old ones.  Other leaves are not touched.  Each batch
-publishes a complete version (targets, leaves, demand) by renaming a staging
-folder named by the batch id, so a replayed batch is skipped.
+Intensity and indicator cells are static.  Every micro-batch of target cells
+is appended under its batch id.  The leaves whose targets changed, and the
+nodes that became or stopped being leaves, are recomputed.  Demand is kept in
+leaf-hash buckets, each bucket in folders versioned by batch id: a batch
+writes a new version only of the buckets holding changed leaves, carrying the
+other leaves of those buckets over unchanged.  Every folder is staged and
+renamed into place, and a replayed batch skips what it already published.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonnage.operators import hierarchy as H
 from tonnage.operators.calculate import MaterialModel
@@ -23,64 +25,92 @@ from tonnage.streaming.latest import stream_path
 
 EMPTY_TARGETS = "path string, category string, specific string, year int, target double"
 EMPTY_DEMAND = "path string, year int, category string, specific string, resource string, demand double"
-EMPTY_LEAVES = "path string"
+EMPTY_TARGETS_COLUMNS = ["path", "category", "specific", "year", "target"]
 
 
-def _latest_version(spark: SparkSession, base: str) -> str | None:
-    versions = sorted(v for v in storage.list_names(spark, f"{base}/versions") if v.startswith("v"))
-    return f"{base}/versions/{versions[-1]}" if versions else None
+def _bucket(n: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("path")), F.lit(n)).cast("int")
 
 
-def _read(spark: SparkSession, version: str | None, part: str, empty: str) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], empty)
-    return spark.read.parquet(f"{version}/{part}")
+def _publish(spark: SparkSession, df: DataFrame, base: str, final: str) -> None:
+    if storage.exists(spark, final):
+        return
+    staging = f"{base}/staging/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    if not storage.rename(spark, staging, final):
+        raise RuntimeError(f"could not publish {final}")
 
 
-def _merge(base: str, intensities: DataFrame, indicators: DataFrame):
+def _targets(spark: SparkSession, base: str, upto: int | None = None) -> DataFrame:
+    names = [n for n in storage.list_names(spark, f"{base}/targets") if n.startswith("batch=")]
+    if upto is not None:
+        names = [n for n in names if int(n.split("=")[1]) <= upto]
+    if not names:
+        return spark.createDataFrame([], EMPTY_TARGETS)
+    return spark.read.parquet(*[f"{base}/targets/{n}" for n in names]).select(*EMPTY_TARGETS_COLUMNS)
+
+
+def _bucket_versions(spark: SparkSession, base: str, upto: int | None = None) -> dict[int, str]:
+    """Newest published version folder of every demand bucket (versions at most ``upto``)."""
+    out = {}
+    for b in storage.list_names(spark, f"{base}/demand"):
+        if not b.startswith("bucket="):
+            continue
+        versions = sorted(v for v in storage.list_names(spark, f"{base}/demand/{b}") if v.startswith("v"))
+        if upto is not None:
+            versions = [v for v in versions if int(v[1:]) <= upto]
+        if versions:
+            out[int(b.split("=")[1])] = f"{base}/demand/{b}/{versions[-1]}"
+    return out
+
+
+def _merge(base: str, intensities: DataFrame, indicators: DataFrame, n_buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = f"v{batch_id:09d}"
-        target = f"{base}/versions/{version}"
-        if storage.exists(spark, target):
-            return
-        prev = _latest_version(spark, base)
-        new_cells = canonical_targets(batch)
-        targets = _read(spark, prev, "targets", EMPTY_TARGETS).unionByName(new_cells)
-        old_leaves = _read(spark, prev, "leaves", EMPTY_LEAVES)
-        staging = f"{base}/staging/{version}-{uuid.uuid4().hex}"
-        targets.write.parquet(f"{staging}/targets")
-        targets = spark.read.parquet(f"{staging}/targets")
-        tree = StoredTree(targets, intensities, indicators)
-        H.leaves(tree).write.parquet(f"{staging}/leaves")
-        new_leaves = spark.read.parquet(f"{staging}/leaves")
-        touched = new_cells.select("path").distinct()
-        changed = (touched.join(new_leaves, "path", "left_semi")
+        _publish(spark, canonical_targets(batch), base, f"{base}/targets/batch={batch_id}")
+        new_cells = spark.read.parquet(f"{base}/targets/batch={batch_id}")
+        before = StoredTree(_targets(spark, base, batch_id - 1), intensities, indicators)
+        after = StoredTree(_targets(spark, base, batch_id), intensities, indicators)
+        old_leaves, new_leaves = H.leaves(before), H.leaves(after)
+        changed = (new_cells.select("path").distinct().join(new_leaves, "path", "left_semi")
                    .unionByName(new_leaves.join(old_leaves, "path", "left_anti"))
                    .unionByName(old_leaves.join(new_leaves, "path", "left_anti"))).distinct()
+        buckets = sorted({r[0] for r in changed.select(_bucket(n_buckets)).distinct().collect()})
+        if not buckets:
+            return
         live = changed.join(new_leaves, "path", "left_semi")
-        part_tree = StoredTree(targets.join(live, "path", "left_semi"), intensities, indicators)
-        fresh = MaterialModel(part_tree, leaves=live).demand.select(*DEMAND_COLUMNS)
-        kept = _read(spark, prev, "demand", EMPTY_DEMAND).join(changed, "path", "left_anti")
-        kept.unionByName(fresh).write.parquet(f"{staging}/demand")
-        if not storage.rename(spark, staging, target):
-            raise RuntimeError(f"could not publish version {version}")
+        fresh = MaterialModel(StoredTree(after.targets.join(live, "path", "left_semi"), intensities, indicators),
+                              leaves=live).demand.select(*DEMAND_COLUMNS)
+        fresh = storage.materialize(fresh, "leaf-demand-fresh")
+        previous = _bucket_versions(spark, base, batch_id - 1)
+        for b in buckets:
+            final = f"{base}/demand/bucket={b}/v{batch_id:09d}"
+            part = fresh.filter(_bucket(n_buckets) == b)
+            if b in previous:
+                kept = spark.read.parquet(previous[b]).join(changed, "path", "left_anti")
+                part = kept.unionByName(part)
+            _publish(spark, part, base, final)
 
     return merge
 
 
 def leaf_demand_stream(spark: SparkSession, targets_source: str, intensities: DataFrame, indicators: DataFrame,
-                       out_dir: str, checkpoint_dir: str, schema=None, max_files_per_trigger: int = 1) -> DataFrame:
+                       out_dir: str, checkpoint_dir: str, schema=None, max_files_per_trigger: int = 1,
+                       n_buckets: int = 64) -> DataFrame:
     """Run the stream over all available target files and return the current demand table."""
     base = out_dir.rstrip("/")
     schema = schema or spark.read.parquet(targets_source).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
         stream_path(spark, targets_source))
-    query = (stream.writeStream.foreachBatch(_merge(base, intensities, indicators))
+    query = (stream.writeStream.foreachBatch(_merge(base, intensities, indicators, n_buckets))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return current_demand(spark, base)
 
 
 def current_demand(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, _latest_version(spark, out_dir.rstrip("/")), "demand", EMPTY_DEMAND).select(*DEMAND_COLUMNS)
+    """The newest version of every demand bucket."""
+    folders = list(_bucket_versions(spark, out_dir.rstrip("/")).values())
+    if not folders:
+        return spark.createDataFrame([], EMPTY_DEMAND)
+    return spark.read.parquet(*folders).select(*DEMAND_COLUMNS)
