@@ -80,3 +80,14 @@ def test_tree_file_names_must_match_fully(spark, scratch):
         f.write("Category,Specific,2030\nT,X,98\n")
     back = read_tree_files(spark, os.path.join(scratch, "t"))
     assert [(r.path, r.year, r.target) for r in back.targets.collect()] == [("/A", 2030, 4.0)]
+
+
+def test_blank_next_to_a_value_is_no_conflict_for_coefficients(spark):
+    from conftest import make_tree
+    targets = [("/", "T", "A", 2020, 2)]
+    intensities = [("/", 0, "T", "A", "steel", 1.5), ("/", 0, "T", "A", "steel", None)]
+    tree = make_tree(spark, targets, intensities, [("/", 0, "steel", "CO2", 1.0), ("/", 0, "steel", "CO2", None)])
+    assert [r.demand for r in MaterialModel(tree).demand.collect()] == [3.0]
+    clash = make_tree(spark, targets, intensities + [("/", 0, "T", "A", "steel", 2.5)], [("/", 0, "steel", "CO2", 1.0)])
+    with pytest.raises(Exception, match="conflicting intensity"):
+        MaterialModel(clash).demand.collect()

@@ -100,11 +100,13 @@ class MaterialModel:
     # --- coefficient cells ---------------------------------------------
     @cached_property
     def intensity_cells(self) -> DataFrame:
-        return H.dedupe_cells(self.tree.intensities, ["path", *INTENSITY_KEYS], "intensity", "intensity")
+        return H.dedupe_cells(self.tree.intensities, ["path", *INTENSITY_KEYS], "intensity", "intensity",
+                              blank_conflicts=False)
 
     @cached_property
     def factor_cells(self) -> DataFrame:
-        return H.dedupe_cells(self.tree.indicators, ["path", *FACTOR_KEYS], "factor", "factor")
+        return H.dedupe_cells(self.tree.indicators, ["path", *FACTOR_KEYS], "factor", "factor",
+                              blank_conflicts=False)
 
     # --- inheritance ------------------------------------------------------
     @cached_property

@@ -72,20 +72,25 @@ def node_ancestors(nodes: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str, strict: bool = True) -> DataFrame:
+def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str, strict: bool = True,
+                 blank_conflicts: bool = True) -> DataFrame:
     """One row per key; repeated equal values count once and differing values fail the job.
 
-    A null and a number for one key differ.  The check is part of the plan
-    (``raise_error``), so it runs on the executors with the aggregation.
-    With ``strict=False`` a conflict does not fail; the smallest non-null
-    value is kept (used by checks that only ask whether a value exists).
+    With ``blank_conflicts`` a blank (null) and a number for one key differ
+    (targets); without it a blank next to a number adds nothing and the
+    number is kept (coefficient cells, where a blank means "inherit").  The
+    check is part of the plan (``raise_error``), so it runs on the executors
+    with the aggregation.  With ``strict=False`` a conflict does not fail and
+    the smallest non-null value is kept.
     """
     v = F.col(value)
     agg = cells.groupBy(*keys).agg(
         F.min(v).alias("_lo"), F.max(v).alias("_hi"),
         F.count(v).alias("_n_values"), F.count(F.lit(1)).alias("_n"),
     )
-    conflict = (F.col("_lo") != F.col("_hi")) | ((F.col("_n_values") > 0) & (F.col("_n_values") < F.col("_n")))
+    conflict = F.col("_lo") != F.col("_hi")
+    if blank_conflicts:
+        conflict = conflict | ((F.col("_n_values") > 0) & (F.col("_n_values") < F.col("_n")))
     message = F.concat(
         F.lit(f"conflicting {what} values for key "),
         F.concat_ws(" | ", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys]),
