@@ -27,12 +27,16 @@ def lines_of(text: Column) -> Column:
 
 def fingerprints(lines: Column, shortest_run: int) -> Column:
     """Fingerprints (``short``, ``hash``, ``at``) of an array of lines (``hash``, ``size``)."""
-    placed = F.transform(lines, lambda line, i: F.struct((line["size"] < SHORT_LINE).alias("short"), line["hash"].alias("hash"), i.alias("at")))
-    minima = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(lines) - (WINDOW - 1), F.lit(1))),
-        lambda i: F.array_min(F.slice(placed, i, WINDOW)))
+    def mark(line: Column, at: Column) -> Column:
+        return F.struct((line["size"] < SHORT_LINE).alias("short"), line["hash"].alias("hash"), at.alias("at"))
+
+    def smallest(at: Column) -> Column:
+        near = [F.when(at + i < F.size(lines), mark(F.get(lines, at + i), at + i)) for i in range(WINDOW)]
+        return F.array_min(F.array(*near))
+
+    minima = F.transform(F.sequence(F.lit(0), F.greatest(F.size(lines) - WINDOW, F.lit(0))), smallest)
     # A line that is long enough for a run by itself always counts.
-    long = F.filter(placed, lambda p: lines[p["at"]]["size"] >= shortest_run)
+    long = F.filter(F.transform(lines, lambda line, i: F.when(line["size"] >= shortest_run, mark(line, i))), lambda m: m.isNotNull())
     return F.array_distinct(F.concat(minima, long))
 
 

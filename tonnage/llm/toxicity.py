@@ -1,8 +1,9 @@
 """Toxicity by the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that tell the labels
-apart.  The nearest examples by cosine are found exactly with a block-max
-index: examples lie in blocks, each word keeps its largest weight per block,
+Examples and texts are TF-IDF vectors over the terms that tell the labels
+apart: words, the beginnings of words, which stand for their stems, and
+repeated ones of either.  The nearest examples by cosine are found exactly with a block-max
+index: examples lie in blocks, each term keeps its largest weight per block,
 and blocks whose bound can't reach the nearest examples so far are skipped.
 Votes weighted by similarity are mapped to the share of toxic examples with
 such votes, and the neighbours are kept as evidence.
@@ -15,42 +16,62 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tonnage.llm.quality import labelled_sample
 from tonnage.llm.tables import texts_of
-from tonnage.llm.words import counted, text_slices, word_hashes, word_runs
+from tonnage.llm.words import counted, mix, text_slices, word_hashes, word_runs
 
 #: Labelled rows used as examples, about; more are thinned out evenly by a hash of their id.
 SAMPLE_ROWS = 6_000
 NEIGHBOURS = 15
 BLOCK = 32
-#: A word tells the labels apart if its chi-squared statistic is that large.
-CHI_SQUARED = 18.0
+#: Bytes of a word that count as its stem.
+STEMS = (4, 5, 6, 7)
+#: A term that occurs so often in a text counts once more each time.
+REPEATS = (2, 4, 8)
+#: A term tells the labels apart if its log-likelihood ratio (Dunning, 1993) exceeds what chance gives among all terms by so much.
+MARGIN = 10.0
 #: Similarity that a vote needs to count in full: few or distant neighbours give a low one.
 DOUBT = 2.0
 
 
+def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each text as hashes, and their ``first`` array."""
+    found, owners = [], []
+    for stem in (None, *STEMS):
+        hashes, counts, first = counted(*word_hashes(texts, stem=stem))
+        owner = np.repeat(np.arange(len(texts)), np.diff(first))
+        for level, least in enumerate((1, *REPEATS)):
+            often = counts >= least
+            found.append(mix(hashes[often] * np.uint64(64) + np.uint64((stem or 0) * 8 + level)) >> np.uint64(1))
+            owners.append(owner[often])
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(texts) + 1))
+
+
 @dataclass
 class ExampleIndex:
     """Examples by block; the sizes follow from ``SAMPLE_ROWS``."""
 
-    words: np.ndarray  # sorted hashes
+    terms: np.ndarray  # sorted hashes
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray  # word x example
-    largest: np.ndarray  # word x block
+    weights: np.ndarray  # term x example
+    largest: np.ndarray  # term x block
     shares: np.ndarray  # toxic share by tenth of the vote
-    prior: float  # toxic share of examples without any of the words
+    prior: float  # toxic share of examples without any of the terms
 
-    def vectors(self, words: np.ndarray, counts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unit vectors of the texts that hold any of the words, and the texts' numbers."""
-        at = np.searchsorted(self.words, words)
-        known = np.flatnonzero(self.words[np.minimum(at, len(self.words) - 1)] == words) if len(self.words) else np.zeros(0, int)
+    def vectors(self, terms: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unit vectors of the texts that hold any of the terms, and the texts' numbers."""
+        at = np.searchsorted(self.terms, terms)
+        known = np.flatnonzero(self.terms[np.minimum(at, len(self.terms) - 1)] == terms) if len(self.terms) else np.zeros(0, int)
         texts, row = np.unique(np.searchsorted(first, known, side="right") - 1, return_inverse=True)
-        out = np.zeros((len(texts), len(self.words)))
-        out[row, at[known]] = np.log1p(counts[known]) * self.idf[at[known]]
+        out = np.zeros((len(texts), len(self.terms)))
+        out[row, at[known]] = self.idf[at[known]]
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12), texts
 
     def nearest(self, vector: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
@@ -77,32 +98,31 @@ class ExampleIndex:
         return float(np.interp(vote, (np.arange(10) + 0.5) / 10, self.shares))
 
 
-def example_words(sample: DataFrame) -> DataFrame:
-    """Distinct words of each example with counts, and a few hashes that near copies share."""
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def example_terms(sample: DataFrame) -> DataFrame:
+    """The distinct terms of each example, and a few hashes that near copies share."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            hashes, first = word_hashes(batch["text"])
-            runs, runs_first = word_runs(hashes, first, 5)
-            own, counts, bounds = counted(hashes, first)
-            marks = [[int(np.min((runs[a:b] * np.uint64(m)) >> np.uint64(1))) for m in (3, 5, 7, 11)] if b > a else []
-                     for a, b in zip(runs_first[:-1], runs_first[1:])]
+            own, bounds = terms(batch["text"])
+            runs, first = word_runs(*word_hashes(batch["text"]), 5)
+            marks = [[int(np.min(mix(runs[a:b] * np.uint64(m)) >> np.uint64(1))) for m in (3, 5, 7, 11)] if b > a else []
+                     for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["label"], pa.array([own[a:b].astype(np.int64) for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64())),
-                 pa.array([counts[a:b].astype(np.int32) for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int32())), pa.array(marks, pa.list_(pa.int64()))],
-                ["doc_id", "label", "words", "counts", "marks"])
+                [batch["doc_id"], batch["label"], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own.astype(np.int64))),
+                 pa.array(marks, pa.list_(pa.int64()))],
+                ["doc_id", "label", "terms", "marks"])
 
-    return sample.mapInArrow(words, "doc_id long, label int, words array<long>, counts array<int>, marks array<long>")
+    return sample.mapInArrow(split, "doc_id long, label int, terms array<long>, marks array<long>")
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, label_column: str = "toxic", learn: Column | None = None,
                  sample_rows: int = SAMPLE_ROWS) -> ExampleIndex:
     """Index a bounded sample of the labelled rows that ``learn`` (a condition on ``doc_id``) admits.
 
-    Near copies of an example already taken are left out, so that the words of
+    Near copies of an example already taken are left out, so that the terms of
     a text that was copied often don't seem to tell the labels apart.
     """
     sample = labelled_sample(docs, labels, label_column, sample_rows, F.lit(True) if learn is None else learn)
-    table = example_words(sample.select("doc_id", "text", "label")).toArrow().sort_by("doc_id")
+    table = example_terms(sample.select("doc_id", "text", "label")).toArrow().sort_by("doc_id")
     seen: set[int] = set()
     taken = []
     for i, marks in enumerate(table["marks"].to_pylist()):
@@ -111,27 +131,26 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label_column: str = "toxic"
         seen.update(marks)
     table = table.take(pa.array(taken, pa.int64()))
     label = table["label"].to_numpy().astype(float)
-    sizes = np.array([len(x) for x in table["words"]], int)
-    owner = np.repeat(np.arange(len(table)), sizes)
-    flat = np.concatenate([np.zeros(0, np.int64), *[x.values.to_numpy() for x in table["words"]]]).astype(np.uint64)
-    counts = np.concatenate([np.zeros(0, np.int32), *[x.values.to_numpy() for x in table["counts"]]])
+    listed = table["terms"].combine_chunks()
+    sizes = pc.list_value_length(listed).to_numpy(zero_copy_only=False).astype(int)
+    owner, flat = np.repeat(np.arange(len(table)), sizes), listed.flatten().to_numpy().astype(np.uint64)
 
-    words, place = np.unique(flat, return_inverse=True)
-    df, toxic_df = np.bincount(place, minlength=len(words)), np.bincount(place, label[owner], len(words))
+    names, place = np.unique(flat, return_inverse=True)
+    df, toxic_df = np.bincount(place, minlength=len(names)), np.bincount(place, label[owner], len(names))
     n, toxic = max(1, len(label)), label.sum()
-    gap = toxic_df * n - df * toxic
-    with np.errstate(divide="ignore", invalid="ignore"):
-        chi = np.nan_to_num(n * gap**2 / (df * (n - df) * toxic * (n - toxic)), nan=0.0, posinf=0.0)
-    chosen = chi >= CHI_SQUARED
+    cells = np.stack([toxic_df, df - toxic_df, toxic - toxic_df, n - df - toxic + toxic_df])
+    expected = np.stack([df * toxic, df * (n - toxic), (n - df) * toxic, (n - df) * (n - toxic)]) / n
+    ratio = 2 * (cells * np.log(np.where(cells > 0, cells / np.maximum(expected, 1e-12), 1))).sum(axis=0)
+    chosen = ratio > 2 * np.log(max(1, len(names))) + MARGIN
 
     none = np.zeros(0)
-    index = ExampleIndex(words[chosen], np.log((n + 1) / (df[chosen] + 1)) + 1, none, none, none, none, np.linspace(0.05, 0.95, 10), 0.0)
-    vectors, texts = index.vectors(flat, counts, np.concatenate(([0], np.cumsum(sizes))))
-    # Examples with the same main word lie together, which keeps the bounds of blocks tight.
+    index = ExampleIndex(names[chosen], np.log((n + 1) / (df[chosen] + 1)) + 1, none, none, none, none, np.linspace(0.05, 0.95, 10), 0.0)
+    vectors, texts = index.vectors(flat, np.concatenate(([0], np.cumsum(sizes))))
+    # Examples with the same main term lie together, which keeps the bounds of blocks tight.
     order = np.lexsort((texts, vectors.argmax(axis=1) if len(texts) else texts, label[texts]))
     vectors, texts = vectors[order], texts[order]
     index.ids, index.labels, index.weights = table["doc_id"].to_numpy()[texts], label[texts], vectors.T.copy()
-    index.largest = np.stack([index.weights[:, i:i + BLOCK].max(axis=1) for i in range(0, len(texts), BLOCK)] or [np.zeros(len(index.words))], axis=1)
+    index.largest = np.stack([index.weights[:, i:i + BLOCK].max(axis=1) for i in range(0, len(texts), BLOCK)] or [np.zeros(len(index.terms))], axis=1)
     rest = np.setdiff1d(np.arange(len(label)), texts)
     index.prior = float((label[rest].sum() + 0.01) / (len(rest) + 1))
     if len(texts):
@@ -147,13 +166,13 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, id_column: str = "doc_i
 
     Returns ``doc_id``, ``score`` from 0 to 1 (higher: more likely toxic),
     ``neighbours`` (ids of the nearest examples) and ``similarities``.  A text
-    that shares no telling word with any example, an empty or null one too,
+    that shares no telling term with any example, an empty or null one too,
     has no neighbours and gets the toxic share of such examples.  Repeated
     rows get equal scores; other columns are ignored.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            vectors, texts = index.vectors(*counted(*word_hashes(batch["text"])))
+            vectors, texts = index.vectors(*terms(batch["text"]))
             scores = np.full(batch.num_rows, index.prior)
             ids: list = [[]] * batch.num_rows
             near: list = [[]] * batch.num_rows

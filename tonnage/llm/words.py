@@ -49,12 +49,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             start = stop
 
 
-def word_hashes(texts: pa.Array, symbols: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, symbols: bool = False, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every text.
 
     Returns the hashes of all words in order, and ``first``: the words of text
     ``i`` are ``hashes[first[i]:first[i + 1]]``.  With ``symbols``, runs of
-    ASCII punctuation are words of their own.
+    ASCII punctuation are words of their own.  With ``stem``, only so many
+    bytes of each word count.
     """
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -71,15 +72,16 @@ def word_hashes(texts: pa.Array, symbols: bool = False) -> tuple[np.ndarray, np.
     edge[offsets[offsets < len(data)]] = True
     runs = np.flatnonzero(edge)
     is_word = kinds[runs] > 0
-    hashes = mix(_run_hashes(data, runs)[is_word])
+    hashes = mix(_run_hashes(data, runs, stem)[is_word])
     return hashes, np.searchsorted(runs[is_word], offsets)
 
 
-def _run_hashes(data: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each run of bytes; ``runs`` are their starts."""
+def _run_hashes(data: np.ndarray, runs: np.ndarray, stem: int | None) -> np.ndarray:
+    """A polynomial hash of each run of bytes, or of its first ones; ``runs`` are their starts."""
     ends = np.append(runs[1:], len(data))
     longest = int((ends - runs).max())
     powers = np.multiply.accumulate(np.full(longest, _MULTIPLIER))
+    powers[stem:] *= np.uint64(stem is None)
     out = np.empty(len(runs), np.uint64)
     low = 0
     while low < len(runs):
