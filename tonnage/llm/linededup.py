@@ -9,7 +9,9 @@ later place.  The first occurrence of a line is never deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tonnage.llm.tables import join_groups
 from tonnage.sinks.storage import materialize
@@ -25,51 +27,53 @@ def lines_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
 
 
-def fingerprints(lines: Column, shortest_run: int) -> Column:
-    """Fingerprints (``short``, ``hash``, ``at``) of an array of lines (``hash``, ``size``)."""
-    def mark(line: Column, at: Column) -> Column:
-        return F.struct((line["size"] < SHORT_LINE).alias("short"), line["hash"].alias("hash"), at.alias("at"))
+def hashed_lines(texts: DataFrame) -> DataFrame:
+    """Per document (``doc``) the ``hashes`` and ``sizes`` of its lines.
+
+    White space around a line doesn't count.  Short lines have the larger
+    hashes, so that they are fingerprints only among themselves.
+    """
+    def hashed(line: Column) -> Column:
+        value = F.shiftrightunsigned(F.xxhash64(F.btrim(line, F.lit(" \n"))), 2)
+        return F.when(F.length(line) < SHORT_LINE, value + F.lit(1 << 62)).otherwise(value)
 
-    def smallest(at: Column) -> Column:
-        near = [F.when(at + i < F.size(lines), mark(F.get(lines, at + i), at + i)) for i in range(WINDOW)]
-        return F.array_min(F.array(*near))
+    lines = texts.select("doc", lines_of(F.col("text")).alias("lines")).filter(F.size("lines") > 0)
+    return lines.select("doc", F.transform("lines", hashed).alias("hashes"), F.transform("lines", F.length).alias("sizes"))
 
-    minima = F.transform(F.sequence(F.lit(0), F.greatest(F.size(lines) - WINDOW, F.lit(0))), smallest)
-    # A line that is long enough for a run by itself always counts.
-    long = F.filter(F.transform(lines, lambda line, i: F.when(line["size"] >= shortest_run, mark(line, i))), lambda m: m.isNotNull())
-    return F.array_distinct(F.concat(minima, long))
 
+def fingerprints(lined: DataFrame, shortest_run: int) -> DataFrame:
+    """The lines (``doc``, ``at``, ``hash``) that are smallest in one of the windows they lie in.
 
-def equal_runs(later: Column, earlier: Column, shift: Column, shortest_run: int) -> Column:
-    """Runs (``start``, ``stop``) of lines that equal the earlier text's lines ``shift`` places before, long enough ones only."""
-    run = "struct<start:int,stop:int,size:int>"
-    state = F.struct(F.lit(None).cast(run).alias("open"), F.expr(f"cast(array() as array<{run}>)").alias("done"))
-    closed = lambda s: F.when(s["open"]["size"] >= shortest_run, F.concat(s["done"], F.array(s["open"]))).otherwise(s["done"])
+    A line that is long enough for a run by itself always counts.
+    """
+    placed = lined.select("doc", "hashes", "sizes", F.posexplode("hashes").alias("at", "hash"))
 
-    def step(s: Column, i: Column) -> Column:
-        line = F.get(later, i)
-        same = line["hash"] == F.get(earlier, i - shift)["hash"]
-        grown = F.struct(F.coalesce(s["open"]["start"], i).alias("start"), (i + 1).alias("stop"),
-                         (F.coalesce(s["open"]["size"], F.lit(0)) + line["size"]).alias("size")).cast(run)
-        return F.when(same, F.struct(grown.alias("open"), s["done"].alias("done"))).otherwise(
-            F.struct(F.lit(None).cast(run).alias("open"), closed(s).alias("done")))
+    def beats(step: int) -> Column:
+        at = F.col("at") + step
+        return (at < 0) | (at >= F.size("hashes")) | (F.col("hash") <= F.get("hashes", at))
 
-    first, last = F.greatest(shift, F.lit(0)), F.least(F.size(later), F.size(earlier) + shift) - 1
-    return F.aggregate(F.sequence(first, last), state, step, closed)
+    windows = [reduce(Column.__and__, [beats(i - first) for i in range(WINDOW) if i != first]) for first in range(WINDOW)]
+    chosen = reduce(Column.__or__, windows) | (F.get("sizes", F.col("at")) >= shortest_run)
+    return placed.filter(chosen).select("doc", "at", "hash")
 
 
 def repeated_runs(texts: DataFrame, shortest_run: int) -> DataFrame:
-    """Per document (``doc``) the ``runs`` of lines to delete."""
-    hashed = lambda line: F.struct(F.hash(F.trim(F.translate(line, "\n", " "))).alias("hash"), F.length(line).alias("size"))
-    lined = materialize(texts.select("doc", F.transform(lines_of(F.col("text")), hashed).alias("lines")).filter(F.size("lines") > 0), "lines")
-    marks = lined.select("doc", F.explode(fingerprints(F.col("lines"), shortest_run)).alias("mark")).select("doc", "mark.hash", "mark.at")
+    """Per document (``doc``) the ``runs`` (``start``, ``stop``) of lines to delete."""
+    lined = materialize(hashed_lines(texts), "lines")
+    marks = fingerprints(lined, shortest_run)
     firsts = marks.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     seeds = join_groups(marks, firsts, ["hash"], "inner").filter(F.struct("doc", "at") != F.col("first")).select(
         "doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
     seeds = materialize(seeds.distinct(), "line-matches")
-    both = seeds.join(lined.select(F.col("doc").alias("source"), F.col("lines").alias("earlier")), "source").join(lined, "doc")
-    runs = both.select("doc", F.explode(equal_runs(F.col("lines"), F.col("earlier"), F.col("shift"), shortest_run)).alias("run"))
-    return runs.groupBy("doc").agg(F.collect_set(F.struct("run.start", "run.stop")).alias("runs"))
+    # All lines that equal the source's line at the same distance; neighbours among them form runs.
+    both = seeds.join(lined.select(F.col("doc").alias("source"), F.col("hashes").alias("earlier")), "source").join(lined, "doc")
+    equal = both.select("doc", "source", "shift", "earlier", "sizes", F.posexplode("hashes").alias("at", "hash")).filter(
+        (F.col("at") >= F.col("shift")) & (F.get("earlier", F.col("at") - F.col("shift")) == F.col("hash")))
+    equal = equal.select("doc", "source", "shift", "at", F.get("sizes", F.col("at")).alias("size"))
+    order = Window.partitionBy("doc", "source", "shift").orderBy("at")
+    runs = equal.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc", "source", "shift", "run").agg(
+        F.min("at").alias("start"), (F.max("at") + 1).alias("stop"), F.sum("size").alias("size"))
+    return runs.filter(F.col("size") >= shortest_run).groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
 
 
 def delete_repeated_lines(docs: DataFrame, shortest_run: int = SHORTEST_RUN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,9 +84,11 @@ def delete_repeated_lines(docs: DataFrame, shortest_run: int = SHORTEST_RUN, id_
     (empty if all lines repeat).  A null text becomes an empty one.  Rows that
     repeat an id and a text are one document and are treated alike.
     """
-    texts = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    texts = texts.withColumn("doc", F.struct("doc_id", F.xxhash64("text").alias("version")))
-    runs = materialize(repeated_runs(texts.select("doc", "text"), shortest_run), "repeated-runs")
-    kept = F.filter(lines_of(F.col("text")), lambda line, i: ~F.exists("runs", lambda run: (run["start"] <= i) & (i < run["stop"])))
-    left = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    return texts.join(runs, "doc", "left").select(F.col("row").withField(text_column, left).alias("row")).select("row.*")
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    doc = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("version")).alias("doc")
+    runs = materialize(repeated_runs(docs.select(doc, text.alias("text")), shortest_run), "repeated-runs")
+    found = docs.select(F.struct("*").alias("row"), doc).join(runs, "doc", "left")
+    text = F.coalesce(F.col("row")[text_column], F.lit(""))
+    kept = F.filter(lines_of(text), lambda line, i: ~F.exists("runs", lambda run: (run["start"] <= i) & (i < run["stop"])))
+    left = F.when(F.col("runs").isNull(), text).otherwise(F.array_join(kept, ""))
+    return found.select(F.col("row").withField(text_column, left).alias("row")).select("row.*")
