@@ -67,11 +67,18 @@ def repeated_runs(texts: DataFrame, shortest_run: int) -> DataFrame:
     seeds = materialize(seeds.distinct(), "line-matches")
     # All lines that equal the source's line at the same distance; neighbours among them form runs.
     both = seeds.join(lined.select(F.col("doc").alias("source"), F.col("hashes").alias("earlier")), "source").join(lined, "doc")
-    equal = both.select("doc", "source", "shift", "earlier", "sizes", F.posexplode("hashes").alias("at", "hash")).filter(
-        (F.col("at") >= F.col("shift")) & (F.get("earlier", F.col("at") - F.col("shift")) == F.col("hash")))
-    equal = equal.select("doc", "source", "shift", "at", F.get("sizes", F.col("at")).alias("size"))
-    order = Window.partitionBy("doc", "source", "shift").orderBy("at")
-    runs = equal.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc", "source", "shift", "run").agg(
+    placed = both.select(
+        "doc", F.xxhash64("doc", "source", "shift").alias("match"), "shift", "earlier", "hashes", "sizes", F.posexplode("hashes").alias("at", "hash"))
+
+    def same(at: Column) -> Column:
+        known = (at >= F.greatest(F.col("shift"), F.lit(0))) & (at < F.size("hashes"))
+        return known & F.coalesce(F.get("earlier", at - F.col("shift")) == F.get("hashes", at), F.lit(False))
+
+    # A line between two others that differ is a run only if it is long enough alone.
+    at, size = F.col("at"), F.get("sizes", F.col("at"))
+    equal = placed.filter(same(at) & ((size >= shortest_run) | same(at - 1) | same(at + 1))).select("doc", "match", "at", size.alias("size"))
+    order = Window.partitionBy("doc", "match").orderBy("at")
+    runs = equal.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc", "match", "run").agg(
         F.min("at").alias("start"), (F.max("at") + 1).alias("stop"), F.sum("size").alias("size"))
     return runs.filter(F.col("size") >= shortest_run).groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
 
