@@ -16,12 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tonnage.llm.quality import labelled_sample
 from tonnage.llm.tables import texts_of
 from tonnage.llm.words import counted, mix, text_slices, word_hashes, word_runs
+from tonnage.sinks.storage import materialize
 
 #: Labelled rows used as examples, about; more are thinned out evenly by a hash of their id.
 SAMPLE_ROWS = 6_000
@@ -31,8 +31,8 @@ BLOCK = 32
 STEMS = (4, 5, 6, 7)
 #: A term that occurs so often in a text counts once more each time.
 REPEATS = (2, 4, 8)
-#: A term tells the labels apart if its log-likelihood ratio (Dunning, 1993) exceeds what chance gives among all terms by so much.
-MARGIN = 10.0
+#: A term tells the labels apart if its log-likelihood ratio (Dunning, 1993) is beyond what chance gives among millions of terms.
+LEAST_RATIO = 36.0
 #: Similarity that a vote needs to count in full: few or distant neighbours give a low one.
 DOUBT = 2.0
 
@@ -114,6 +114,15 @@ def example_terms(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(split, "doc_id long, label int, terms array<long>, marks array<long>")
 
 
+def telling_terms(examples: DataFrame, n: int, toxic: int) -> DataFrame:
+    """Terms that tell the labels apart, with ``df``, the number of examples that hold them."""
+    held = examples.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"), F.sum("label").alias("hits"))
+    df, hits = F.col("df"), F.col("hits")
+    cells = [(hits, df * toxic), (df - hits, df * (n - toxic)), (toxic - hits, (n - df) * toxic), (n - df - toxic + hits, (n - df) * (n - toxic))]
+    ratio = sum((F.when(seen > 0, 2 * seen * F.log(seen * n / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+    return held.filter(ratio > LEAST_RATIO).select("term", "df")
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, label_column: str = "toxic", learn: Column | None = None,
                  sample_rows: int = SAMPLE_ROWS) -> ExampleIndex:
     """Index a bounded sample of the labelled rows that ``learn`` (a condition on ``doc_id``) admits.
@@ -122,34 +131,29 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label_column: str = "toxic"
     a text that was copied often don't seem to tell the labels apart.
     """
     sample = labelled_sample(docs, labels, label_column, sample_rows, F.lit(True) if learn is None else learn)
-    table = example_terms(sample.select("doc_id", "text", "label")).toArrow().sort_by("doc_id")
+    examples = materialize(example_terms(sample.select("doc_id", "text", "label")), "examples")
     seen: set[int] = set()
-    taken = []
-    for i, marks in enumerate(table["marks"].to_pylist()):
-        if marks and not seen.intersection(marks):
-            taken.append(i)
-        seen.update(marks)
-    table = table.take(pa.array(taken, pa.int64()))
-    label = table["label"].to_numpy().astype(float)
-    listed = table["terms"].combine_chunks()
-    sizes = pc.list_value_length(listed).to_numpy(zero_copy_only=False).astype(int)
-    owner, flat = np.repeat(np.arange(len(table)), sizes), listed.flatten().to_numpy().astype(np.uint64)
-
-    names, place = np.unique(flat, return_inverse=True)
-    df, toxic_df = np.bincount(place, minlength=len(names)), np.bincount(place, label[owner], len(names))
-    n, toxic = max(1, len(label)), label.sum()
-    cells = np.stack([toxic_df, df - toxic_df, toxic - toxic_df, n - df - toxic + toxic_df])
-    expected = np.stack([df * toxic, df * (n - toxic), (n - df) * toxic, (n - df) * (n - toxic)]) / n
-    ratio = 2 * (cells * np.log(np.where(cells > 0, cells / np.maximum(expected, 1e-12), 1))).sum(axis=0)
-    chosen = ratio > 2 * np.log(max(1, len(names))) + MARGIN
+    taken = {}
+    for row in sorted(examples.select("doc_id", "label", "marks").collect()):
+        if row.marks and not seen.intersection(row.marks):
+            taken[row.doc_id] = row.label
+        seen.update(row.marks)
+    ids, label = np.array(list(taken), np.int64), np.array(list(taken.values()), float)
+    own = examples.join(F.broadcast(docs.sparkSession.createDataFrame([(i,) for i in taken], "doc_id long")), "doc_id")
+    chosen = telling_terms(own, len(taken), int(label.sum())).toArrow().sort_by("term")
+    found = own.select("doc_id", F.explode("terms").alias("term")).join(
+        F.broadcast(docs.sparkSession.createDataFrame([(t,) for t in chosen["term"].to_pylist()], "term long")), "term")
+    found = found.select("doc_id", "term").toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
 
     none = np.zeros(0)
-    index = ExampleIndex(names[chosen], np.log((n + 1) / (df[chosen] + 1)) + 1, none, none, none, none, np.linspace(0.05, 0.95, 10), 0.0)
-    vectors, texts = index.vectors(flat, np.concatenate(([0], np.cumsum(sizes))))
+    idf = np.log((len(ids) + 1) / (chosen["df"].to_numpy() + 1)) + 1
+    index = ExampleIndex(chosen["term"].to_numpy().astype(np.uint64), idf, none, none, none, none, np.linspace(0.05, 0.95, 10), 0.0)
+    first = np.searchsorted(found["doc_id"].to_numpy(), np.append(ids, np.iinfo(np.int64).max))
+    vectors, texts = index.vectors(found["term"].to_numpy().astype(np.uint64), first)
     # Examples with the same main term lie together, which keeps the bounds of blocks tight.
     order = np.lexsort((texts, vectors.argmax(axis=1) if len(texts) else texts, label[texts]))
     vectors, texts = vectors[order], texts[order]
-    index.ids, index.labels, index.weights = table["doc_id"].to_numpy()[texts], label[texts], vectors.T.copy()
+    index.ids, index.labels, index.weights = ids[texts], label[texts], vectors.T.copy()
     index.largest = np.stack([index.weights[:, i:i + BLOCK].max(axis=1) for i in range(0, len(texts), BLOCK)] or [np.zeros(len(index.terms))], axis=1)
     rest = np.setdiff1d(np.arange(len(label)), texts)
     index.prior = float((label[rest].sum() + 0.01) / (len(rest) + 1))
