@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tonnage.llm.tables import join_groups
+from tonnage.sinks.storage import materialize
 
 VERSION = b"WARC/1.1\r\n"
 BREAK = b"\r\n\r\n" + VERSION
@@ -161,13 +162,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages stored in the archives of a folder.
+    """The pages stored in the archives of a folder, their segments joined and their framing removed.
 
-    Returns one row per record id: ``page`` (as text), ``record_type``,
-    ``payload_bytes``, ``payload_digest``, ``refers_to`` (the page that a
-    revisit refers to), ``complete`` (all segments, lengths and the framing
-    agree) and ``payload`` (null for revisits).  A revisit takes its length from
-    the record it refers to.
+    Returns one row per record: ``record`` (its id), ``type``, ``page`` (as
+    text), ``target`` (the record that a revisit refers to), ``stated`` (the
+    digest in its header), ``joined`` (no segment is missing and the total
+    length agrees), ``payload`` (null for revisits and where the framing is
+    broken), ``payload_bytes`` and ``payload_digest``.
     """
     field = lambda name: F.col("fields")[name]
     found = read_records(spark, path).select(
@@ -201,17 +202,18 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     pages = whole.unionByName(split).mapInArrow(
         unpack, "record string, type string, page string, target string, stated string, joined boolean, payload binary")
-    pages = pages.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
-    return pages
+    return pages.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
 
 
 def stored_pages(spark: SparkSession, path: str) -> DataFrame:
-    """``read_pages`` without the payloads: what is stored, with revisits resolved.
+    """How each page is stored; a revisit takes its length and digest from the record it refers to.
 
-    Returns ``page``, ``record_type``, ``payload_bytes``, ``payload_digest``,
-    ``refers_to`` and ``complete``.
+    Returns one row per record id: ``page`` (as text), ``record_type``,
+    ``payload_bytes``, ``payload_digest``, ``refers_to`` (the page that a
+    revisit refers to, else null) and ``complete`` (all segments are there, and
+    the payload has the digest that the record states).
     """
-    pages = read_pages(spark, path).drop("payload").dropDuplicates(["record"])
+    pages = materialize(read_pages(spark, path).drop("payload").dropDuplicates(["record"]), "stored-pages")
     stored = pages.filter("type = 'response'").select(
         "page", F.col("type").alias("record_type"), "payload_bytes", "payload_digest", F.lit(None).cast("string").alias("refers_to"),
         (F.col("joined") & (F.concat(F.lit("sha256:"), "payload_digest") == F.col("stated"))).alias("complete"))
