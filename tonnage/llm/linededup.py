@@ -44,7 +44,8 @@ def hashed_lines(texts: DataFrame) -> DataFrame:
 def fingerprints(lined: DataFrame, shortest_run: int) -> DataFrame:
     """The lines (``doc``, ``at``, ``hash``) that are smallest in one of the windows they lie in.
 
-    A line that is long enough for a run by itself always counts.
+    A line that is long enough for a run by itself always counts, and is
+    marked ``long``.  ``before`` and ``after`` are the hashes of its neighbours.
     """
     placed = lined.select("doc", "hashes", "sizes", F.posexplode("hashes").alias("at", "hash"))
 
@@ -53,16 +54,20 @@ def fingerprints(lined: DataFrame, shortest_run: int) -> DataFrame:
         return (at < 0) | (at >= F.size("hashes")) | (F.col("hash") <= F.get("hashes", at))
 
     windows = [reduce(Column.__and__, [beats(i - first) for i in range(WINDOW) if i != first]) for first in range(WINDOW)]
-    chosen = reduce(Column.__or__, windows) | (F.get("sizes", F.col("at")) >= shortest_run)
-    return placed.filter(chosen).select("doc", "at", "hash")
+    long = F.get("sizes", F.col("at")) >= shortest_run
+    return placed.filter(reduce(Column.__or__, windows) | long).select(
+        "doc", "at", "hash", long.alias("long"), F.get("hashes", F.col("at") - 1).alias("before"), F.get("hashes", F.col("at") + 1).alias("after"))
 
 
 def repeated_runs(texts: DataFrame, shortest_run: int) -> DataFrame:
     """Per document (``doc``) the ``runs`` (``start``, ``stop``) of lines to delete."""
     lined = materialize(hashed_lines(texts), "lines")
     marks = fingerprints(lined, shortest_run)
-    firsts = marks.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    seeds = join_groups(marks, firsts, ["hash"], "inner").filter(F.struct("doc", "at") != F.col("first")).select(
+    firsts = marks.groupBy("hash").agg(F.min(F.struct("doc", "at", "before", "after")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # A match can only grow into a run if the line is long or a neighbour is equal too.
+    grows = F.col("long") | (F.col("before") == F.col("first.before")) | (F.col("after") == F.col("first.after"))
+    later = F.struct("doc", "at") != F.struct("first.doc", "first.at")
+    seeds = join_groups(marks, firsts, ["hash"], "inner").filter(later & grows).select(
         "doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
     seeds = materialize(seeds.distinct(), "line-matches")
     # All lines that equal the source's line at the same distance; neighbours among them form runs.
