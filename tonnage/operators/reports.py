@@ -169,7 +169,7 @@ def scenario_spread(demand: DataFrame) -> DataFrame:
 
 def group_material_demand(demand: DataFrame) -> DataFrame:
     """Demand rolled up to the first path segment (the country group) per year and resource."""
-    group = F.coalesce(F.element_at(P.segments("path"), 1), F.lit(""))
+    group = F.coalesce(F.try_element_at(P.segments("path"), F.lit(1)), F.lit(""))
     return demand.groupBy(group.alias("group"), "year", "resource").agg(_sum("demand", "demand"))
 
 

@@ -98,14 +98,17 @@ class Inputs:
         return A.iamc_targets(self.table("iam_results"), self.tech_map, self.country_paths,
                               self.normalised_regions, **kw)
 
-    def target_sources(self, **kw) -> list[tuple[str, bool, DataFrame]]:
-        """The ordered target sources of a dataset: stored cells, then the three adapters."""
-        stored = self.tree.targets.select("path", "category", "specific", "year", "target")
+    def target_sources(self, on_unknown: str = "error", on_duplicate: str = "error") -> list[tuple[str, bool, DataFrame]]:
+        """The ordered target sources of a dataset: stored cells, then the three adapters.
+
+        Only energy results can fail on an unknown country; the others always skip it.
+        """
+        stored = self.tree.targets.select("path", "category", "specific", "year", "target").distinct()
         return [
             ("sdf_targets", True, stored),
-            ("energy_model_targets", False, self.energy_targets(**kw)),
-            ("tiam_targets", False, self.tiam_targets(**kw)),
-            ("iamc_targets", False, self.iamc_targets(**kw)),
+            ("energy_model_targets", False, self.energy_targets(on_unknown=on_unknown, on_duplicate=on_duplicate)),
+            ("tiam_targets", False, self.tiam_targets(on_duplicate=on_duplicate)),
+            ("iamc_targets", False, self.iamc_targets(on_duplicate=on_duplicate)),
         ]
 
 

@@ -401,7 +401,7 @@ def assemble_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_source_collisions(spark: SparkSession, root: str) -> DataFrame:
-    return D.source_collisions(Inputs.shared(spark, root).target_sources())
+    return D.source_collisions(Inputs.shared(spark, root).target_sources("skip", "keep"))
 
 
 def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:

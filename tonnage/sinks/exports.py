@@ -63,7 +63,7 @@ def _write_text(target: str, text: str) -> None:
     """Write a file through pyarrow's file systems: a temporary name, then a rename."""
     from pyarrow import fs as pafs
 
-    filesystem, location = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+    filesystem, location = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target.removeprefix("file:"))
     folder = location.rsplit("/", 1)[0]
     filesystem.create_dir(folder, recursive=True)
     tmp = location + ".tmp"
@@ -72,6 +72,16 @@ def _write_text(target: str, text: str) -> None:
     filesystem.move(tmp, location)
 
 
+def _wide(cells: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """One row per existing key and one column per ``column``; two different values for a cell are an error."""
+    cell = cells.groupby([*keys, "column"])["value"]
+    differ = cell.nunique()
+    if (differ > 1).any():
+        raise ValueError(f"conflicting values at {cells['path'].iloc[0]} for {differ[differ > 1].index[0]}")
+    wide = cell.first().unstack("column")
+    return wide[sorted(wide.columns)]
+
+
 def export_tree_files(spark: SparkSession, tree: StoredTree, dest: str) -> DataFrame:
     """Write every (node, kind, year) as one wide CSV file, plus ``metadata.json``.
 
@@ -97,25 +107,22 @@ def export_tree_files(spark: SparkSession, tree: StoredTree, dest: str) -> DataF
             F.col("year").cast("string").alias("column"), F.col("target").alias("value")))
     )
 
+    dest_uri = storage.qualified(spark, dest)
+
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         kind, path, year = pdf["kind"].iloc[0], pdf["path"].iloc[0], int(pdf["year"].iloc[0])
         if kind == "intensities":
-            meta = pdf.groupby(["category", "specific"], dropna=False)[["description", "material_unit", "production_unit"]].first()
-            wide = pdf.pivot_table(index=["category", "specific"], columns="column", values="value",
-                                   aggfunc="first", dropna=False).reindex(columns=sorted(pdf["column"].unique()))
-            out = meta.join(wide).reset_index()
+            meta = pdf.groupby(["category", "specific"])[["description", "material_unit", "production_unit"]].first()
+            out = meta.join(_wide(pdf, ["category", "specific"])).reset_index()
             out.columns = INTENSITY_HEADER + list(out.columns[5:])
         elif kind == "indicators":
-            wide = pdf.pivot_table(index="category", columns="column", values="value", aggfunc="first", dropna=False)
-            out = wide.reindex(columns=sorted(pdf["column"].unique())).reset_index()
+            out = _wide(pdf, ["category"]).reset_index()
             out.columns = ["Resource"] + list(out.columns[1:])
         else:
-            wide = pdf.pivot_table(index=["category", "specific"], columns="column", values="value",
-                                   aggfunc="first", dropna=False)
-            out = wide.reindex(columns=sorted(pdf["column"].unique(), key=int)).reset_index()
+            out = _wide(pdf, ["category", "specific"]).reset_index()
             out.columns = ["Category", "Specific"] + list(out.columns[2:])
         name = _file_name(kind, year)
-        target = _node_folder(dest, path) + "/" + name
+        target = _node_folder(dest_uri, path) + "/" + name
         _write_text(target, out.to_csv(index=False))
         return pd.DataFrame([{"path": path, "kind": kind, "year": year, "file": target, "n_rows": len(out)}])
 

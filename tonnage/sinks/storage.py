@@ -7,12 +7,15 @@ is atomic on HDFS and on local and POSIX shared file systems.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonnage.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,13 +35,15 @@ def is_empty_or_missing(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory() and len(fs.listStatus(p)) == 0
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder into place; raises if the file system refuses."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    return fs.rename(s, d)
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
 
 
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
@@ -55,6 +60,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark resolves it on."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def write_findings(df: DataFrame, folder: str, what: str) -> None:
+    """Write all findings of a job as a table and log where they are and how many, if there are any."""
+    df.write.mode("errorifexists").parquet(folder)
+    count = df.sparkSession.read.parquet(folder).count()
+    if count:
+        log.warning("%d %s: see %s", count, what, folder)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

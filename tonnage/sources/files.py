@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from tonnage.sources.tables import StoredTree
 
-FILE_PATTERN = re.compile(r"^(intensities|indicators|targets)_?(\d{4})?\.csv$")
+#: Targets have no yearly files: their columns are years.
+FILE_PATTERN = re.compile(r"^(?:(intensities|indicators)_?(\d{4})?|(targets))\.csv$")
 
 CELL_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("path", T.StringType()),
@@ -49,7 +50,7 @@ def _parse(root: str):
                 m = FILE_PATTERN.match(name)
                 if not m:
                     continue
-                kind, year = m.group(1), int(m.group(2) or 0)
+                kind, year = m.group(1) or m.group(3), int(m.group(2) or 0)
                 node = _node_of(file_path, root)
                 table = pd.read_csv(io.BytesIO(bytes(content)), dtype=str, keep_default_na=False,
                                     skip_blank_lines=True)

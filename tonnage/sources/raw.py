@@ -36,34 +36,47 @@ def read_raw_csv(spark: SparkSession, path: str, numeric: list[str] | None = Non
                  skip_lines: int = 0) -> DataFrame:
     """Read raw CSV export files (one folder or glob) into a DataFrame.
 
+    The result has every column that any file has, null where a file lacks it.
     ``numeric`` names the columns to cast to double (``try_cast``: text that
     is not a number becomes null).  ``sep=None`` sniffs the separator from
-    the first line of data.  ``skip_lines`` drops that many lines before the
-    header of every file.
+    each header.  ``skip_lines`` drops that many lines before the header of
+    every file.
     """
     if skip_lines == 0:
-        if sep is None:
-            first = spark.read.text(path).limit(2).collect()
-            sep = _sniff("\n".join(r[0] for r in first)) if first else ","
-        df = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
-        return _cast_numbers(df, numeric or [])
+        lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                                              F.monotonically_increasing_id().alias("line"))
+        firsts = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+        out = None
+        # Files with equal headers are read together.
+        for row in firsts.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect():
+            part = spark.read.option("header", True).option("sep", sep or _sniff(row.header)).option("inferSchema", False).csv(row.files)
+            out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+        if out is None:
+            raise ValueError(f"no lines at {path}")
+        return _cast_numbers(out, [c for c in numeric or [] if c in out.columns])
     files = spark.read.format("binaryFile").load(path).select("content")
-    head = files.limit(1).collect()
-    if not head:
+
+    def table(content: bytes, **options) -> pd.DataFrame:
+        lines = bytes(content).decode("utf-8-sig").splitlines()[skip_lines:]
+        return pd.read_csv(io.BytesIO(bytes(content)), skiprows=skip_lines, sep=sep or _sniff("\n".join(lines[:2])), dtype=str,
+                           keep_default_na=False, encoding="utf-8-sig", **options)
+
+    def names(batches):
+        for pdf in batches:
+            yield pd.DataFrame([(i, c) for content in pdf["content"] for i, c in enumerate(table(content, nrows=0).columns)], columns=["place", "name"])
+
+    found = files.mapInPandas(names, "place int, name string").groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()
+    if not found:
         raise ValueError(f"no files at {path}")
-    text = bytes(head[0][0]).decode("utf-8-sig")
-    lines = text.splitlines()[skip_lines:]
-    sep = sep or _sniff("\n".join(lines[:2]))
-    header = next(csv.reader([lines[0]], delimiter=sep))
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
+    header = [row.name for row in found]
 
     def parse(batches):
         for pdf in batches:
             for content in pdf["content"]:
-                table = pd.read_csv(io.BytesIO(bytes(content)), skiprows=skip_lines, sep=sep, dtype=str,
-                                    keep_default_na=False, encoding="utf-8-sig")
-                yield table.reindex(columns=header).replace({"": None})
+                cells = table(content).reindex(columns=header).astype(object)
+                yield cells.where(cells.notna() & (cells != ""), None)
 
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
     return _cast_numbers(files.mapInPandas(parse, schema), numeric or [])
 
 

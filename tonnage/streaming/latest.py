@@ -42,8 +42,7 @@ def _write_changes(table_dir: str):
             return
         staging = f"{base}/staging/{batch_id}-{uuid.uuid4().hex}"
         changes.write.mode("errorifexists").parquet(staging)
-        if not storage.rename(spark, staging, target):
-            raise RuntimeError(f"could not publish batch {batch_id}")
+        storage.rename(spark, staging, target)
 
     return write
 
