@@ -20,7 +20,7 @@ from tonnage.streaming.leaf_demand import leaf_demand_stream
 
 def test_run_job_writes_demand_impacts_and_inputs(spark, scratch):
     tree = world_tree(spark)
-    out = run_material_demand(spark, tree, os.path.join(scratch, "run"))
+    out = run_material_demand(spark, MaterialModel(tree), os.path.join(scratch, "run"))
     m = MaterialModel(tree)
     assert rows(spark.read.parquet(out.demand), *m.demand.columns) == rows(m.demand)
     assert rows(spark.read.parquet(out.impacts), *m.impacts.columns) == rows(m.impacts)

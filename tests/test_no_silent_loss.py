@@ -68,5 +68,5 @@ def test_findings_are_written_in_full(spark, scratch):
 def test_sources_combine_when_unknown_countries_are_skipped(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     assert check_source_collisions(spark, folder).columns == ["path", "sources", "severity"]
-    cells = assemble_job(spark, folder, f"{scratch}/set", on_unknown="skip", on_duplicate="sum")
+    cells = assemble_job(spark, folder, f"{scratch}/set")
     assert cells.count() == cells.select("path", "category", "specific", "year").distinct().count() > 0

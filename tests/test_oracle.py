@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tonnage.plans import queries as Q
-from tonnage.plans.oracles import oracle_queries
+from tonnage.plans.duckdb_sql import BY_QUERY
 
 TABLES = ["countries", "country_sets", "tech_codes", "material_db", "material_factors", "iam_results",
           "capacity_results", "sdf_targets", "sdf_intensities", "sdf_indicators"]
@@ -53,14 +53,14 @@ def compare(expected_rows, actual_rows):
     assert not bad, bad[:3]
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_query_matches_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    expected = con.execute(oracle_queries()[name]).df()
+    expected = con.execute(BY_QUERY[name]).df()
     got = getattr(Q, name)(spark, folder)
     cols = list(expected.columns)
     assert sorted(cols) == sorted(got.columns)

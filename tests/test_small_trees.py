@@ -127,4 +127,5 @@ def test_yearly_file_with_new_tech_is_rejected(spark, scratch):
     found = rows(V.check_yearly_keys(tree))
     assert found == [("intensities", "/", 2020, "Tech/No2")]
     with pytest.raises(V.DataQualityError, match="Tech/No2"):
-        run_material_demand(spark, tree, scratch + "/out")
+        run_material_demand(spark, MaterialModel(tree), scratch + "/out", strict=True)
+    assert spark.read.parquet(scratch + "/out/findings/stored_tree").filter("check = 'check_yearly_keys'").count() == 1

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tonnage.functions import paths as P
 from tonnage.functions import units as U
 from tonnage.operators import technologies as T
-from tonnage.operators.hierarchy import dedupe_cells
 from tonnage.operators.joins import broadcast_if_small
+from tonnage.operators.upsert import CAPACITY_SERIES_KEY, latest_rows
 
 # Columns of the materials database that are bookkeeping, not intensities.
 MATERIALS_BOOKKEEPING = (
@@ -41,32 +41,35 @@ def split_units(material_db: DataFrame) -> DataFrame:
         "units", U.material_unit(u).alias("material_unit"), U.production_unit(u).alias("production_unit"))
 
 
-def materials_db_intensities(material_db: DataFrame, locations: DataFrame, on_unknown: str = "error") -> DataFrame:
-    """Base intensity cells, one per database row and material column, null cells kept.
+def materials_db_intensities(material_db: DataFrame, locations: DataFrame, strict: bool = False) -> DataFrame:
+    """Base intensity cells, one per node, technology and material column, null cells kept.
 
     ``locations`` is the (location, path, matched_by) table of
-    ``geography.resolve_locations``.  An unplaceable location fails the job
-    (``on_unknown="error"``), is dropped (``"skip"``) or keeps a null path
-    (``"keep"``).
+    ``geography.resolve_locations``.  Of several rows for one node and
+    technology the one with the greatest ``row_no`` counts, blanks included.
+    Rows with an unplaceable location are left to ``unplaced_materials``;
+    with ``strict`` they fail the job.
     """
     materials = material_columns(material_db)
-    u = F.col("units")
-    cells = material_db.select(
-        F.col("technology_category").alias("category"), F.col("technology_name").alias("specific"),
-        F.col("technology_description").alias("description"),
+    u, path = F.col("units"), F.col("path")
+    routed = material_db.join(broadcast_if_small(locations.select("location", "path")), "location", "left")
+    if strict:
+        routed = routed.withColumn("path", F.when(
+            path.isNull(), F.raise_error(F.concat(F.lit("unknown location: "), F.col("location")))).otherwise(path))
+    newest = routed.filter(path.isNotNull()).groupBy(
+        "path", F.col("technology_category").alias("category"), F.col("technology_name").alias("specific"),
+    ).agg(F.max(F.struct("row_no", F.col("technology_description").alias("description"), "units", *materials)).alias("row"))
+    return newest.select("path", "category", "specific", "row.*").select(
+        "path", F.lit(0).alias("file_year"), "category", "specific", "description",
         U.material_unit(u).alias("material_unit"), U.production_unit(u).alias("production_unit"),
-        "location",
         F.inline(F.array(*[F.struct(F.lit(m).alias("resource"), F.col(m).cast("double").alias("intensity"))
-                           for m in materials])),
-    ).distinct()
-    routed = cells.join(broadcast_if_small(locations.select("location", "path")), "location", "left")
-    path = F.col("path")
-    if on_unknown == "error":
-        path = F.when(path.isNull(), F.raise_error(F.concat(F.lit("unknown location: "), F.col("location")))).otherwise(path)
-    elif on_unknown == "skip":
-        routed = routed.filter(path.isNotNull())
-    return routed.select(path.alias("path"), F.lit(0).alias("file_year"), "category", "specific", "description",
-                         "material_unit", "production_unit", "resource", "intensity")
+                           for m in materials])))
+
+
+def unplaced_materials(material_db: DataFrame, locations: DataFrame) -> DataFrame:
+    """The whole rows of the materials database whose location names no node."""
+    placed = locations.filter(F.col("path").isNotNull()).select("location")
+    return material_db.join(broadcast_if_small(placed), "location", "left_anti").select(*material_db.columns)
 
 
 def materials_factor_import(material_factors: DataFrame) -> DataFrame:
@@ -88,74 +91,83 @@ def unpivot_iam_results(iam_results: DataFrame) -> DataFrame:
         "row_id", F.col("year").cast("int").alias("year"), (F.col("value") * F.col("_scale")).alias("value"))
 
 
-def _dedupe_targets(cells: DataFrame, on_duplicate: str) -> DataFrame:
-    """Repeated target keys: "error" fails on differing values (equal repeats count once),
-    "sum" adds them up, "keep" leaves one row per input row and year."""
-    keys = ["path", "category", "specific", "year"]
-    if on_duplicate == "keep":
-        return cells
-    if on_duplicate == "sum":
-        return cells.groupBy(*keys).agg(F.sum("target").alias("target"))
-    return dedupe_cells(cells.distinct(), keys, "target", "target")
+def _summed(rows: DataFrame, keys: list[str], scale: Column | None = None) -> DataFrame:
+    """One target per key and year column: the sum over the variables that map to the technology."""
+    factor = F.lit(1.0) if scale is None else scale
+    cells = U.unpivot_years(rows.withColumn("_scale", factor), [*keys, "_scale"], value="target")
+    return cells.groupBy(*keys, F.col("year").cast("int").alias("year")).agg(
+        F.sum(F.coalesce(F.col("target"), F.lit(0.0)) * F.col("_scale")).alias("target"))
+
+
+def _country(column: str = "country") -> Column:
+    """Energy models write NM for the country coded NA."""
+    return F.when(F.col(column) == "NM", F.lit("NA")).otherwise(F.col(column)).alias(column)
 
 
 def energy_model_targets(capacity_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
                          parameters: Sequence[str] = T.ENERGY_PARAMETERS, scenario: str | None = None,
-                         on_unknown: str = "error", on_duplicate: str = "error") -> DataFrame:
-    """Target cells at '<country path>/<parameter>' from energy-model capacity results."""
+                         strict: bool = False) -> DataFrame:
+    """Target cells at '<country path>/<parameter>' from energy-model capacity results.
+
+    Scenarios share their paths, so ``scenario`` is part of the key.  The
+    latest submission of a series counts.  Rows of unknown countries are left
+    to ``unknown_countries``; with ``strict`` they fail the job.
+    """
     params = T.check_parameters(parameters, prefixes=False)
     rows = capacity_results.filter(F.col("parameter").isin(params))
     if scenario is not None:
         rows = rows.filter(F.col("scenario") == scenario)
-    rows = rows.na.drop(how="any")
-    rows = rows.withColumn("country", F.when(F.col("country") == "NM", F.lit("NA")).otherwise(F.col("country")))
-    rows = T.map_technologies(rows, tech_map, "energy", "variable")
+    rows = rows.na.drop(how="any").withColumn("country", _country())
+    rows = T.map_technologies(latest_rows(rows, CAPACITY_SERIES_KEY), tech_map, "energy", "variable")
     alpha2 = broadcast_if_small(country_paths.filter(F.col("identifier_kind") == "alpha_2").select(
         F.col("identifier").alias("country"), F.col("path").alias("country_path")))
-    routed = rows.join(alpha2, "country", "left")
     cp = F.col("country_path")
-    if on_unknown == "error":
+    routed = rows.join(alpha2, "country", "left" if strict else "inner")
+    if strict:
         cp = F.when(cp.isNull(), F.raise_error(F.concat(F.lit("unknown country code: "), F.col("country")))).otherwise(cp)
-    else:
-        routed = routed.filter(cp.isNotNull())
-    routed = routed.withColumn("path", P.build_path(cp, F.col("parameter")))
-    cells = U.unpivot_years(routed, ["path", "category", "specific"], prefix="y", value="target")
-    return _dedupe_targets(cells.select("path", "category", "specific", F.col("year").cast("int"), "target"), on_duplicate)
-
-
-def _iam_targets(iam_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame, fmt: str,
-                 parameters: Sequence[str], scale: dict[str, float], region: F.Column | None,
-                 on_duplicate: str) -> DataFrame:
-    rows = iam_results.filter(F.col("source_format") == fmt).na.drop(subset=["region", "scenario", "model"])
-    if region is not None:
-        rows = rows.withColumn("region", region)
-    rows = T.select_variable_prefix(rows, parameters)
-    rows = T.map_technologies(rows, tech_map, "iam", "suffix")
+    return _summed(routed.withColumn("path", P.build_path(cp, F.col("parameter"))), ["scenario", "path", "category", "specific"])
+
+
+def unknown_countries(capacity_results: DataFrame, country_paths: DataFrame) -> DataFrame:
+    """(value, n_rows) of energy-model country codes that no group holds."""
+    alpha2 = country_paths.filter(F.col("identifier_kind") == "alpha_2").select(F.col("identifier").alias("value"))
+    return capacity_results.groupBy(_country().alias("value")).agg(F.count(F.lit(1)).alias("n_rows")).join(
+        broadcast_if_small(alpha2), "value", "left_anti")
+
+
+def _iam_targets(rows: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
+                 parameters: Sequence[str], scale: dict[str, float]) -> DataFrame:
+    """Sum the latest submission of each variable at a path by technology."""
+    rows = T.select_variable_prefix(rows.na.drop(subset=["region", "scenario", "model"]), parameters)
     codes = broadcast_if_small(country_paths.filter(F.col("identifier_kind").isin("alpha_2", "alpha_3")).groupBy(
         F.col("identifier").alias("region")).agg(F.min("path").alias("country_path")))
-    routed = rows.join(codes, "region")
-    routed = routed.withColumn("path", P.build_path(
-        F.col("country_path"), F.col("model"), F.col("scenario"), F.col("parameter")))
-    routed = routed.withColumn("_scale", U.unit_scale(F.col("unit"), scale))
-    cells = U.unpivot_years(routed, ["path", "category", "specific", "_scale"], value="target")
-    cells = cells.select("path", "category", "specific", F.col("year").cast("int"),
-                         (F.coalesce(F.col("target"), F.lit(0.0)) * F.col("_scale")).alias("target"))
-    return _dedupe_targets(cells, on_duplicate)
+    # A slash within a name would add a level to the tree.
+    segment = lambda name: F.translate(name, "/", "-")
+    routed = T.map_technologies(rows, tech_map, "iam", "suffix").join(codes, "region").withColumn("path", P.build_path(
+        F.col("country_path"), segment("model"), segment("scenario"), F.col("parameter"))).select(
+        "path", "variable", "category", "specific", "unit", "submitted_at", "row_id", *[c for c, _ in U.year_columns(rows.columns)])
+    return _summed(latest_rows(routed, ["path", "variable"]), ["path", "category", "specific"], U.unit_scale(F.col("unit"), scale))
 
 
 def tiam_targets(iam_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
-                 parameters: Sequence[str] = T.TIAM_PARAMETERS, on_duplicate: str = "keep") -> DataFrame:
-    """Target cells from TIAM-format rows; unknown regions are skipped."""
-    return _iam_targets(iam_results, tech_map, country_paths, "tiam", parameters, U.TIAM_UNIT_SCALE, None, on_duplicate)
+                 parameters: Sequence[str] = T.TIAM_PARAMETERS) -> DataFrame:
+    """Target cells from TIAM-format rows; unknown regions are left to ``unknown_regions``."""
+    rows = iam_results.filter(F.col("source_format") == "tiam")
+    return _iam_targets(rows, tech_map, country_paths, parameters, U.TIAM_UNIT_SCALE)
+
+
+def with_normalised_regions(iam_results: DataFrame, normalised: DataFrame) -> DataFrame:
+    """The rows with free-text regions replaced by country codes where they name a country."""
+    norm = broadcast_if_small(normalised.select("region", "normalised"))
+    return iam_results.join(norm, "region", "left").withColumn(
+        "region", F.coalesce(F.col("normalised"), F.col("region"))).drop("normalised")
 
 
 def iamc_targets(iam_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame, normalised: DataFrame,
-                 parameters: Sequence[str] = T.IAMC_PARAMETERS, on_duplicate: str = "error") -> DataFrame:
+                 parameters: Sequence[str] = T.IAMC_PARAMETERS) -> DataFrame:
     """Target cells from IAMC-format rows, free-text regions normalised to codes first."""
-    norm = broadcast_if_small(normalised.select("region", "normalised"))
-    rows = iam_results.filter(F.col("source_format") == "iamc").join(norm, "region", "left")
-    rows = rows.withColumn("region", F.coalesce(F.col("normalised"), F.col("region"))).drop("normalised")
-    return _iam_targets(rows, tech_map, country_paths, "iamc", parameters, U.IAMC_UNIT_SCALE, None, on_duplicate)
+    rows = with_normalised_regions(iam_results.filter(F.col("source_format") == "iamc"), normalised)
+    return _iam_targets(rows, tech_map, country_paths, parameters, U.IAMC_UNIT_SCALE)
 
 
 def unknown_regions(iam_results: DataFrame, country_paths: DataFrame, normalised: DataFrame) -> DataFrame:

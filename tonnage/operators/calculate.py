@@ -100,13 +100,11 @@ class MaterialModel:
     # --- coefficient cells ---------------------------------------------
     @cached_property
     def intensity_cells(self) -> DataFrame:
-        return H.dedupe_cells(self.tree.intensities, ["path", *INTENSITY_KEYS], "intensity", "intensity",
-                              blank_conflicts=False)
+        return H.dedupe_cells(self.tree.intensities, ["path", *INTENSITY_KEYS], "intensity", "intensity")
 
     @cached_property
     def factor_cells(self) -> DataFrame:
-        return H.dedupe_cells(self.tree.indicators, ["path", *FACTOR_KEYS], "factor", "factor",
-                              blank_conflicts=False)
+        return H.dedupe_cells(self.tree.indicators, ["path", *FACTOR_KEYS], "factor", "factor")
 
     # --- inheritance ------------------------------------------------------
     @cached_property
@@ -189,14 +187,40 @@ class MaterialModel:
         )
 
     @cached_property
-    def impacts(self) -> DataFrame:
-        """Impact per indicator: demand * factor, not summed over resources."""
+    def results(self) -> DataFrame:
+        """Demand and its impact per indicator, one row each: impact = demand * factor, not summed over resources."""
         return (
             self.demand.join(self.resolved_factors, ["path", "year", "resource"])
-            .select("path", "year", "indicator", *TECH, "resource",
+            .select("path", "year", "indicator", *TECH, "resource", "demand",
                     (F.col("demand") * F.col("factor")).alias("impact"))
         )
 
+    @cached_property
+    def impacts(self) -> DataFrame:
+        return self.results.drop("demand")
+
+    @cached_property
+    def resource_impacts(self) -> DataFrame:
+        """Impacts summed over technologies: demand is summed first, so fewer rows meet the factors."""
+        summed = self.demand.groupBy("path", "year", "resource").agg(F.sum("demand").alias("demand"))
+        return summed.join(self.resolved_factors, ["path", "year", "resource"]).select(
+            "path", "year", "indicator", "resource", (F.col("demand") * F.col("factor")).alias("impact"))
+
+    @cached_property
+    def intensity_origins(self) -> DataFrame:
+        """(path, category, specific, resource, depth): how deep the node lies that gives each base intensity.
+
+        The depth is null where all base cells on the leaf's path are blank.
+        """
+        base = self.tree.intensities.filter("file_year = 0").groupBy(F.col("path").alias("ancestor"), *TECH, "resource").agg(
+            F.bool_or(F.col("intensity").isNotNull()).alias("filled"))
+        members = self.leaf_closure.join(self.targeted_techs, "path").withColumnRenamed("path", "leaf")
+        joined = fan_out_join(base, members, ["ancestor", *TECH], "leaf", self.members_per_bucket,
+                              buckets=self.ancestor_buckets, salt=self.hot_ancestors)
+        return joined.groupBy(F.col("leaf").alias("path"), *TECH, "resource").agg(
+            F.max(F.when(F.col("filled"), F.col("depth"))).alias("depth")
+        ).join(self.common_resources, ["path", "resource"], "left_semi")
+
     @cached_property
     def resolved_inputs(self) -> DataFrame:
         """Targets, intensities and factors of every leaf-year in one long table."""

@@ -72,34 +72,18 @@ def node_ancestors(nodes: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str, strict: bool = True,
-                 blank_conflicts: bool = True) -> DataFrame:
-    """One row per key; repeated equal values count once and differing values fail the job.
-
-    With ``blank_conflicts`` a blank (null) and a number for one key differ
-    (targets); without it a blank next to a number adds nothing and the
-    number is kept (coefficient cells, where a blank means "inherit").  The
-    check is part of the plan (``raise_error``), so it runs on the executors
-    with the aggregation.  With ``strict=False`` a conflict does not fail and
-    the smallest non-null value is kept.
+def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str) -> DataFrame:
+    """One row per key; repeated equal values count once and two different numbers fail the job.
+
+    A blank (null) beside a number gives way to it.  The check is part of the
+    plan (``raise_error``), so it runs on the executors with the aggregation.
     """
-    v = F.col(value)
-    agg = cells.groupBy(*keys).agg(
-        F.min(v).alias("_lo"), F.max(v).alias("_hi"),
-        F.count(v).alias("_n_values"), F.count(F.lit(1)).alias("_n"),
-    )
-    conflict = F.col("_lo") != F.col("_hi")
-    if blank_conflicts:
-        conflict = conflict | ((F.col("_n_values") > 0) & (F.col("_n_values") < F.col("_n")))
+    agg = cells.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     message = F.concat(
         F.lit(f"conflicting {what} values for key "),
         F.concat_ws(" | ", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys]),
     )
-    if not strict:
-        return agg.select(*keys, F.col("_lo").alias(value))
-    return agg.select(
-        *keys, F.when(conflict, F.raise_error(message)).otherwise(F.col("_lo")).alias(value)
-    )
+    return agg.select(*keys, F.when(F.col("_lo") != F.col("_hi"), F.raise_error(message)).otherwise(F.col("_lo")).alias(value))
 
 
 def inherit(
@@ -128,12 +112,3 @@ def inherit(
     return joined.groupBy(F.col("leaf").alias("path"), *keys).agg(
         F.max_by(v, F.when(v.isNotNull(), F.col("depth")).otherwise(F.lit(-1))).alias(value)
     )
-
-
-def declared_on_path(cells: DataFrame, leaf_closure: DataFrame, cols: list[str],
-                     buckets: DataFrame | None = None) -> DataFrame:
-    """Distinct (leaf path, *cols) declared by any cell on the leaf's root-to-leaf path."""
-    c = cells.select(F.col("path").alias("ancestor"), *cols).distinct()
-    members = leaf_closure.withColumnRenamed("path", "leaf")
-    joined = fan_out_join(c, members, ["ancestor"], "leaf", buckets=buckets)
-    return joined.select(F.col("leaf").alias("path"), *cols).distinct()

@@ -134,16 +134,11 @@ def result_catalog(demand: DataFrame, impacts: DataFrame, grid: DataFrame) -> Da
     )
 
 
-def slice_results(demand: DataFrame, impacts: DataFrame, years: Iterable[int] | None = None,
+def slice_results(results: DataFrame, years: Iterable[int] | None = None,
                   paths: Iterable[str] | None = None, indicator: str | None = None) -> DataFrame:
     """Impacts with their demand, for given years, exact leaf paths and indicator (None = all)."""
-    years = list(years) if years is not None else None
-    paths = list(paths) if paths is not None else None
-    d = _filter(demand, year=years, path=paths)
-    i = _filter(impacts, year=years, path=paths, indicator=indicator)
-    return i.join(d, ["path", "year", "category", "specific", "resource"]).select(
-        "path", "year", "indicator", "category", "specific", "resource", "demand", "impact"
-    )
+    return _filter(results, year=None if years is None else list(years), path=None if paths is None else list(paths),
+                   indicator=indicator)
 
 
 def _labelled(df: DataFrame) -> DataFrame:
@@ -167,10 +162,43 @@ def scenario_spread(demand: DataFrame) -> DataFrame:
     )
 
 
+def _group() -> F.Column:
+    """The country group of a leaf: its first path segment, or '' at the root."""
+    return F.coalesce(F.try_element_at(P.segments("path"), F.lit(1)), F.lit("")).alias("group")
+
+
 def group_material_demand(demand: DataFrame) -> DataFrame:
-    """Demand rolled up to the first path segment (the country group) per year and resource."""
-    group = F.coalesce(F.try_element_at(P.segments("path"), F.lit(1)), F.lit(""))
-    return demand.groupBy(group.alias("group"), "year", "resource").agg(_sum("demand", "demand"))
+    """Demand rolled up to country groups per year and resource."""
+    return demand.groupBy(_group(), "year", "resource").agg(_sum("demand", "demand"))
+
+
+def group_impacts(impacts: DataFrame) -> DataFrame:
+    """Impacts rolled up to country groups per indicator, year and resource; zero sums stay."""
+    return impacts.groupBy(_group(), "indicator", "year", "resource").agg(_sum("impact", "impact"))
+
+
+def top_technologies_by_material(demand: DataFrame, number: int = 5) -> DataFrame:
+    """The technologies with the greatest demand for each material, per scenario and year.
+
+    ``share`` is a technology's part of the demand of all technologies with a
+    positive sum.  Equal sums rank by category, then specific.
+    """
+    keys = ["model", "scenario", "parameter", "year", "resource"]
+    totals = _labelled(demand).groupBy(*keys, "category", "specific").agg(F.sum("demand").alias("demand")).filter("demand > 0")
+    group = Window.partitionBy(*keys)
+    rank = F.row_number().over(group.orderBy(F.desc("demand"), "category", "specific"))
+    return totals.select(*keys, rank.alias("rank"), "category", "specific", "demand",
+                         (F.col("demand") / F.sum("demand").over(group)).alias("share")).filter(F.col("rank") <= number)
+
+
+def intensity_data_origin(origins: DataFrame) -> DataFrame:
+    """How many intensities of each country group and material come from which tree depth.
+
+    Shallow origins are inherited defaults: they show where local data is missing.
+    """
+    counts = origins.groupBy(_group(), "resource", "depth").agg(F.count(F.lit(1)).alias("n_values"))
+    total = F.sum("n_values").over(Window.partitionBy("group", "resource"))
+    return counts.withColumn("share", F.col("n_values") / total)
 
 
 def cumulative_material_demand(demand: DataFrame) -> DataFrame:
@@ -244,13 +272,3 @@ def demand_matrix(demand: DataFrame, path: str | None = None, year: int | None =
         .pivot("resource", resources)
         .agg(F.first("demand"))
     )
-
-
-def ordered(df: DataFrame, *keys: str) -> DataFrame:
-    """Sort a report for presentation: by the given keys, or by all non-numeric columns.
-
-    Sorting is a global shuffle, so it is meant for the final, small output.
-    """
-    if not keys:
-        keys = tuple(f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "integer"))
-    return df.orderBy(*keys)

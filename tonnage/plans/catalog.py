@@ -11,6 +11,7 @@ from tonnage.operators import adapters as A
 from tonnage.operators import geography as G
 from tonnage.operators import technologies as T
 from tonnage.operators.calculate import MaterialModel
+from tonnage.operators.hierarchy import dedupe_cells
 from tonnage.sinks import storage
 from tonnage.sinks.storage import materialize
 from tonnage.sources.tables import (StoredTree, canonical_indicators, canonical_intensities, canonical_targets,
@@ -98,19 +99,37 @@ class Inputs:
         return A.iamc_targets(self.table("iam_results"), self.tech_map, self.country_paths,
                               self.normalised_regions, **kw)
 
-    def target_sources(self, on_unknown: str = "error", on_duplicate: str = "error") -> list[tuple[str, bool, DataFrame]]:
-        """The ordered target sources of a dataset: stored cells, then the three adapters.
+    @cached_property
+    def material_intensities(self) -> DataFrame:
+        return A.materials_db_intensities(self.table("material_db"), self.material_locations)
 
-        Only energy results can fail on an unknown country; the others always skip it.
-        """
-        stored = self.tree.targets.select("path", "category", "specific", "year", "target").distinct()
+    @cached_property
+    def unplaced_locations(self) -> DataFrame:
+        """Raw-input locations that no tree node stands for, with row counts."""
+        missing = self.material_locations.filter("path IS NULL").select("location")
+        db = self.table("material_db").groupBy("location").agg(F.count(F.lit(1)).alias("n_rows")).join(
+            missing, "location", "left_semi").withColumnRenamed("location", "value")
+        iam = A.unknown_regions(self.table("iam_results"), self.country_paths, self.normalised_regions)
+        energy = A.unknown_countries(self.table("capacity_results"), self.country_paths)
+        found = lambda df, source, severity: df.select(
+            F.lit(source).alias("source"), "value", F.lit(severity).alias("severity"), "n_rows")
+        return found(db, "material_db", "error").unionByName(found(iam, "iam_results", "warning")).unionByName(
+            found(energy, "capacity_results", "error"))
+
+    @cached_property
+    def raw_targets(self) -> DataFrame:
+        """Targets of all models; ``scenario`` is null for assessment models, whose path names it."""
+        paths = self.tiam_targets().unionByName(self.iamc_targets())
+        columns = ["scenario", "path", "category", "specific", "year", "target"]
+        return self.energy_targets().select(*columns).unionByName(
+            paths.withColumn("scenario", F.lit(None).cast("string")).select(*columns))
+
+    def target_sources(self) -> list[tuple[str, bool, DataFrame]]:
+        """The ordered target sources of a dataset: stored cells, then the three adapters."""
+        stored = dedupe_cells(self.tree.targets, ["path", "category", "specific", "year"], "target", "target")
         return [
             ("sdf_targets", True, stored),
-            ("energy_model_targets", False, self.energy_targets(on_unknown=on_unknown, on_duplicate=on_duplicate)),
-            ("tiam_targets", False, self.tiam_targets(on_duplicate=on_duplicate)),
-            ("iamc_targets", False, self.iamc_targets(on_duplicate=on_duplicate)),
+            ("energy_model_targets", False, self.energy_targets()),
+            ("tiam_targets", False, self.tiam_targets()),
+            ("iamc_targets", False, self.iamc_targets()),
         ]
-
-
-def null_string() -> F.Column:
-    return F.lit(None).cast("string")

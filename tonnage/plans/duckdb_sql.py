@@ -774,20 +774,21 @@ rows AS (
       AND starts_with(variable, 'Capacity|Electricity|')
 ),
 mapped AS (
-    SELECT r.*, m.category, m.specific, c.country_path,
+    SELECT r.*, m.category, m.specific,
+           c.country_path || '/' || replace(model, '/', '-') || '/' || replace(scenario, '/', '-')
+               || '/Capacity|Electricity' AS path,
            CASE r.unit WHEN 'EJ/yr' THEN 31709.792 WHEN 'GW' THEN 1000.0 ELSE 1.0 END AS scale
     FROM rows r
     JOIN tech_map m ON m.system = 'iam' AND m.variable = substr(r.variable, length('Capacity|Electricity|') + 1)
     JOIN codes c ON c.region = r.region
 ),
-narrow AS (
-    SELECT country_path, model, scenario, category, specific, scale, coalesce(COLUMNS('^y[0-9]+$'), 0.0)
-    FROM mapped
+latest AS (
+    SELECT * FROM mapped QUALIFY row_number() OVER (PARTITION BY path, variable ORDER BY submitted_at DESC, row_id DESC) = 1
 ),
+narrow AS (SELECT path, category, specific, scale, coalesce(COLUMNS('^y[0-9]+$'), 0.0) FROM latest),
 long AS (UNPIVOT narrow ON COLUMNS('^y[0-9]+$') INTO NAME name VALUE value)
-SELECT country_path || '/' || model || '/' || scenario || '/' || 'Capacity|Electricity' AS path, category, specific,
-       CAST(substr(name, 2) AS INTEGER) AS year, value * scale AS target
-FROM long
+SELECT path, category, specific, CAST(substr(name, 2) AS INTEGER) AS year, sum(value * scale) AS target
+FROM long GROUP BY ALL
 """
 
 BY_QUERY.update({
@@ -824,3 +825,28 @@ BY_QUERY["stream_capacity_targets"] = STREAM_CAPACITY_TARGETS
 BY_QUERY["stream_leaf_demand"] = MATERIAL_DEMAND
 BY_QUERY["resume_demand_run"] = MATERIAL_DEMAND
 BY_QUERY["export_resolved_inputs"] = RESOLVED_INPUTS
+
+GROUP_IMPACTS = TREE_CTES + """
+SELECT split_part(path, '/', 2) AS "group", indicator, year, resource, coalesce(sum(impact), 0.0) AS impact
+FROM impacts GROUP BY ALL
+"""
+
+BY_QUERY["group_impacts"] = GROUP_IMPACTS
+
+WORLD_TOTAL_CHECK = NORMALISE_CTES + """,
+latest AS (
+    SELECT i.* REPLACE (n.normalised AS region) FROM iam_results i JOIN normalised n USING (region) WHERE model IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY model, scenario, n.normalised, variable ORDER BY submitted_at DESC, row_id DESC) = 1
+),
+cells AS (
+    UNPIVOT (SELECT model, scenario, region, variable, unit, COLUMNS('^y[0-9]+$') FROM latest)
+    ON COLUMNS('^y[0-9]+$') INTO NAME name VALUE value
+)
+SELECT w.model, w.scenario, w.variable, CAST(substr(w.name, 2) AS INTEGER) AS year, w.unit,
+       w.value AS world_value, sum(c.value) AS country_sum, count(*) AS n_countries, w.value - sum(c.value) AS difference
+FROM cells w JOIN cells c USING (model, scenario, variable, name, unit)
+WHERE w.region = 'World' AND c.region IN (SELECT alpha_3 FROM countries)
+GROUP BY ALL
+"""
+
+BY_QUERY["world_total_check"] = WORLD_TOTAL_CHECK

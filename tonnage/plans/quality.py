@@ -22,8 +22,7 @@ def quality_findings(inputs: Inputs) -> DataFrame:
     sets = G.check_country_sets(inputs.table("country_sets"), inputs.table("countries"), inputs.expanded_sets).select(
         F.lit("check_country_sets").alias("check"), "severity", G.set_path(F.col("set_name"), F.lit("")).alias("path"),
         F.concat_ws(" | ", "check", "detail").alias("detail"))
-    from tonnage.plans.queries import unknown_locations
-    unknown = unknown_locations(inputs.spark, inputs.root).select(
+    unknown = inputs.unplaced_locations.select(
         F.lit("unknown_locations").alias("check"), "severity", F.col("source").alias("path"),
         F.col("value").alias("detail"))
     unmapped = T.unmapped_variables(inputs.table("iam_results"), inputs.table("capacity_results"), inputs.tech_map).select(

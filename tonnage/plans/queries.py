@@ -19,9 +19,11 @@ from tonnage.operators import geography as G
 from tonnage.operators import hierarchy as H
 from tonnage.operators import metadata as M
 from tonnage.operators import reports as R
+from tonnage.operators import reviews as RV
 from tonnage.operators import technologies as T
 from tonnage.operators import validation as V
 from tonnage.plans.catalog import Inputs
+from tonnage.sinks import storage
 
 
 def _m(spark: SparkSession, root: str):
@@ -153,8 +155,13 @@ def resolved_inputs(spark: SparkSession, root: str) -> DataFrame:
 # --- run results and reports ----------------------------------------------------
 
 def material_demand_run(spark: SparkSession, root: str) -> DataFrame:
-    """Material demand per leaf, year, technology and resource."""
-    return _m(spark, root).demand
+    """Material demand per leaf, year, technology and resource, as written by a whole run.
+
+    The run also writes its findings, impacts and resolved inputs.
+    """
+    from tonnage.plans.run import DEMAND_COLUMNS, run_material_demand
+    out = run_material_demand(spark, _m(spark, root), storage.scratch_folder(spark, "demand-run"))
+    return spark.read.parquet(out.demand).select(*DEMAND_COLUMNS)
 
 
 def material_impacts(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +182,7 @@ def demand_by_resource(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impact_over_years(spark: SparkSession, root: str) -> DataFrame:
-    return R.impact_over_years(_m(spark, root).impacts)
+    return R.impact_over_years(_m(spark, root).resource_impacts)
 
 
 def impact_by_tech(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +190,7 @@ def impact_by_tech(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impact_by_resource(spark: SparkSession, root: str) -> DataFrame:
-    return R.impact_by_resource(_m(spark, root).impacts)
+    return R.impact_by_resource(_m(spark, root).resource_impacts)
 
 
 def active_materials(spark: SparkSession, root: str) -> DataFrame:
@@ -196,17 +203,16 @@ def rank_materials(spark: SparkSession, root: str) -> DataFrame:
 
 def co2_by_material_year(spark: SparkSession, root: str) -> DataFrame:
     """CO2 per leaf, year and material, summed over technologies."""
-    return R.co2_by_material_year(_m(spark, root).impacts)
+    return R.co2_by_material_year(_m(spark, root).resource_impacts)
 
 
 def result_catalog(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return R.result_catalog(m.demand, m.impacts, m.grid)
+    return R.result_catalog(m.demand, m.resource_impacts, m.grid)
 
 
 def slice_results(spark: SparkSession, root: str, years=None, paths=None, indicator=None) -> DataFrame:
-    m = _m(spark, root)
-    return R.slice_results(m.demand, m.impacts, years, paths, indicator)
+    return R.slice_results(_m(spark, root).results, years, paths, indicator)
 
 
 def scenario_material_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -221,6 +227,21 @@ def group_material_demand(spark: SparkSession, root: str) -> DataFrame:
     return R.group_material_demand(_m(spark, root).demand)
 
 
+def group_impacts(spark: SparkSession, root: str) -> DataFrame:
+    """Impacts per country group, indicator, year and material."""
+    return R.group_impacts(_m(spark, root).resource_impacts)
+
+
+def top_technologies_by_material(spark: SparkSession, root: str) -> DataFrame:
+    """The five technologies that drive each scenario's demand for each material and year."""
+    return R.top_technologies_by_material(_m(spark, root).demand)
+
+
+def intensity_data_origin(spark: SparkSession, root: str) -> DataFrame:
+    """How many intensities are local data and how many inherited defaults, per country group and material."""
+    return R.intensity_data_origin(_m(spark, root).intensity_origins)
+
+
 def cumulative_material_demand(spark: SparkSession, root: str) -> DataFrame:
     return R.cumulative_material_demand(_m(spark, root).demand)
 
@@ -331,18 +352,7 @@ def check_country_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_locations(spark: SparkSession, root: str) -> DataFrame:
     """Raw-input locations that cannot be routed to a tree node, with row counts."""
-    inputs = Inputs.shared(spark, root)
-    db = inputs.table("material_db").groupBy("location").agg(F.count(F.lit(1)).alias("n_rows")).join(
-        inputs.material_locations.filter(F.col("path").isNull()).select("location"), "location", "left_semi").select(
-        F.lit("material_db").alias("source"), F.col("location").alias("value"), F.lit("error").alias("severity"), "n_rows")
-    iam = A.unknown_regions(inputs.table("iam_results"), inputs.country_paths, inputs.normalised_regions).select(
-        F.lit("iam_results").alias("source"), "value", F.lit("warning").alias("severity"), "n_rows")
-    country = F.when(F.col("country") == "NM", F.lit("NA")).otherwise(F.col("country"))
-    alpha2 = inputs.country_paths.filter(F.col("identifier_kind") == "alpha_2").select(F.col("identifier").alias("value"))
-    cap = inputs.table("capacity_results").groupBy(country.alias("value")).agg(F.count(F.lit(1)).alias("n_rows")).join(
-        alpha2, "value", "left_anti").select(
-        F.lit("capacity_results").alias("source"), "value", F.lit("error").alias("severity"), "n_rows")
-    return db.unionByName(iam).unionByName(cap)
+    return Inputs.shared(spark, root).unplaced_locations
 
 
 def build_tech_map(spark: SparkSession, root: str) -> DataFrame:
@@ -376,8 +386,20 @@ def unpivot_iam_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materials_db_intensities(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs.shared(spark, root).material_intensities
+
+
+def review_materials_update(spark: SparkSession, root: str) -> DataFrame:
+    """What replacing the stored base intensities by the materials database would change."""
+    inputs = Inputs.shared(spark, root)
+    return RV.review_materials_update(inputs.tree.intensities, inputs.material_intensities)
+
+
+def world_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """Reported World totals beside the sums of their countries."""
     inputs = Inputs.shared(spark, root)
-    return A.materials_db_intensities(inputs.table("material_db"), inputs.material_locations)
+    rows = inputs.table("iam_results").na.drop(subset=["model", "region"])
+    return RV.world_total_check(A.with_normalised_regions(rows, inputs.normalised_regions), inputs.table("countries"))
 
 
 def materials_factor_import(spark: SparkSession, root: str) -> DataFrame:
@@ -400,8 +422,13 @@ def assemble_dataset(spark: SparkSession, root: str) -> DataFrame:
     return D.assemble_targets(Inputs.shared(spark, root).target_sources())
 
 
+def label_dataset_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Location and dimensions of every path of the assembled dataset."""
+    return D.label_paths(assemble_dataset(spark, root).select("path", "source").distinct(), D.SOURCE_LABELS)
+
+
 def check_source_collisions(spark: SparkSession, root: str) -> DataFrame:
-    return D.source_collisions(Inputs.shared(spark, root).target_sources("skip", "keep"))
+    return D.source_collisions(Inputs.shared(spark, root).target_sources())
 
 
 def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
@@ -424,16 +451,22 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality_findings(Inputs.shared(spark, root))
 
 
+def demand_from_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Material demand computed from the raw databases and model results, without the stored tree."""
+    from tonnage.plans.jobs import raw_demand_job
+    return raw_demand_job(Inputs.shared(spark, root), storage.scratch_folder(spark, "raw-demand"))
+
+
 def export_resolved_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Export resolved inputs partitioned by leaf and year and return the rows written."""
-    from tonnage.sinks import exports, storage
+    from tonnage.sinks import exports
     dest = storage.scratch_folder(spark, "resolved-inputs")
     return exports.export_resolved_inputs(spark, _m(spark, root).resolved_inputs, dest)
 
 
 def export_tree_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the stored tree as wide CSV files and return the cells read back from them."""
-    from tonnage.sinks import exports, storage
+    from tonnage.sinks import exports
     from tonnage.sources.files import read_tree_files
     dest = storage.scratch_folder(spark, "tree-files")
     exports.export_tree_files(spark, Inputs.shared(spark, root).tree, dest)
@@ -452,7 +485,6 @@ def export_tree_files(spark: SparkSession, root: str) -> DataFrame:
 def resume_demand_run(spark: SparkSession, root: str) -> DataFrame:
     """Bucketed, restartable demand run; returns the demand of all finished buckets."""
     from tonnage.plans.run import resume_material_demand
-    from tonnage.sinks import storage
     return resume_material_demand(spark, Inputs.shared(spark, root).tree, storage.scratch_folder(spark, "demand-run"),
                                   n_buckets=4)
 
@@ -467,7 +499,6 @@ def upsert_scenario_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_scenario_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Assessment-model results read as a stream, keeping the latest value per series and year."""
-    from tonnage.sinks import storage
     from tonnage.streaming import latest
     base = storage.scratch_folder(spark, "scenario-stream")
     return latest.scenario_submissions(spark, f"{root.rstrip('/')}/iam_results.parquet", f"{base}/table",
@@ -476,7 +507,6 @@ def stream_scenario_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_capacity_targets(spark: SparkSession, root: str) -> DataFrame:
     """Energy-model results read as a stream, keeping each series' latest values."""
-    from tonnage.sinks import storage
     from tonnage.streaming import latest
     base = storage.scratch_folder(spark, "capacity-stream")
     return latest.capacity_targets(spark, f"{root.rstrip('/')}/capacity_results.parquet", f"{base}/table",
@@ -485,7 +515,6 @@ def stream_capacity_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_leaf_demand(spark: SparkSession, root: str) -> DataFrame:
     """Demand recomputed for affected leaves as stored target cells arrive as a stream."""
-    from tonnage.sinks import storage
     from tonnage.streaming.leaf_demand import leaf_demand_stream
     base = storage.scratch_folder(spark, "leaf-demand-stream")
     tree = Inputs.shared(spark, root).tree
