@@ -843,7 +843,8 @@ cells AS (
     ON COLUMNS('^y[0-9]+$') INTO NAME name VALUE value
 )
 SELECT w.model, w.scenario, w.variable, CAST(substr(w.name, 2) AS INTEGER) AS year, w.unit,
-       w.value AS world_value, sum(c.value) AS country_sum, count(*) AS n_countries, w.value - sum(c.value) AS difference
+       max(w.value) AS world_value, sum(c.value) AS country_sum, count(*) AS n_countries,
+       max(w.value) - sum(c.value) AS difference
 FROM cells w JOIN cells c USING (model, scenario, variable, name, unit)
 WHERE w.region = 'World' AND c.region IN (SELECT alpha_3 FROM countries)
 GROUP BY ALL
