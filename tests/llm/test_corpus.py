@@ -97,3 +97,13 @@ def test_benchmark_items_are_found_though_edited(spark, share, found):
     if share == 0:
         words = rows[20][1].split()
         assert got[0].score == 1 and " ".join(words[got[0].first_word:got[0].end_word]) == text(902, 4)
+
+
+def test_benchmark_items_are_found_with_every_sixth_word_replaced(spark):
+    item = text(902, 4)
+    words = [w if i % 6 else "edited" for i, w in enumerate(item.split(" "))]
+    items = spark.createDataFrame([(2, item)], "item_id long, text string")
+    for others in ([], [(1, f"{text(1)} {item}")]):
+        got = contaminated(frame(spark, [(50, f"{text(60)} {' '.join(words)} {text(61)}"), *others]), items).collect()
+        assert sorted(r.doc_id for r in got) == sorted([50, *(i for i, _ in others)])
+        assert all(r.score > 0.7 for r in got)

@@ -1,9 +1,9 @@
 """Find benchmark items in training text, edited copies included.
 
-From each stretch of an item the three-word run that is rarest in the corpus
-becomes a seed.  Where a text holds a seed, the words around it are aligned
-with the item (Smith and Waterman, 1981), and the score says how much of the
-item the text holds, whatever was changed, left out or put in.
+Every three-word run of an item is a seed.  Where a text holds a seed, and
+enough of the item's words for the score, the words around it are aligned with
+the item (Smith and Waterman, 1981).  The score says how much of the item the
+text holds, whatever was changed, left out or put in.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tonnage.llm.tables import texts_of
-from tonnage.llm.words import text_slices, word_hashes, word_runs
+from tonnage.llm.words import mix, text_slices, word_hashes, word_runs
 
 RUN_WORDS = 3
-#: One seed is taken from so many neighbouring runs.
-STRETCH = 5
 #: Share of the best possible alignment score from which an item counts as contained.
 SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Words of items that tasks hold at once; more items are searched for in several blocks.
 BLOCK_WORDS = 2_000_000
+#: Seeds found in texts, and words of their items, that are handled at once.
+HITS = 1 << 20
+#: Tells equal words of different texts apart.
+OWNER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -35,7 +37,7 @@ class Items:
     ids: list
     words: np.ndarray
     first: np.ndarray
-    runs: np.ndarray  # all runs of the items
+    runs: np.ndarray  # all runs of the items, sorted
     item: np.ndarray  # and for each its item
     at: np.ndarray  # and its place in the item
 
@@ -44,12 +46,9 @@ class Items:
         words, first = word_hashes(table["text"].combine_chunks() if len(table) else pa.array([], pa.string()))
         runs, runs_first = word_runs(words, first, RUN_WORDS)
         sizes = np.diff(runs_first)
-        return cls(table["item_id"].to_pylist(), words, first, runs, np.repeat(np.arange(len(sizes)), sizes),
-                   np.arange(len(runs)) - np.repeat(runs_first[:-1], sizes))
-
-    def keep(self, chosen: np.ndarray) -> None:
-        order = chosen[np.argsort(self.runs[chosen], kind="stable")]
-        self.runs, self.item, self.at = self.runs[order], self.item[order], self.at[order]
+        order = np.argsort(runs, kind="stable")
+        at = np.arange(len(runs)) - np.repeat(runs_first[:-1], sizes)
+        return cls(table["item_id"].to_pylist(), words, first, runs[order], np.repeat(np.arange(len(sizes)), sizes)[order], at[order])
 
 
 class Lookup:
@@ -69,31 +68,51 @@ class Lookup:
         return likely[known], at[known]
 
 
-def count_runs(texts: DataFrame, runs: np.ndarray) -> np.ndarray:
-    """How often each of the sorted, distinct runs occurs in the corpus."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, total = Lookup(runs), np.zeros(len(runs), np.int64)
-        for batch in text_slices(batches):
-            found, _ = word_runs(*word_hashes(batch["text"]), RUN_WORDS)
-            total += np.bincount(lookup.places(found)[1], minlength=len(runs))
-        present = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(total[present])], ["run", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(runs), np.int64)
-    out[counted["run"].to_numpy()] = counted["n"].to_numpy()
-    return out
+def numbered(sizes: np.ndarray) -> np.ndarray:
+    """Count from 0 up to each of the sizes, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
 
+def portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut a list into parts whose sizes add up to ``HITS`` at most, but for single larger ones."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + HITS, side="right")))
+        yield slice(start, stop)
+        start = stop
 
-def rare_seeds(items: Items, texts: DataFrame) -> None:
-    """Keep only the rarest run of every stretch of each item."""
-    distinct, place = np.unique(items.runs, return_inverse=True)
-    counts = count_runs(texts, distinct)[place]
-    stretch = items.at // STRETCH
-    order = np.lexsort((items.at, counts, stretch, items.item))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(items.item[order]) != 0) | (np.diff(stretch[order]) != 0)
-    items.keep(order[new])
+
+def seeded_spots(items: Items, lookup: Lookup, words: np.ndarray, first: np.ndarray, score: float) -> np.ndarray:
+    """Where items may lie in texts: distinct rows of text, item and place, the latter in lengths of the item.
+
+    An alignment scores at most ``MATCH`` for each word of the item that the
+    text holds, so spots in texts that hold too few of them are left out.
+    """
+    runs, runs_first = word_runs(words, first, RUN_WORDS)
+    found, seed = lookup.places(runs)
+    # Equal seeds of several items lie together.
+    many = np.searchsorted(items.runs, runs[found], side="right") - seed
+    sizes = np.diff(items.first)
+    spots = [np.zeros((0, 3), int)]
+    for part in portions(many):
+        own = np.repeat(seed[part], many[part]) + numbered(many[part])
+        at = np.repeat(found[part], many[part])
+        text = np.searchsorted(runs_first, at, side="right") - 1
+        begin = at - runs_first[text] - items.at[own]  # where the item would begin
+        spots.append(np.unique(np.stack([text, items.item[own], begin // sizes[items.item[own]]], axis=1), axis=0))
+    spots = np.unique(np.concatenate(spots), axis=0)
+
+    pairs, pair = np.unique(spots[:, :2], axis=0, return_inverse=True)
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first)).astype(np.uint64)
+    held = Lookup(np.unique(mix(words + owner * OWNER)))
+    enough = np.zeros(len(pairs), bool)
+    for part in portions(sizes[pairs[:, 1]]):
+        text, item = pairs[part].T
+        at = np.repeat(items.first[item], sizes[item]) + numbered(sizes[item])
+        known, _ = held.places(mix(items.words[at] + np.repeat(text, sizes[item]).astype(np.uint64) * OWNER))
+        shared = np.bincount(np.repeat(np.arange(len(item)), sizes[item])[known], minlength=len(item))
+        enough[part] = shared / sizes[item] >= score
+    return spots[enough[pair.reshape(-1)]]
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -117,21 +136,13 @@ def find_items(texts: DataFrame, items: Items, score: float) -> DataFrame:
         lookup = Lookup(items.runs)
         for batch in text_slices(batches):
             words, first = word_hashes(batch["text"])
-            runs, runs_first = word_runs(words, first, RUN_WORDS)
-            found, seed = lookup.places(runs)
-            # Equal seeds of several items lie together.
-            many = np.searchsorted(items.runs, runs[found], side="right") - seed
-            seed = np.repeat(seed, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            found = np.repeat(found, many)
-            text = np.searchsorted(runs_first, found, side="right") - 1
-            begin = found - runs_first[text] - items.at[seed]  # where the item would begin
-            size = np.diff(items.first)[items.item[seed]]
-            spots = np.unique(np.stack([text, items.item[seed], begin // np.maximum(size, 1)], axis=1), axis=0) if len(found) else np.zeros((0, 3), int)
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for t, i, n in spots.tolist():
+            for t, i, n in seeded_spots(items, lookup, words, first, score).tolist():
                 own, whole = items.words[items.first[i]:items.first[i + 1]], words[first[t]:first[t + 1]]
                 low = max(0, (n - 1) * len(own))
                 part = whole[low:(n + 3) * len(own)]
+                if np.isin(own, part).sum() / len(own) < score:
+                    continue
                 reached, end = align(own, part)
                 share = reached / (MATCH * len(own))
                 if share >= score and share > best.get((t, i), (0.0,))[0]:
@@ -155,7 +166,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE, id
     the text.  Case and punctuation don't count.  Null or empty texts and items
     match nothing, and repeated rows give repeated pairs.  Other columns are
     ignored.  The benchmark is searched for in blocks of bounded size, each in
-    two passes over the documents.
+    one pass over the documents.
     """
     texts = texts_of(docs, id_column, text_column)
     items = benchmark.filter("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
@@ -164,7 +175,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE, id
     found = []
     for block in range(blocks):
         own = Items.of(items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow())
-        rare_seeds(own, texts)
         found.append(find_items(texts, own, score))
     out = found[0]
     for more in found[1:]:
