@@ -88,6 +88,33 @@ def test_repeated_runs_are_deleted_at_their_later_place(spark):
     assert delete_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_repeated_runs_meet_their_own_earlier_copy(spark):
+    # Whichever line of a run stands alone, or with a neighbour, in an earlier text, the run is still known.
+    for seed in range(4):
+        rng = random.Random(seed)
+        f, g, h = (sentence(rng, 9)[:50] + "." for _ in range(3))
+        rows = [(1, f), (2, f"{g} {text(10)} {h}"), (3, f"{f} {g}"), (4, f"{g} {h}"), (5, f"{text(11)} {f} {g} {h} {text(12)}"), (6, f"{text(13)} {f} {g} {h} {text(14)}")]
+        got = {r.doc_id: r.text for r in delete_repeated_lines(frame(spark, rows)).collect()}
+        assert all(got[i] == t for i, t in rows[:5])
+        assert got[6] == f"{text(13)} {text(14)}"
+
+
+def test_repeated_runs_equal_those_of_a_plain_search(spark):
+    rng = random.Random(5)
+    lines = [f"{'abcdefghijkl'[i] * rng.choice([2, 9, 30, 45, 130])}." for i in range(12)]
+    texts = [[rng.randrange(12) for _ in range(rng.randint(1, 9))] for _ in range(60)]
+    got = {r.doc_id: r.text for r in delete_repeated_lines(frame(spark, [(i, "\n".join(lines[x] for x in t)) for i, t in enumerate(texts)])).collect()}
+    seen = set()
+    for i, t in enumerate(texts):
+        gone = set()
+        for start in range(len(t)):
+            for stop in range(start + 1, len(t) + 1):
+                if sum(len(lines[x]) + 1 for x in t[start:stop]) >= 120:
+                    gone |= set(range(start, stop)) if tuple(t[start:stop]) in seen else set()
+                    seen.add(tuple(t[start:stop]))
+        assert got[i].split() == [lines[x] for n, x in enumerate(t) if n not in gone]
+
+
 @pytest.mark.parametrize("share, found", [(0.0, True), (0.1, True), (1.0, False)])
 def test_benchmark_items_are_found_though_edited(spark, share, found):
     items = spark.createDataFrame([(i, text(900 + i, 4)) for i in range(5)] + [(8, None), (9, "")], "item_id long, text string")

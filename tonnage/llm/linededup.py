@@ -1,91 +1,67 @@
-"""Delete runs of lines that repeat earlier text, found by winnowing.
+"""Delete runs of lines that repeat earlier text.
 
-Texts are cut into lines, and lines into sentences.  Of every few neighbouring
-ones the smallest hash is kept as a fingerprint, so any repeated run of that
-many shares one.  A fingerprint leads to its first occurrence; from there the
-match is extended both ways, and a run that is long enough is deleted at its
-later place.  The first occurrence of a line is never deleted.
+Texts are cut into lines, and lines into sentences.  From each line on, and
+back from each line, the shortest run that is long enough to be deleted gets a
+fingerprint.  Such runs cover every longer one.  Where a fingerprint occurred
+before, its lines are deleted.  The first occurrence of a line is never deleted.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import Column, DataFrame, functions as F
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
-
-from tonnage.llm.tables import join_groups
 from tonnage.sinks.storage import materialize
 
 #: A line, or a sentence of one, with the marks and spaces that end it.  All of them joined give the text again.
 LINE = "[^\\n.!?]++[\\n.!?]*+ *+|[\\n.!?]++ *+"
-WINDOW = 3
-#: Shorter lines become fingerprints only if a window has no other; a run is deleted from ``SHORTEST_RUN`` characters on.
-SHORT_LINE, SHORTEST_RUN = 24, 120
+#: A run is deleted from so many characters on.
+SHORTEST_RUN = 120
 
 
 def lines_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
 
 
-def hashed_lines(texts: DataFrame) -> DataFrame:
-    """Per document (``doc``) the ``hashes`` and ``sizes`` of its lines.
+def run_lengths(sizes: Column, shortest_run: int) -> Column:
+    """How many lines the shortest run that is long enough has, from each line on; the last lines may have none.
 
-    White space around a line doesn't count.  Short lines have the larger
-    hashes, so that they are fingerprints only among themselves.
+    Each line is drawn as a row of strokes with a bar at its end, so that one
+    search finds the runs of all lines.
     """
-    def hashed(line: Column) -> Column:
-        value = F.shiftrightunsigned(F.xxhash64(F.btrim(line, F.lit(" \n"))), 2)
-        return F.when(F.length(line) < SHORT_LINE, value + F.lit(1 << 62)).otherwise(value)
-
-    lines = texts.select("doc", lines_of(F.col("text")).alias("lines")).filter(F.size("lines") > 0)
-    return lines.select("doc", F.transform("lines", hashed).alias("hashes"), F.transform("lines", F.length).alias("sizes"))
+    drawn = F.array_join(F.transform(sizes, lambda size: F.rpad(F.lit(""), F.least(size, F.lit(shortest_run)) - 1, "-")), "|")
+    runs = F.regexp_extract_all(F.concat(drawn, F.lit("|")), F.lit(f"\\G(?=(.{{{shortest_run - 1}}}-*+\\|))-*+\\|"), F.lit(1))
+    return F.transform(runs, lambda run: F.length(F.replace(run, F.lit("-"), F.lit(""))))
 
 
-def fingerprints(lined: DataFrame, shortest_run: int) -> DataFrame:
-    """The lines (``doc``, ``at``, ``hash``) that are smallest in one of the windows they lie in.
+def fingerprints(texts: DataFrame, shortest_run: int) -> DataFrame:
+    """Per document (``doc``) its shortest ``runs`` (``start``, ``stop``, ``hash``).
 
-    A line that is long enough for a run by itself always counts, and is
-    marked ``long``.  ``before`` and ``after`` are the hashes of its neighbours.
+    White space around a line counts as one character, whatever it is.
     """
-    placed = lined.select("doc", "hashes", "sizes", F.posexplode("hashes").alias("at", "hash"))
+    lines = texts.select("doc", F.transform(lines_of(F.col("text")), lambda line: F.btrim(line, F.lit(" \n"))).alias("lines"))
+    sized = lines.select("doc", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+                         F.transform("lines", lambda line: F.length(line) + 1).alias("sizes"))
+    counted = sized.select("doc", "hashes", run_lengths(F.col("sizes"), shortest_run).alias("onward"),
+                           run_lengths(F.reverse("sizes"), shortest_run).alias("back"))
+    last = F.size("hashes")
 
-    def beats(step: int) -> Column:
-        at = F.col("at") + step
-        return (at < 0) | (at >= F.size("hashes")) | (F.col("hash") <= F.get("hashes", at))
+    def run(start: Column, count: Column) -> Column:
+        return F.struct(start.alias("start"), (start + count).alias("stop"), F.xxhash64(F.slice("hashes", start + 1, count)).alias("hash"))
 
-    windows = [reduce(Column.__and__, [beats(i - first) for i in range(WINDOW) if i != first]) for first in range(WINDOW)]
-    long = F.get("sizes", F.col("at")) >= shortest_run
-    return placed.filter(reduce(Column.__or__, windows) | long).select(
-        "doc", "at", "hash", long.alias("long"), F.get("hashes", F.col("at") - 1).alias("before"), F.get("hashes", F.col("at") + 1).alias("after"))
+    onward = F.transform("onward", lambda count, i: run(i, count))
+    # Many runs are the shortest both ways and count once.
+    back = F.filter(F.transform("back", lambda count, i: F.struct((last - i - count).alias("start"), count.alias("count"))),
+                    lambda r: ~F.coalesce(F.get("onward", r["start"]) == r["count"], F.lit(False)))
+    return counted.select("doc", F.concat(onward, F.transform(back, lambda r: run(r["start"], r["count"]))).alias("runs"))
 
 
 def repeated_runs(texts: DataFrame, shortest_run: int) -> DataFrame:
     """Per document (``doc``) the ``runs`` (``start``, ``stop``) of lines to delete."""
-    lined = materialize(hashed_lines(texts), "lines")
-    marks = fingerprints(lined, shortest_run)
-    firsts = marks.groupBy("hash").agg(F.min(F.struct("doc", "at", "before", "after")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    # A match can only grow into a run if the line is long or a neighbour is equal too.
-    grows = F.col("long") | (F.col("before") == F.col("first.before")) | (F.col("after") == F.col("first.after"))
-    later = F.struct("doc", "at") != F.struct("first.doc", "first.at")
-    seeds = join_groups(marks, firsts, ["hash"], "inner").filter(later & grows).select(
-        "doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
-    seeds = materialize(seeds.distinct(), "line-matches")
-    # All lines that equal the source's line at the same distance; neighbours among them form runs.
-    both = seeds.join(lined.select(F.col("doc").alias("source"), F.col("hashes").alias("earlier")), "source").join(lined, "doc")
-    placed = both.select(
-        "doc", F.xxhash64("doc", "source", "shift").alias("match"), "shift", "earlier", "hashes", "sizes", F.posexplode("hashes").alias("at", "hash"))
-
-    def same(at: Column) -> Column:
-        known = (at >= F.greatest(F.col("shift"), F.lit(0))) & (at < F.size("hashes"))
-        return known & F.coalesce(F.get("earlier", at - F.col("shift")) == F.get("hashes", at), F.lit(False))
-
-    # A line between two others that differ is a run only if it is long enough alone.
-    at, size = F.col("at"), F.get("sizes", F.col("at"))
-    equal = placed.filter(same(at) & ((size >= shortest_run) | same(at - 1) | same(at + 1))).select("doc", "match", "at", size.alias("size"))
-    order = Window.partitionBy("doc", "match").orderBy("at")
-    runs = equal.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("doc", "match", "run").agg(
-        F.min("at").alias("start"), (F.max("at") + 1).alias("stop"), F.sum("size").alias("size"))
-    return runs.filter(F.col("size") >= shortest_run).groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
+    marks = materialize(fingerprints(texts, shortest_run), "line-runs").select("doc", F.inline("runs"))
+    place = F.struct("doc", "start")
+    firsts = marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    later = marks.join(materialize(firsts, "first-runs"), "hash").filter(place != F.col("first"))
+    return later.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
 
 
 def delete_repeated_lines(docs: DataFrame, shortest_run: int = SHORTEST_RUN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
