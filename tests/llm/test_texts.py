@@ -132,3 +132,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert new[1][-1] == check_digit(new[1][:-1]) and rows[1].text == f"again {new[1]}."
     assert rows[2].text == texts[2] and rows[3].text == ""
     assert [pseudonym(kind, v, b"secret", undo=True)[1] for kind, v in zip(("email", "number", "number", "ip", "date"), new)] == values
+
+
+@pytest.mark.parametrize("value, kind", [
+    ("0171 2345678", "phone"), ("5551234567", "phone"), ("01712345678", "phone"), ("555 1234567", "phone"), ("00491712345678", "phone"),
+    ("1984-05-06", "date")])
+def test_short_forms_of_personal_data_are_replaced(spark, value, kind):
+    # All numbers and dates are made up for the test.
+    after = "T10:00" if kind == "date" else ""
+    hidden = pseudonymise(frame(spark, [f"x {value}{after} y"]), b"secret")
+    row = hidden.first()
+    assert value not in row.text and row.text.endswith(f"{after} y") and row.replaced == {kind: 1}
+    assert pseudonymise(hidden, b"secret", undo=True).first().text == f"x {value}{after} y"
+
+
+def test_other_numbers_stay(spark):
+    texts = ["pi is 3.141592653, not 0.123456789", "at 1700000000 s", "1984-05-06x", "no 123456789"]
+    assert [r.text for r in pseudonymise(frame(spark, texts), b"secret").orderBy("doc_id").collect()] == texts

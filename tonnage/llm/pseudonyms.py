@@ -25,10 +25,12 @@ ROUNDS = 8
 #: Candidates: mail addresses, then dates, IP addresses, phone and card numbers.
 FOUND = re.compile(
     r"(?P<email>(?<![\w.+-])[\w+-][\w.+-]{0,63}@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?<![\w.])(?:(?P<date>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w/-])"
+    r"|(?<![\w.])(?:(?P<date>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?=[Tt]\d\d|[^\w/-]|$)"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?P<number>(?:\+|\()?\d(?:[ ().-]{0,2}\d){8,18})(?!\w))"
 )
+#: Digits of a phone number that is known without its grouping: with a trunk or exit prefix, or ten digits with an area code.
+NATIONAL = re.compile("0[1-9][0-9]{7,10}|00[1-9][0-9]{8,12}|1?[2-9][0-9]{9}")
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
 
@@ -60,6 +62,11 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def number_class(digits: str) -> tuple[bool, bool]:
+    """What the digits alone say of a number: whether it can be a national phone number, and a card number."""
+    return bool(NATIONAL.fullmatch(digits)), 13 <= len(digits) <= 19 and digits[-1] == check_digit(digits[:-1])
+
+
 def refill(pattern: str, digits: str) -> str:
     """Put digits in the places of a text's digits."""
     left = iter(digits)
@@ -105,15 +112,26 @@ def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> tuple[str
             return None
         number = permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, kind, undo)
         return kind, ".".join(map(str, number.to_bytes(4, "big")))
-    if 13 <= len(digits) <= 19 and text[0] not in "+(" and digits[-1] == check_digit(digits[:-1]):
+    national, card = number_class(digits)
+    if card and not national and text[0] not in "+(":
         # The first digit names the card's network and stays.
-        size = 10 ** (len(digits) - 2)
-        new = digits[0] + str(permute(int(digits[1:-1]), size, key, f"card {digits[0]}", undo)).zfill(len(digits) - 2)
-        return "card", refill(text, new + check_digit(new))
-    if 9 <= len(digits) <= 15 and (text[0] in "+(" or len(re.findall(r"\d+", text)) in (3, 4)):
+        size, new = 10 ** (len(digits) - 2), digits
+        while True:
+            new = digits[0] + str(permute(int(new[1:-1]), size, key, f"card {digits[0]}", undo)).zfill(len(digits) - 2)
+            new += check_digit(new)
+            if number_class(new) == (national, card):
+                return "card", refill(text, new)
+    # One point between two groups makes a decimal number.
+    national_form = national and re.fullmatch(r"\d+(?:[ -]{1,2}\d+)?", text)
+    if 9 <= len(digits) <= 15 and (text[0] in "+(" or national_form or len(re.findall(r"\d+", text)) in (3, 4)):
         kept = len(digits) - 10 if text[0] == "+" and len(digits) > 10 else 0
         size = 10 ** (len(digits) - kept)
-        return "phone", refill(text, digits[:kept] + str(permute(int(digits[kept:]), size, key, "phone", undo)).zfill(len(digits) - kept))
+        new = digits
+        while True:
+            new = digits[:kept] + str(permute(int(new[kept:]), size, key, "phone", undo)).zfill(len(digits) - kept)
+            # A pseudonym of the same class is found again when it is undone.
+            if number_class(new) == (national, card):
+                return "phone", refill(text, new)
     return None
 
 
