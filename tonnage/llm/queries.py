@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tonnage.llm import warc
 from tonnage.llm.decontaminate import contaminated
+from tonnage.llm.divergence import source_divergence
 from tonnage.llm.exactdup import exact_duplicates
+from tonnage.llm.infill import fill_in_middle, restored
+from tonnage.llm.licenses import find_licenses
 from tonnage.llm.linededup import delete_repeated_lines
 from tonnage.llm.neardup import near_duplicates
 from tonnage.llm.pieces import encode_pieces
@@ -97,3 +100,26 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find the documents that hold benchmark items or edited copies of them."""
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the phrases that name a licence in every document, and label it by them and by whole notices."""
+    exact = F.filter("places", lambda place: place["exact"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+    starts = F.transform(exact, lambda place: place["start"])
+    return find_licenses(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(exact).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda place: place["score"])), F.lit(0.0)).alias("score"))
+
+
+def source_term_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the sources of each language by the terms of their documents."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training, and restore them."""
+    cut = fill_in_middle(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

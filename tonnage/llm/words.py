@@ -26,6 +26,9 @@ _KINDS[33:127] = 2
 _KINDS[[c for c in range(128) if chr(c).isalnum() or chr(c) == "_"]] = 1
 _KINDS[128:] = 1
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; equal values stay equal."""
@@ -76,6 +79,30 @@ def word_hashes(texts: pa.Array, symbols: bool = False, stem: int | None = None)
     return hashes, np.searchsorted(runs[is_word], offsets)
 
 
+def letter_runs(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Find the runs of ``letters`` (a flag for each byte) in every text, with only A to Z lower-cased.
+
+    Returns ``data`` (the bytes of all texts), the runs' ``starts``, ``ends`` and
+    ``hashes``, and ``first`` as ``word_hashes`` does.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]]
+    offsets = offsets - offsets[0]
+    if not len(data):
+        none = np.zeros(0, np.int64)
+        return data, none, none, none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64)
+    inside = letters[data]
+    edge = np.empty(len(data), bool)
+    edge[0] = True
+    np.not_equal(inside[1:], inside[:-1], out=edge[1:])
+    edge[offsets[offsets < len(data)]] = True
+    runs = np.flatnonzero(edge)
+    is_word = inside[runs]
+    starts, ends = runs[is_word], np.append(runs[1:], len(data))[is_word]
+    return data, starts, ends, mix(_run_hashes(data, runs, None)[is_word]), np.searchsorted(starts, offsets)
+
+
 def _run_hashes(data: np.ndarray, runs: np.ndarray, stem: int | None) -> np.ndarray:
     """A polynomial hash of each run of bytes, or of its first ones; ``runs`` are their starts."""
     ends = np.append(runs[1:], len(data))
