@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonnage.functions import paths as P
 from tonnage.operators import hierarchy as H
 from tonnage.operators import timeseries as TS
 from tonnage.operators.joins import bucket_counts, fan_out_join
@@ -36,7 +37,7 @@ class MaterialModel:
 
         With ``checkpoint`` the tables that several later stages start from
         (the leaves' target keys, from which leaves, grid and targeted
-        technologies follow, and the per-leaf resource sets) are written once
+        technologies follow, each leaf's node, and the nodes' resource sets) are written once
         under the session's checkpoint folder, so the plans built on them do
         not repeat the scans and shuffles that derive them, and the optimizer
         sees their real sizes.
@@ -57,22 +58,35 @@ class MaterialModel:
         return self.target_keys.select("path").distinct()
 
     @cached_property
-    def leaf_closure(self) -> DataFrame:
-        """(path, ancestor, depth) of every leaf."""
-        return H.closure(self.leaves)
+    def leaf_nodes(self) -> DataFrame:
+        """(path, node, years) of every leaf with coefficients on its path.
+
+        ``node`` is the deepest node there that holds any: all that a leaf
+        inherits depends on it alone.  ``years`` is the leaf's sorted grid.
+        """
+        years = self.target_keys.groupBy("path").agg(F.sort_array(F.collect_set("year")).alias("years"))
+        return self._solid(H.nearest_nodes(years, H.coefficient_nodes(self.tree)).join(years, "path"), "leaf-nodes")
+
+    @cached_property
+    def node_closure(self) -> DataFrame:
+        """(path, ancestor, depth) of every node that some leaf inherits from."""
+        return H.closure(self.leaf_nodes.select("node").distinct(), "node")
 
     @cached_property
     def ancestor_buckets(self) -> DataFrame:
-        """(ancestor, _buckets): leaves below each ancestor spread over buckets for hot-key joins."""
-        members = self.leaf_closure.withColumnRenamed("path", "leaf")
-        return bucket_counts(members, ["ancestor"], self.members_per_bucket)
+        """(ancestor, _buckets): nodes below each ancestor spread over buckets for hot-key joins."""
+        return bucket_counts(self.node_closure, ["ancestor"], self.members_per_bucket)
 
     @cached_property
     def hot_ancestors(self) -> bool:
-        """Whether some ancestor has more leaves than one bucket holds (then joins on it are bucketed)."""
+        """Whether some ancestor has more nodes than one bucket holds (then joins on it are bucketed)."""
         top = self.ancestor_buckets.agg(F.max("_buckets")).first()[0]
         return top is not None and top > 1
 
+    def _at_leaves(self, by_node: DataFrame) -> DataFrame:
+        """Give every leaf the rows of its node."""
+        return self.leaf_nodes.select("path", "node").join(by_node.withColumnRenamed("path", "node"), "node").drop("node")
+
     @cached_property
     def leaf_target_cells(self) -> DataFrame:
         """Target cells stored at leaves, repeats included."""
@@ -107,93 +121,95 @@ class MaterialModel:
         return H.dedupe_cells(self.tree.indicators, ["path", *FACTOR_KEYS], "factor", "factor")
 
     # --- inheritance ------------------------------------------------------
+    def _inherit(self, cells: DataFrame, keys: list[str], value: str) -> DataFrame:
+        return H.inherit(cells, self.node_closure, keys, value, self.members_per_bucket, self.ancestor_buckets, self.hot_ancestors)
+
+    @cached_property
+    def node_intensities(self) -> DataFrame:
+        """What holds at each node: (path, *keys, intensity, origin)."""
+        return self._inherit(self.intensity_cells, INTENSITY_KEYS, "intensity")
+
+    @cached_property
+    def node_factors(self) -> DataFrame:
+        return self._inherit(self.factor_cells, FACTOR_KEYS, "factor")
+
     @cached_property
     def inherited_intensities(self) -> DataFrame:
         """Every declared intensity key of every leaf, targeted or not."""
-        return H.inherit(self.intensity_cells, self.leaf_closure, INTENSITY_KEYS, "intensity",
-                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets,
-                         salt=self.hot_ancestors)
+        return self._at_leaves(self.node_intensities.drop("origin"))
 
     @cached_property
     def inherited_factors(self) -> DataFrame:
-        return H.inherit(self.factor_cells, self.leaf_closure, FACTOR_KEYS, "factor",
-                         members_per_bucket=self.members_per_bucket, buckets=self.ancestor_buckets,
-                         salt=self.hot_ancestors)
+        return self._at_leaves(self.node_factors.drop("origin"))
 
     @cached_property
-    def resource_sets(self) -> DataFrame:
-        """(path, resource, in_intensities, in_factors) for every resource declared on a leaf's path.
-
-        Both kinds of cells go through one bucketed ancestor join and one
-        aggregation, instead of one join per kind.
-        """
+    def node_resources(self) -> DataFrame:
+        """(path, resource, in_intensities, in_factors) for every resource declared on a node's path."""
         tagged = (self.tree.intensities.select("path", "resource", F.lit(True).alias("i"), F.lit(False).alias("f"))
                   .unionByName(self.tree.indicators.select("path", "resource", F.lit(False).alias("i"),
                                                            F.lit(True).alias("f")))
                   .groupBy("path", "resource").agg(F.bool_or("i").alias("i"), F.bool_or("f").alias("f")))
-        members = self.leaf_closure.withColumnRenamed("path", "leaf")
-        joined = fan_out_join(tagged.withColumnRenamed("path", "ancestor"), members, ["ancestor"], "leaf",
+        members = self.node_closure.withColumnRenamed("path", "member")
+        joined = fan_out_join(tagged.withColumnRenamed("path", "ancestor"), members, ["ancestor"], "member",
                               self.members_per_bucket, buckets=self.ancestor_buckets, salt=self.hot_ancestors)
-        return self._solid(joined.groupBy(F.col("leaf").alias("path"), "resource").agg(
-            F.bool_or("i").alias("in_intensities"), F.bool_or("f").alias("in_factors")), "resource-sets")
+        return self._solid(joined.groupBy(F.col("member").alias("path"), "resource").agg(
+            F.bool_or("i").alias("in_intensities"), F.bool_or("f").alias("in_factors")), "node-resources")
+
+    @cached_property
+    def common_node_resources(self) -> DataFrame:
+        return self.node_resources.filter("in_intensities AND in_factors").select("path", "resource")
 
     @cached_property
     def intensity_resources(self) -> DataFrame:
-        return self.resource_sets.filter("in_intensities").select("path", "resource")
+        return self._at_leaves(self.node_resources.filter("in_intensities").select("path", "resource"))
 
     @cached_property
     def factor_resources(self) -> DataFrame:
-        return self.resource_sets.filter("in_factors").select("path", "resource")
+        return self._at_leaves(self.node_resources.filter("in_factors").select("path", "resource"))
 
     @cached_property
     def common_resources(self) -> DataFrame:
-        return self.resource_sets.filter(F.col("in_intensities") & F.col("in_factors")).select("path", "resource")
+        return self._at_leaves(self.common_node_resources)
 
+    # --- series of anchors ------------------------------------------------
     @cached_property
-    def targeted_intensities(self) -> DataFrame:
-        """Inherited intensities of the techs targeted at each leaf and of its common resources.
+    def node_intensity_series(self) -> DataFrame:
+        """(path, category, specific, resource, anchors, has_base) of each node's common resources."""
+        series = TS.series_of(self.node_intensities, ["path", *TECH, "resource"], "intensity")
+        return series.join(self.common_node_resources, ["path", "resource"], "left_semi")
 
-        The join key includes the technology, so the root's cells are spread
-        over its technologies before any hot-key bucketing is needed.
-        """
-        members = self.leaf_closure.join(self.targeted_techs, "path")
-        inherited = H.inherit(self.intensity_cells, members, INTENSITY_KEYS, "intensity",
-                              join_keys=tuple(TECH), members_per_bucket=self.members_per_bucket,
-                              buckets=self.ancestor_buckets, salt=self.hot_ancestors)
-        return inherited.join(self.common_resources, ["path", "resource"], "left_semi")
+    @cached_property
+    def node_factor_series(self) -> DataFrame:
+        series = TS.series_of(self.node_factors, ["path", "resource", "indicator"], "factor")
+        return series.join(self.common_node_resources, ["path", "resource"], "left_semi")
 
     @cached_property
-    def common_factors(self) -> DataFrame:
-        return self.inherited_factors.join(self.common_resources, ["path", "resource"], "left_semi")
+    def targeted_series(self) -> DataFrame:
+        """Intensity series of the techs targeted at each leaf, with the leaf's ``years``."""
+        return self.leaf_nodes.join(self.targeted_techs, "path").join(
+            self.node_intensity_series.withColumnRenamed("path", "node"), ["node", *TECH])
 
     # --- resolved inputs ----------------------------------------------------
     @cached_property
     def resolved_intensities(self) -> DataFrame:
         """(path, year, category, specific, resource, intensity) on each leaf's grid."""
-        return TS.resolve_series(self.targeted_intensities, self.grid, ["category", "specific", "resource"], "intensity")
+        return TS.resolve_series(self.targeted_series, [*TECH, "resource"], "intensity")
 
     @cached_property
     def resolved_factors(self) -> DataFrame:
         """(path, year, resource, indicator, factor) on each leaf's grid."""
-        return TS.resolve_series(self.common_factors, self.grid, ["resource", "indicator"], "factor")
+        series = self.leaf_nodes.join(self.node_factor_series.withColumnRenamed("path", "node"), "node")
+        return TS.resolve_series(series, ["resource", "indicator"], "factor")
 
     # --- products -----------------------------------------------------------
     @cached_property
     def demand(self) -> DataFrame:
-        """Material demand: target * intensity where the tech has a target cell that year."""
-        return (
-            self.resolved_intensities.join(self.targets, ["path", "year", *TECH])
-            .select("path", "year", *TECH, "resource", (F.col("target") * F.col("intensity")).alias("demand"))
-        )
+        return demand_of(self.targets, self.resolved_intensities)
 
     @cached_property
     def results(self) -> DataFrame:
-        """Demand and its impact per indicator, one row each: impact = demand * factor, not summed over resources."""
-        return (
-            self.demand.join(self.resolved_factors, ["path", "year", "resource"])
-            .select("path", "year", "indicator", *TECH, "resource", "demand",
-                    (F.col("demand") * F.col("factor")).alias("impact"))
-        )
+        """Demand and its impact per indicator, one row each."""
+        return impacts_of(self.demand, self.resolved_factors)
 
     @cached_property
     def impacts(self) -> DataFrame:
@@ -212,33 +228,57 @@ class MaterialModel:
 
         The depth is null where all base cells on the leaf's path are blank.
         """
-        base = self.tree.intensities.filter("file_year = 0").groupBy(F.col("path").alias("ancestor"), *TECH, "resource").agg(
-            F.bool_or(F.col("intensity").isNotNull()).alias("filled"))
-        members = self.leaf_closure.join(self.targeted_techs, "path").withColumnRenamed("path", "leaf")
-        joined = fan_out_join(base, members, ["ancestor", *TECH], "leaf", self.members_per_bucket,
-                              buckets=self.ancestor_buckets, salt=self.hot_ancestors)
-        return joined.groupBy(F.col("leaf").alias("path"), *TECH, "resource").agg(
-            F.max(F.when(F.col("filled"), F.col("depth"))).alias("depth")
-        ).join(self.common_resources, ["path", "resource"], "left_semi")
+        base = F.get(F.filter("anchors", lambda a: a["file_year"] == 0), F.lit(0))
+        return self.targeted_series.filter("has_base").select("path", *TECH, "resource", P.depth(base["origin"]).alias("depth"))
 
     @cached_property
     def resolved_inputs(self) -> DataFrame:
-        """Targets, intensities and factors of every leaf-year in one long table."""
-        null = F.lit(None).cast("string")
-        t = self.targets.select(F.lit("target").alias("kind"), "path", "year", *TECH,
-                                null.alias("resource"), null.alias("indicator"), F.col("target").alias("value"))
-        i = self.resolved_intensities.select(F.lit("intensity").alias("kind"), "path", "year", *TECH, "resource",
-                                             null.alias("indicator"), F.col("intensity").alias("value"))
-        f = self.resolved_factors.select(F.lit("factor").alias("kind"), "path", "year", null.alias("category"),
-                                         null.alias("specific"), "resource", "indicator", F.col("factor").alias("value"))
-        return t.unionByName(i).unionByName(f)
+        return inputs_of(self.targets, self.resolved_intensities, self.resolved_factors)
 
     @cached_property
     def rebased(self) -> DataFrame:
-        """Inherited base intensities moved to each leaf's first grid year."""
-        base_keys = self.inherited_intensities.filter(F.col("file_year") == 0).select("path", *TECH, "resource")
-        placed = TS.place_anchors(self.inherited_intensities, self.grid, ["category", "specific", "resource"], "intensity")
-        first = placed.join(self.grid.filter("is_first").select("path", "year"), ["path", "year"], "left_semi")
-        return first.join(base_keys, ["path", *TECH, "resource"], "left_semi").select(
-            "path", "year", *TECH, "resource", "intensity", "from_base"
-        )
+        """Inherited base intensities moved to each leaf's first grid year, unless a yearly value stands there."""
+        series = TS.series_of(self.node_intensities, ["path", *TECH, "resource"], "intensity").filter("has_base")
+        first = self.leaf_nodes.join(series.withColumnRenamed("path", "node"), "node").withColumn("first", F.get("years", F.lit(0)))
+        own = F.get(F.filter("anchors", lambda a: a["file_year"] == F.col("first")), F.lit(0))
+        base = F.get(F.filter("anchors", lambda a: a["file_year"] == 0), F.lit(0))
+        return first.select("path", F.col("first").alias("year"), *TECH, "resource",
+                            F.coalesce(own["value"], base["value"]).alias("intensity"), own.isNull().alias("from_base"))
+
+    # --- keys of results ------------------------------------------------------
+    @cached_property
+    def demand_keys(self) -> DataFrame:
+        """(path, category, specific, year) with any demand row, found without computing demand."""
+        techs = self.node_intensity_series.select(F.col("path").alias("node"), *TECH).distinct()
+        return self.target_keys.join(self.leaf_nodes.select("path", "node"), "path").join(techs, ["node", *TECH], "left_semi").drop("node")
+
+    @cached_property
+    def impact_keys(self) -> DataFrame:
+        """(path, resource, indicator) of nodes whose leaves have any impact row, found without computing impacts."""
+        techs = self.leaf_nodes.join(self.targeted_techs, "path").select(F.col("node").alias("path"), *TECH).distinct()
+        used = self.node_intensity_series.join(techs, ["path", *TECH], "left_semi").select("path", "resource").distinct()
+        return self.node_factor_series.join(used, ["path", "resource"], "left_semi").select("path", "resource", "indicator")
+
+
+def demand_of(targets: DataFrame, intensities: DataFrame) -> DataFrame:
+    """Material demand: target * intensity where the tech has a target cell that year."""
+    return intensities.join(targets, ["path", "year", *TECH]).select(
+        "path", "year", *TECH, "resource", (F.col("target") * F.col("intensity")).alias("demand"))
+
+
+def impacts_of(demand: DataFrame, factors: DataFrame) -> DataFrame:
+    """Demand and its impact per indicator: impact = demand * factor, not summed over resources."""
+    return demand.join(factors, ["path", "year", "resource"]).select(
+        "path", "year", "indicator", *TECH, "resource", "demand", (F.col("demand") * F.col("factor")).alias("impact"))
+
+
+def inputs_of(targets: DataFrame, intensities: DataFrame, factors: DataFrame) -> DataFrame:
+    """Targets, intensities and factors of every leaf-year in one long table."""
+    null = F.lit(None).cast("string")
+    t = targets.select(F.lit("target").alias("kind"), "path", "year", *TECH, null.alias("resource"), null.alias("indicator"),
+                       F.col("target").alias("value"))
+    i = intensities.select(F.lit("intensity").alias("kind"), "path", "year", *TECH, "resource", null.alias("indicator"),
+                           F.col("intensity").alias("value"))
+    f = factors.select(F.lit("factor").alias("kind"), "path", "year", null.alias("category"), null.alias("specific"),
+                       "resource", "indicator", F.col("factor").alias("value"))
+    return t.unionByName(i).unionByName(f)

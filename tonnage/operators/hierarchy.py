@@ -1,9 +1,10 @@
 """The location tree: nodes, leaves, ancestor closure and cell inheritance.
 
 There is no tree object and no recursion: a path is exploded into its
-ancestors with array functions, and inheritance is an equi-join of each
-leaf's ancestors to the cells stored at those nodes followed by a per-key
-"deepest non-null value" aggregate.
+ancestors with array functions.  What a leaf inherits depends only on the
+deepest node on its path that holds coefficients.  So inheritance is worked out
+once per such node: an equi-join of its ancestors to the cells stored there,
+and the deepest non-null value per key.
 """
 
 from __future__ import annotations
@@ -72,6 +73,18 @@ def node_ancestors(nodes: DataFrame) -> DataFrame:
     )
 
 
+def coefficient_nodes(tree: StoredTree) -> DataFrame:
+    """(node) of every path that holds intensity or indicator cells, blank or not."""
+    return tree.intensities.select(F.col("path").alias("node")).unionByName(tree.indicators.select(F.col("path").alias("node"))).distinct()
+
+
+def nearest_nodes(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(path, node): the deepest of ``nodes`` on each path; paths without one are left out."""
+    above = closure(paths.select("path").distinct()).withColumnRenamed("ancestor", "node")
+    return above.join(nodes.select("node").distinct(), "node").groupBy("path").agg(
+        F.max_by("node", "depth").alias("node"))
+
+
 def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str) -> DataFrame:
     """One row per key; repeated equal values count once and two different numbers fail the job.
 
@@ -88,27 +101,22 @@ def dedupe_cells(cells: DataFrame, keys: list[str], value: str, what: str) -> Da
 
 def inherit(
     cells: DataFrame,
-    leaf_closure: DataFrame,
+    node_closure: DataFrame,
     keys: list[str],
     value: str,
-    join_keys: tuple[str, ...] = (),
     members_per_bucket: int = 256,
     buckets: DataFrame | None = None,
     salt: bool = True,
 ) -> DataFrame:
-    """Per leaf and key, the non-null value of the deepest node on the root-to-leaf path.
+    """Per node and key, the non-null value of the deepest node on the path from the root, and its ``origin``.
 
     ``cells`` holds one row per (path, *keys) with ``value`` (see
-    ``dedupe_cells``).  ``leaf_closure`` holds (path, ancestor, depth) and may
-    carry extra ``join_keys`` (for example the technologies targeted at the
-    leaf), which then also restrict the join.  A key all of whose cells are
-    blank resolves to null; zero is a value.
+    ``dedupe_cells``), ``node_closure`` (path, ancestor, depth).  A key all of
+    whose cells are blank resolves to null; zero is a value.
     """
     c = cells.withColumnRenamed("path", "ancestor")
-    members = leaf_closure.withColumnRenamed("path", "leaf")
-    joined = fan_out_join(c, members, ["ancestor", *join_keys], "leaf", members_per_bucket, buckets=buckets,
-                          salt=salt)
-    v = F.col(value)
-    return joined.groupBy(F.col("leaf").alias("path"), *keys).agg(
-        F.max_by(v, F.when(v.isNotNull(), F.col("depth")).otherwise(F.lit(-1))).alias(value)
-    )
+    members = node_closure.withColumnRenamed("path", "member")
+    joined = fan_out_join(c, members, ["ancestor"], "member", members_per_bucket, buckets=buckets, salt=salt)
+    given = F.when(F.col(value).isNotNull(), F.struct("depth", F.col(value).alias("value"), F.col("ancestor").alias("origin")))
+    return joined.groupBy(F.col("member").alias("path"), *keys).agg(F.max_by(given, given["depth"]).alias("given")).select(
+        "path", *keys, F.col("given.value").alias(value), F.col("given.origin").alias("origin"))

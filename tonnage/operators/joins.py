@@ -19,12 +19,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def bucket_counts(members: DataFrame, keys: list[str], members_per_bucket: int = 256,
-                  max_buckets: int = 4096) -> DataFrame:
+def bucket_counts(members: DataFrame, keys: list[str], members_per_bucket: int = 256) -> DataFrame:
     """(*keys, _buckets): how many buckets each key's members are spread over."""
     counts = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_members"))
-    return counts.select(*keys, F.least(F.lit(max_buckets), F.greatest(
-        F.lit(1), F.ceil(F.col("_n_members") / F.lit(members_per_bucket)))).cast("int").alias("_buckets"))
+    return counts.select(*keys, F.ceil(F.col("_n_members") / F.lit(members_per_bucket)).cast("int").alias("_buckets"))
 
 
 def fan_out_join(
@@ -33,18 +31,19 @@ def fan_out_join(
     keys: list[str],
     member_col: str,
     members_per_bucket: int = 256,
-    max_buckets: int = 4096,
     buckets: DataFrame | None = None,
     salt: bool = True,
 ) -> DataFrame:
     """Inner join ``cells`` to ``members`` on ``keys`` where one key may be shared by very many members.
 
-    Every leaf of a location tree joins the root's cells, so a plain shuffle
-    join would send root cells times all leaves through one task.  Here each
+    Every node of a location tree joins the root's cells, so a plain shuffle
+    join would send root cells times all nodes through one task.  Here each
     key gets ``ceil(members / members_per_bucket)`` buckets: a member falls
     in the bucket given by a hash of ``member_col``, and the key's cells are
     copied once per bucket.  The output of a hot key is then spread over
     many tasks while cold keys keep a single bucket and are not copied.
+    Only keys with several buckets are looked up, and these are few, so that
+    the members of a hot key are spread without meeting in one task first.
 
     ``salt=False`` is a plain join, for callers that know no key is hot.
     ``buckets`` may give precomputed (key columns..., _buckets) for a prefix
@@ -53,12 +52,12 @@ def fan_out_join(
     """
     if not salt:
         return cells.join(members, keys)
-    counts = buckets if buckets is not None else bucket_counts(members, keys, members_per_bucket, max_buckets)
+    counts = buckets if buckets is not None else bucket_counts(members, keys, members_per_bucket)
     bucket_keys = [k for k in keys if k in counts.columns]
-    salted_members = members.join(counts, bucket_keys).withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col(member_col)), F.col("_buckets")).cast("int")
-    ).drop("_buckets")
-    salted_cells = cells.join(counts, bucket_keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
-    ).drop("_buckets")
+    hot = broadcast_if_small(counts.filter("_buckets > 1"))
+    n = F.coalesce("_buckets", F.lit(1))
+    salted_members = members.join(hot, bucket_keys, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col(member_col)), n).cast("int")).drop("_buckets")
+    salted_cells = cells.join(hot, bucket_keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("_buckets")
     return salted_cells.join(salted_members, keys + ["_salt"]).drop("_salt")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnage.operators.joins import fan_out_join
-
 META = ["description", "material_unit", "production_unit"]
 
 
@@ -26,16 +24,19 @@ def node_tech_metadata(intensities: DataFrame) -> DataFrame:
     )
 
 
-def leaf_tech_metadata(node_meta: DataFrame, leaf_closure: DataFrame, targeted_techs: DataFrame) -> DataFrame:
-    """Per leaf and targeted tech: each column from the deepest node on the path where it is non-null."""
-    members = leaf_closure.join(targeted_techs, "path").withColumnRenamed("path", "leaf")
-    cells = node_meta.withColumnRenamed("path", "ancestor")
-    joined = fan_out_join(cells, members, ["ancestor", "category", "specific"], "leaf")
+def leaf_tech_metadata(node_meta: DataFrame, node_closure: DataFrame, leaf_nodes: DataFrame, targeted_techs: DataFrame) -> DataFrame:
+    """Per leaf and targeted tech: each column from the deepest node on the path where it is non-null.
+
+    This is worked out once per node that leaves inherit from (``node_closure``
+    and ``leaf_nodes`` of the model).
+    """
     picks = [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("depth").alias("d"), F.col(c).alias("v")))).alias(c)
              for c in META]
-    inherited = joined.groupBy(F.col("leaf").alias("path"), "category", "specific").agg(*picks).select(
+    by_node = node_closure.withColumnRenamed("path", "node").join(
+        node_meta.withColumnRenamed("path", "ancestor"), "ancestor").groupBy("node", "category", "specific").agg(*picks)
+    return targeted_techs.join(leaf_nodes.select("path", "node"), "path", "left").join(
+        by_node, ["node", "category", "specific"], "left").select(
         "path", "category", "specific", *[F.col(f"{c}.v").alias(c) for c in META])
-    return targeted_techs.join(inherited, ["path", "category", "specific"], "left")
 
 
 def global_tech_metadata(leaf_meta: DataFrame) -> DataFrame:

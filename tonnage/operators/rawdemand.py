@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnage.operators.hierarchy import closure
+from tonnage.operators.hierarchy import closure, nearest_nodes
 from tonnage.operators.joins import broadcast_if_small
 
 TECH = ["category", "specific"]
@@ -25,13 +25,6 @@ def inherited_by_node(intensities: DataFrame) -> DataFrame:
         F.max_by("intensity", "depth").alias("intensity"))
 
 
-def nearest_nodes(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(path, node): the deepest of ``nodes`` on each path; paths without one are left out."""
-    above = closure(paths.select("path").distinct()).withColumnRenamed("ancestor", "node")
-    return above.join(broadcast_if_small(nodes.select("node").distinct()), "node").groupBy("path").agg(
-        F.max_by("node", "depth").alias("node"))
-
-
 def demand_of_targets(targets: DataFrame, inherited: DataFrame, factors: DataFrame) -> DataFrame:
     """Demand of every target for each resource that has factors: target * inherited intensity."""
     known = inherited.join(broadcast_if_small(factors.select("resource").distinct()), "resource", "left_semi")

@@ -4,13 +4,15 @@ A leaf's grid is the set of years its target cells name.  Coefficient cells
 are anchors at their file year; base cells (file year 0) are anchored at the
 leaf's first grid year.  Anchors outside the grid are ignored, values between
 two anchors are interpolated linearly in the year, the last anchor is held and
-years before the first anchor stay null.  The interpolation is a window over
-each series ordered by year.
+years before the first anchor stay null.
+
+A series carries its few anchors as an array, and a leaf its years.  So values
+are worked out within a row, without sorting or moving the years of a series.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,58 +25,48 @@ def year_grid(leaf_targets: DataFrame) -> DataFrame:
     )
 
 
-def place_anchors(inherited: DataFrame, grid: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Anchor candidates at grid years: base cells move to the leaf's first year.
+def series_of(inherited: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(*keys, anchors, has_base): the values that each series has in some file, by file year.
 
-    Returns (path, *keys, year, value, from_base): one row per series and grid
-    year that has a candidate.  A non-null yearly value at the first year wins
-    over the base value; otherwise the base value (possibly null) is kept.
+    ``inherited`` holds one row per key and file year, with the ``origin`` of
+    its value.  ``has_base`` tells whether a base file declares the series,
+    even if its cell is blank.
     """
-    first = grid.select("path", "first_year").distinct()
-    x = inherited.join(first, "path").withColumn(
-        "year", F.when(F.col("file_year") == 0, F.col("first_year")).otherwise(F.col("file_year"))
-    )
-    x = x.join(grid.select("path", "year"), ["path", "year"], "left_semi")
-    v = F.col(value)
-    is_base = F.col("file_year") == 0
-    priority = F.when(~is_base & v.isNotNull(), F.lit(2)).when(is_base, F.lit(1)).otherwise(F.lit(0))
-    return x.groupBy("path", *keys, "year").agg(
-        F.max_by(F.struct(v.alias("v"), is_base.alias("b")), priority).alias("_pick")
-    ).select("path", *keys, "year", F.col("_pick.v").alias(value), F.col("_pick.b").alias("from_base"))
+    anchor = F.struct("file_year", F.col(value).alias("value"), "origin")
+    return inherited.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), anchor))).alias("anchors"),
+        F.bool_or(F.col("file_year") == 0).alias("has_base"))
 
 
-def interpolate(dense: DataFrame, keys: list[str], anchor: str, out: str) -> DataFrame:
-    """Fill ``out`` for every row of ``dense`` (path, *keys, year, anchor).
+def placed_anchors(anchors: Column, years: Column) -> Column:
+    """The anchors at years of the grid, ordered by ``year``; the base value stands at the first year unless that has its own."""
+    yearly = F.filter(anchors, lambda a: (a["file_year"] != 0) & F.array_contains(years, a["file_year"]))
+    first = F.get(years, F.lit(0))
+    given = F.coalesce(F.get(yearly, F.lit(0))["file_year"] == first, F.lit(False))
+    base = F.filter(anchors, lambda a: (a["file_year"] == 0) & ~given)
+    return F.transform(F.concat(base, yearly), lambda a: F.struct(
+        F.when(a["file_year"] == 0, first).otherwise(a["file_year"]).alias("year"), a["value"].alias("value"),
+        a["file_year"].alias("file_year"), a["origin"].alias("origin")))
 
-    The anchor if present; null before the first anchor; the last anchor after
-    the last one; otherwise v0 + (v1 - v0) * (y - y0) / (y1 - y0).
-    """
-    order = Window.partitionBy("path", *keys).orderBy("year")
-    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    a = F.col(anchor)
-    point = F.when(a.isNotNull(), F.struct(F.col("year").cast("double").alias("y"), a.alias("v")))
-    prev = F.last(point, ignorenulls=True).over(before)
-    nxt = F.first(point, ignorenulls=True).over(after)
-    y = F.col("year").cast("double")
-    filled = (
-        F.when(a.isNotNull(), a)
-        .when(prev.isNull(), F.lit(None).cast("double"))
-        .when(nxt.isNull(), prev["v"])
-        .otherwise(prev["v"] + (nxt["v"] - prev["v"]) * (y - prev["y"]) / (nxt["y"] - prev["y"]))
-    )
-    return dense.withColumn(out, filled)
 
+def neighbours(points: Column, year: Column) -> tuple[Column, Column]:
+    """The last placed anchor up to a year and the first one from it on; null where there is none."""
+    return (F.try_element_at(F.filter(points, lambda p: p["year"] <= year), F.lit(-1)),
+            F.get(F.filter(points, lambda p: p["year"] >= year), F.lit(0)))
 
-def resolve_series(inherited: DataFrame, grid: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Dense values of every declared series of a leaf at every year of its grid.
 
-    ``inherited`` holds (path, file_year, *keys, value): the inherited cells
-    of each leaf.  The result has (path, year, *keys, value).
-    """
-    anchors = place_anchors(inherited, grid, keys, value).filter(F.col(value).isNotNull())
-    series = inherited.select("path", *keys).distinct()
-    dense = series.join(grid.select("path", "year"), "path").join(
-        anchors.select("path", *keys, "year", F.col(value).alias("_anchor")), ["path", *keys, "year"], "left"
-    )
-    return interpolate(dense, keys, "_anchor", value).select("path", "year", *keys, value)
+def interpolated(before: Column, after: Column, year: Column) -> Column:
+    """The value between two anchors; the earlier one's if it is the last, null without an earlier one."""
+    y0, y1, y = (c.cast("double") for c in (before["year"], after["year"], year))
+    return F.when(after.isNull() | (y0 == y), before["value"]).otherwise(
+        before["value"] + (after["value"] - before["value"]) * (y - y0) / (y1 - y0))
+
+
+def resolve_series(series: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(path, year, *keys, value) for every year of the grid; ``series`` has ``anchors`` and the leaf's ``years``."""
+    points = series.withColumn("points", placed_anchors(F.col("anchors"), F.col("years")))
+
+    def at(year: Column) -> Column:
+        return F.struct(year.alias("year"), interpolated(*neighbours(F.col("points"), year), year).alias(value))
+
+    return points.select("path", *keys, F.inline(F.transform("years", at))).select("path", "year", *keys, value)

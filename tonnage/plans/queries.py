@@ -208,7 +208,7 @@ def co2_by_material_year(spark: SparkSession, root: str) -> DataFrame:
 
 def result_catalog(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return R.result_catalog(m.demand, m.resource_impacts, m.grid)
+    return R.result_catalog(m.demand_keys, m.impact_keys, m.grid)
 
 
 def slice_results(spark: SparkSession, root: str, years=None, paths=None, indicator=None) -> DataFrame:
@@ -286,7 +286,7 @@ def node_tech_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def leaf_tech_metadata(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return M.leaf_tech_metadata(M.node_tech_metadata(m.tree.intensities), m.leaf_closure, m.targeted_techs)
+    return M.leaf_tech_metadata(M.node_tech_metadata(m.tree.intensities), m.node_closure, m.leaf_nodes, m.targeted_techs)
 
 
 def global_tech_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +297,7 @@ def global_tech_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def check_units(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return V.check_units(m.tree, m.leaf_closure)
+    return V.check_units(m.tree, m.node_closure, m.leaf_nodes)
 
 
 def check_yearly_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -306,12 +306,12 @@ def check_yearly_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_base_present(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return V.check_base_present(m.tree, m.leaves, m.leaf_closure)
+    return V.check_base_present(m.tree, m.leaves, m.node_closure, m.leaf_nodes)
 
 
 def check_target_techs(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return V.check_target_techs(m.targeted_techs, m.leaf_closure, m.tree.intensities)
+    return V.check_target_techs(m.targeted_techs, m.node_closure, m.leaf_nodes, m.tree.intensities)
 
 
 def check_indicator_names(spark: SparkSession, root: str) -> DataFrame:

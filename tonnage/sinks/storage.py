@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tonnage.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,10 +72,22 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def write_findings(df: DataFrame, folder: str, what: str) -> None:
     """Write all findings of a job as a table and log where they are and how many, if there are any."""
-    df.write.mode("errorifexists").parquet(folder)
-    count = df.sparkSession.read.parquet(folder).count()
-    if count:
-        log.warning("%d %s: see %s", count, what, folder)
+    found = Observation()
+    df.observe(found, F.count(F.lit(1)).alias("count")).write.mode("errorifexists").parquet(folder)
+    if found.get["count"]:
+        log.warning("%d %s: see %s", found.get["count"], what, folder)
+
+
+def write_once(df: DataFrame, folder: str, *partitions: str) -> DataFrame:
+    """Write a table to a new folder and return it read back, so that whatever uses it doesn't compute it again."""
+    df.write.mode("errorifexists").partitionBy(*partitions).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def at_once(*jobs: Callable[[], T]) -> list[T]:
+    """Run independent jobs at the same time, so that small stages of one fill cores that another leaves idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [running.result() for running in [pool.submit(job) for job in jobs]]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
