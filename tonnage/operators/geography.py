@@ -125,3 +125,20 @@ def check_country_sets(country_sets: DataFrame, countries: DataFrame, expanded:
     ).filter(F.col("n") > 1).select(
         F.lit("overlap").alias("check"), F.lit("error").alias("severity"), "set_name", F.col("name").alias("detail"))
     return unknown.unionByName(overlap)
+
+
+def suggest_names(unplaced: DataFrame, paths: DataFrame, country_sets: DataFrame) -> DataFrame:
+    """The closest known name for every location that no tree node stands for: (source, value, n_rows, suggestion, distance).
+
+    ``distance`` counts the characters to insert, delete or replace, case and
+    surrounding spaces aside; equal distances go to the smallest name.  Names of
+    aliases are known to the materials database only.  The known names are a
+    lookup list, so each value is compared with all of them where it stands.
+    """
+    names = paths.filter("identifier_kind = 'name'").select(F.col("identifier").alias("name"), F.lit(False).alias("alias")).unionByName(
+        country_sets.filter("kind = 'alias'").select(F.col("member").alias("name"), F.lit(True).alias("alias")))
+    known = names.agg(F.collect_set(F.struct("name", _fold("name").alias("folded"), "alias"))).scalar()
+    listed = unplaced.select("source", "value", "n_rows", _fold("value").alias("folded"), known.alias("known"))
+    usable = F.filter("known", lambda n: ~n["alias"] | (F.col("source") == "material_db"))
+    closest = F.array_min(F.transform(usable, lambda n: F.struct(F.levenshtein("folded", n["folded"]).alias("distance"), n["name"].alias("name"))))
+    return listed.select("source", "value", "n_rows", closest["name"].alias("suggestion"), closest["distance"].alias("distance"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tonnage.functions import paths as P
 from tonnage.functions import units as U
 from tonnage.operators import adapters as A
+from tonnage.operators import audits as AU
 from tonnage.operators import dataset as D
 from tonnage.operators import geography as G
 from tonnage.operators import hierarchy as H
@@ -261,6 +262,30 @@ def tech_impact_intensity(spark: SparkSession, root: str) -> DataFrame:
     return R.tech_impact_intensity(m.resolved_intensities, m.resolved_factors)
 
 
+def explain_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of material demand with the stored cells that it rests on."""
+    return AU.explain_demand(_m(spark, root))
+
+
+def demand_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each change in demand comes from production, and how much from changing intensities."""
+    m = _m(spark, root)
+    return AU.demand_change_drivers(m.resolved_intensities, m.targets)
+
+
+def materials_update_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Material demand as stored, and as it would be if the materials database replaced the base intensities.
+
+    Targeted technologies that the database leaves without intensities are
+    written out beside it.
+    """
+    inputs = Inputs.shared(spark, root)
+    old, new = inputs.model, AU.with_base_intensities(inputs.model, inputs.material_intensities)
+    lost = V.check_target_techs(new.targeted_techs, new.node_closure, new.leaf_nodes, new.tree.intensities)
+    storage.write_findings(lost, storage.scratch_folder(spark, "findings/without-intensities"), "targeted technologies would lose all intensities")
+    return AU.compare_demand(old.demand, new.demand)
+
+
 def approx_demand_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_demand_quantiles(_m(spark, root).demand)
 
@@ -355,6 +380,12 @@ def unknown_locations(spark: SparkSession, root: str) -> DataFrame:
     return Inputs.shared(spark, root).unplaced_locations
 
 
+def suggest_location_names(spark: SparkSession, root: str) -> DataFrame:
+    """The closest known name for every location that can't be placed, to correct it at the source."""
+    inputs = Inputs.shared(spark, root)
+    return G.suggest_names(inputs.unplaced_locations, inputs.country_paths, inputs.table("country_sets"))
+
+
 def build_tech_map(spark: SparkSession, root: str) -> DataFrame:
     return Inputs.shared(spark, root).tech_map
 
