@@ -10,6 +10,7 @@ from tonnage.operators import technologies as T
 from tonnage.operators import validation as V
 from tonnage.plans.catalog import Inputs
 from tonnage.plans.run import tree_findings
+from tonnage.sinks import storage
 
 
 def quality_findings(inputs: Inputs) -> DataFrame:
@@ -40,10 +41,9 @@ def quality_findings(inputs: Inputs) -> DataFrame:
             .unionByName(mismatched).unionByName(non_leaf).distinct())
 
 
-def write_quality_report(inputs: Inputs, dest: str) -> DataFrame:
-    """Write the report, then fail when it holds an error."""
-    report = quality_findings(inputs)
-    report.write.mode("errorifexists").parquet(dest)
-    written = inputs.spark.read.parquet(dest)
-    V.raise_on_errors(written, what="quality report")
+def write_quality_report(inputs: Inputs, dest: str, strict: bool = True) -> DataFrame:
+    """Write the report, then fail when it holds an error, unless ``strict`` is off."""
+    written = storage.write_once(quality_findings(inputs), dest)
+    if strict:
+        V.raise_on_errors(written, what="quality report")
     return written

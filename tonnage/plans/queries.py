@@ -23,8 +23,12 @@ from tonnage.operators import reports as R
 from tonnage.operators import reviews as RV
 from tonnage.operators import technologies as T
 from tonnage.operators import validation as V
+from tonnage.operators import upsert as UP
+from tonnage.plans import jobs
 from tonnage.plans.catalog import Inputs
+from tonnage.plans.quality import write_quality_report
 from tonnage.sinks import storage
+from tonnage.sinks.versions import merge_submissions
 
 
 def _m(spark: SparkSession, root: str):
@@ -42,8 +46,11 @@ def leaf_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_stored_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Node table of the stored tree: every node and ancestor with parent, depth and flags."""
-    return H.node_table(Inputs.shared(spark, root).tree)
+    """Node table of the stored tree: every node and ancestor with parent, depth and flags.
+
+    The load also writes the canonical tables and all findings; errors don't stop it here.
+    """
+    return jobs.load_tree_job(spark, root, storage.scratch_folder(spark, "stored-tree"), strict=False)
 
 
 def node_ancestors(spark: SparkSession, root: str) -> DataFrame:
@@ -417,7 +424,8 @@ def unpivot_iam_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materials_db_intensities(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs.shared(spark, root).material_intensities
+    """Base intensity cells of the materials database, as written per node."""
+    return jobs.materials_job(spark, root, storage.scratch_folder(spark, "intensities"))
 
 
 def review_materials_update(spark: SparkSession, root: str) -> DataFrame:
@@ -434,28 +442,32 @@ def world_total_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materials_factor_import(spark: SparkSession, root: str) -> DataFrame:
-    return A.materials_factor_import(Inputs.shared(spark, root).table("material_factors"))
+    """Root factor cells of the factor sheet, as written."""
+    factors = A.materials_factor_import(Inputs.shared(spark, root).table("material_factors"))
+    return storage.write_once(factors, storage.scratch_folder(spark, "factors"))
 
 
 def energy_model_targets(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs.shared(spark, root).energy_targets()
+    return jobs.adapter_job(spark, root, "energy", storage.scratch_folder(spark, "energy-targets"))
 
 
 def tiam_targets(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs.shared(spark, root).tiam_targets()
+    return jobs.adapter_job(spark, root, "tiam", storage.scratch_folder(spark, "tiam-targets"))
 
 
 def iamc_targets(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs.shared(spark, root).iamc_targets()
+    return jobs.adapter_job(spark, root, "iamc", storage.scratch_folder(spark, "iamc-targets"))
 
 
 def assemble_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return D.assemble_targets(Inputs.shared(spark, root).target_sources())
+    """Targets of all sources combined, as written with their labels."""
+    return jobs.assemble_job(spark, root, storage.scratch_folder(spark, "dataset"))
 
 
 def label_dataset_paths(spark: SparkSession, root: str) -> DataFrame:
     """Location and dimensions of every path of the assembled dataset."""
-    return D.label_paths(assemble_dataset(spark, root).select("path", "source").distinct(), D.SOURCE_LABELS)
+    cells = D.assemble_targets(Inputs.shared(spark, root).target_sources())
+    return D.label_paths(cells.select("path", "source").distinct(), D.SOURCE_LABELS)
 
 
 def check_source_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -477,15 +489,13 @@ def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.02) ->
 # checkpoint folder and return what they wrote, read back.
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every data-quality finding of a load and run as (check, severity, path, detail)."""
-    from tonnage.plans.quality import quality_findings
-    return quality_findings(Inputs.shared(spark, root))
+    """Every data-quality finding of a load and run as (check, severity, path, detail), as written."""
+    return write_quality_report(Inputs.shared(spark, root), storage.scratch_folder(spark, "quality-report"), strict=False)
 
 
 def demand_from_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Material demand computed from the raw databases and model results, without the stored tree."""
-    from tonnage.plans.jobs import raw_demand_job
-    return raw_demand_job(Inputs.shared(spark, root), storage.scratch_folder(spark, "raw-demand"))
+    return jobs.raw_demand_job(Inputs.shared(spark, root), storage.scratch_folder(spark, "raw-demand"))
 
 
 def export_resolved_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -513,6 +523,11 @@ def export_tree_files(spark: SparkSession, root: str) -> DataFrame:
                                                 "indicator", F.col("factor").alias("value"))))
 
 
+def reload_saved_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Every energy-model scenario saved as a dataset folder and loaded back with its labels and units."""
+    return jobs.save_scenarios_job(Inputs.shared(spark, root), storage.scratch_folder(spark, "datasets"))
+
+
 def resume_demand_run(spark: SparkSession, root: str) -> DataFrame:
     """Bucketed, restartable demand run; returns the demand of all finished buckets."""
     from tonnage.plans.run import resume_material_demand
@@ -521,10 +536,9 @@ def resume_demand_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_scenario_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Latest submission of every assessment-model series merged into a targets table."""
-    from tonnage.operators import upsert as UP
+    """Latest submission of every assessment-model series merged into a new targets table."""
     rows = Inputs.shared(spark, root).table("iam_results")
-    table = UP.to_long(UP.latest_rows(rows, UP.IAM_SERIES_KEY), UP.IAM_SERIES_KEY, ["unit"], markers=False)
+    table = merge_submissions(rows, storage.scratch_folder(spark, "submissions"))
     return table.select(*UP.IAM_SERIES_KEY, "year", "value", "unit", "row_id", "submitted_at")
 
 

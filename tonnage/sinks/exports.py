@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tonnage.functions.paths import build_path
+from tonnage.operators.dataset import TAIL_LABELS, resolve_labels
 from tonnage.sinks import storage
 from tonnage.sources.tables import StoredTree
 
@@ -72,6 +74,16 @@ def _write_text(target: str, text: str) -> None:
     filesystem.move(tmp, location)
 
 
+def _metadata(cells: pd.DataFrame) -> pd.DataFrame:
+    """One row per technology; two different descriptions or units are an error."""
+    columns = ["description", "material_unit", "production_unit"]
+    groups = cells.groupby(["category", "specific"])[columns]
+    differ = (groups.nunique() > 1).any(axis=1)
+    if differ.any():
+        raise ValueError(f"conflicting descriptions or units at {cells['path'].iloc[0]} for {differ[differ].index[0]}")
+    return groups.first()
+
+
 def _wide(cells: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     """One row per existing key and one column per ``column``; two different values for a cell are an error."""
     cell = cells.groupby([*keys, "column"])["value"]
@@ -82,11 +94,12 @@ def _wide(cells: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return wide[sorted(wide.columns)]
 
 
-def export_tree_files(spark: SparkSession, tree: StoredTree, dest: str) -> DataFrame:
-    """Write every (node, kind, year) as one wide CSV file, plus ``metadata.json``.
+def export_tree_files(spark: SparkSession, tree: StoredTree, dest: str, labels: dict | None = None) -> DataFrame:
+    """Write every (node, kind, year) as one wide CSV file, plus the dataset's labels in ``metadata.json``.
 
     Each file is written by the task holding its cells (a grouped map); the
-    result lists the files written.
+    result lists the files written.  Without ``labels`` the last path segments
+    name model, scenario and parameter.
     """
     if not storage.is_empty_or_missing(spark, dest):
         raise DestinationNotEmpty(f"destination is not empty: {dest}")
@@ -112,8 +125,7 @@ def export_tree_files(spark: SparkSession, tree: StoredTree, dest: str) -> DataF
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         kind, path, year = pdf["kind"].iloc[0], pdf["path"].iloc[0], int(pdf["year"].iloc[0])
         if kind == "intensities":
-            meta = pdf.groupby(["category", "specific"])[["description", "material_unit", "production_unit"]].first()
-            out = meta.join(_wide(pdf, ["category", "specific"])).reset_index()
+            out = _metadata(pdf).join(_wide(pdf, ["category", "specific"])).reset_index()
             out.columns = INTENSITY_HEADER + list(out.columns[5:])
         elif kind == "indicators":
             out = _wide(pdf, ["category"]).reset_index()
@@ -128,11 +140,36 @@ def export_tree_files(spark: SparkSession, tree: StoredTree, dest: str) -> DataF
 
     written = cells.groupBy("kind", "path", "year").applyInPandas(write_group, FILE_RESULT)
     written = written.checkpoint()
-    storage.touch(spark, dest.rstrip("/") + "/metadata.json",
-                  json.dumps({"main_label": "Location", "tail_labels": ["Model", "Scenario", "Parameter"]}))
+    storage.touch(spark, dest.rstrip("/") + "/metadata.json", json.dumps(labels or resolve_labels(tail_labels=TAIL_LABELS)))
     return written
 
 
+def export_datasets(spark: SparkSession, trees: StoredTree, names: DataFrame, dest: str, labels: dict) -> DataFrame:
+    """Save many datasets at once, each in a folder of its own below ``dest``, and list the files written.
+
+    All cells have a ``dataset`` column, whose values ``names`` lists.  A
+    dataset's ``metadata.json`` holds its labels and its exact ``name``.
+    """
+    placed = lambda cells: cells.withColumn("path", build_path(F.concat(F.lit("/"), dataset_folder()), F.substr("path", F.lit(2)))).withColumn(
+        "path", F.regexp_replace("path", "/$", "")).drop("dataset")
+    files = export_tree_files(spark, StoredTree(placed(trees.targets), placed(trees.intensities), placed(trees.indicators)), dest, labels)
+    dest_uri = storage.qualified(spark, dest)
+
+    def describe(batches):
+        for pdf in batches:
+            for name, folder in zip(pdf["dataset"], pdf["folder"]):
+                _write_text(f"{dest_uri}/{folder}/metadata.json", json.dumps({"name": name, **labels}))
+            yield pdf[["dataset"]]
+
+    names.select("dataset", dataset_folder().alias("folder")).distinct().mapInPandas(describe, "dataset string").count()
+    return files
+
+
+def dataset_folder() -> F.Column:
+    """A folder name for any text: its plain characters and a hash that tells it from others."""
+    return F.concat_ws("-", F.regexp_replace("dataset", "[^A-Za-z0-9]+", "-"), F.substring(F.sha2("dataset", 256), 1, 12))
+
+
 def write_partitioned(df: DataFrame, dest: str, keys: list[str], fmt: str = "csv") -> None:
     """Write ``df`` split into one folder per value of ``keys`` (the key columns leave the files).
 

@@ -71,7 +71,7 @@ def _parse(root: str):
                     "material_unit": long.get("Material Unit"),
                     "production_unit": long.get("Production Unit"),
                     "column": long["column"],
-                    "value": pd.to_numeric(long["text"]),
+                    "value": long["text"].astype(float),
                 })
                 rows.append(out)
             if rows:
@@ -101,3 +101,15 @@ def read_tree_files(spark: SparkSession, root: str, kinds: tuple[str, ...] = ("i
         "path", "file_year", F.col("category").alias("resource"), F.col("column").alias("indicator"),
         F.col("value").alias("factor"))
     return StoredTree(targets, intensities, indicators)
+
+
+def read_datasets(spark: SparkSession, root: str) -> tuple[StoredTree, DataFrame]:
+    """Read all datasets saved in folders of their own below ``root``.
+
+    Returns their cells, with a first path segment that names the dataset's
+    folder, and (folder, name, main_label, tail_labels) of each.
+    """
+    found = spark.read.schema("name string, main_label string, tail_labels array<string>").option("multiLine", True).json(
+        f"{root.rstrip('/')}/*/metadata.json")
+    return read_tree_files(spark, root), found.select(
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"), "name", "main_label", "tail_labels")

@@ -1,115 +1,69 @@
 """Material demand kept up to date while stored target cells arrive as a stream.
 
 Intensity and indicator cells are static.  Every micro-batch of target cells
-is appended under its batch id.  The leaves whose targets changed, and the
-nodes that became or stopped being leaves, are recomputed.  Demand is kept in
-leaf-hash buckets, each bucket in folders versioned by batch id: a batch
-writes a new version only of the buckets holding changed leaves, carrying the
-other leaves of those buckets over unchanged.  Every folder is staged and
-renamed into place, and a replayed batch skips what it already published.
+is added to a table under its batch id.  The leaves whose targets changed, and
+the nodes that became or stopped being leaves, are recomputed, and their demand
+is added as one version of the demand table.  A replayed batch finds its
+version there and skips it.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonnage.operators import hierarchy as H
 from tonnage.operators.calculate import MaterialModel
 from tonnage.plans.run import DEMAND_COLUMNS
-from tonnage.sinks import storage
-from tonnage.sources.tables import StoredTree, canonical_targets
+from tonnage.sinks import storage, versions
+from tonnage.sources.tables import TARGET_COLUMNS, StoredTree, canonical_targets
 from tonnage.streaming.latest import stream_path
 
 EMPTY_TARGETS = "path string, category string, specific string, year int, target double"
 EMPTY_DEMAND = "path string, year int, category string, specific string, resource string, demand double"
-EMPTY_TARGETS_COLUMNS = ["path", "category", "specific", "year", "target"]
-
-
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("path")), F.lit(n)).cast("int")
-
-
-def _publish(spark: SparkSession, df: DataFrame, base: str, final: str) -> None:
-    if storage.exists(spark, final):
-        return
-    staging = f"{base}/staging/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    storage.rename(spark, staging, final)
 
 
-def _targets(spark: SparkSession, base: str, upto: int | None = None) -> DataFrame:
-    names = [n for n in storage.list_names(spark, f"{base}/targets") if n.startswith("batch=")]
-    if upto is not None:
-        names = [n for n in names if int(n.split("=")[1]) <= upto]
-    if not names:
-        return spark.createDataFrame([], EMPTY_TARGETS)
-    return spark.read.parquet(*[f"{base}/targets/{n}" for n in names]).select(*EMPTY_TARGETS_COLUMNS)
+def _targets(spark: SparkSession, base: str, upto: int) -> DataFrame:
+    """The target cells of all batches up to one."""
+    folders = [f"{base}/targets/version={v}" for v in versions.versions(spark, f"{base}/targets") if v <= upto]
+    return spark.read.parquet(*folders).select(*TARGET_COLUMNS) if folders else spark.createDataFrame([], EMPTY_TARGETS)
 
 
-def _bucket_versions(spark: SparkSession, base: str, upto: int | None = None) -> dict[int, str]:
-    """Newest published version folder of every demand bucket (versions at most ``upto``)."""
-    out = {}
-    for b in storage.list_names(spark, f"{base}/demand"):
-        if not b.startswith("bucket="):
-            continue
-        versions = sorted(v for v in storage.list_names(spark, f"{base}/demand/{b}") if v.startswith("v"))
-        if upto is not None:
-            versions = [v for v in versions if int(v[1:]) <= upto]
-        if versions:
-            out[int(b.split("=")[1])] = f"{base}/demand/{b}/{versions[-1]}"
-    return out
-
-
-def _merge(base: str, intensities: DataFrame, indicators: DataFrame, n_buckets: int):
+def _merge(base: str, intensities: DataFrame, indicators: DataFrame):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _publish(spark, canonical_targets(batch), base, f"{base}/targets/batch={batch_id}")
-        new_cells = spark.read.parquet(f"{base}/targets/batch={batch_id}")
+        versions.publish(canonical_targets(batch), f"{base}/targets", batch_id)
+        if storage.exists(spark, f"{base}/demand/version={batch_id}"):
+            return
+        new_cells = spark.read.parquet(f"{base}/targets/version={batch_id}")
         before = StoredTree(_targets(spark, base, batch_id - 1), intensities, indicators)
         after = StoredTree(_targets(spark, base, batch_id), intensities, indicators)
-        old_leaves, new_leaves = H.leaves(before), H.leaves(after)
-        changed = (new_cells.select("path").distinct().join(new_leaves, "path", "left_semi")
-                   .unionByName(new_leaves.join(old_leaves, "path", "left_anti"))
-                   .unionByName(old_leaves.join(new_leaves, "path", "left_anti"))).distinct()
-        buckets = sorted({r[0] for r in changed.select(_bucket(n_buckets)).distinct().collect()})
-        if not buckets:
-            return
+        old_leaves, new_leaves = H.leaves(before), storage.materialize(H.leaves(after), "leaves")
+        changed = storage.materialize(
+            new_cells.select("path").distinct().join(new_leaves, "path", "left_semi")
+            .unionByName(new_leaves.join(old_leaves, "path", "left_anti"))
+            .unionByName(old_leaves.join(new_leaves, "path", "left_anti")).distinct(), "changed-leaves")
         live = changed.join(new_leaves, "path", "left_semi")
-        fresh = MaterialModel(StoredTree(after.targets.join(live, "path", "left_semi"), intensities, indicators),
-                              leaves=live).demand.select(*DEMAND_COLUMNS)
-        fresh = storage.materialize(fresh, "leaf-demand-fresh")
-        previous = _bucket_versions(spark, base, batch_id - 1)
-        for b in buckets:
-            final = f"{base}/demand/bucket={b}/v{batch_id:09d}"
-            part = fresh.filter(_bucket(n_buckets) == b)
-            if b in previous:
-                kept = spark.read.parquet(previous[b]).join(changed, "path", "left_anti")
-                part = kept.unionByName(part)
-            _publish(spark, part, base, final)
+        fresh = MaterialModel(StoredTree(after.targets.join(live, "path", "left_semi"), intensities, indicators), leaves=live).demand
+        # A path without demand keeps a blank row, which replaces what it had before.
+        versions.publish(changed.join(fresh, "path", "left").select(*DEMAND_COLUMNS), f"{base}/demand", batch_id)
 
     return merge
 
 
 def leaf_demand_stream(spark: SparkSession, targets_source: str, intensities: DataFrame, indicators: DataFrame,
-                       out_dir: str, checkpoint_dir: str, schema=None, max_files_per_trigger: int = 1,
-                       n_buckets: int = 64) -> DataFrame:
+                       out_dir: str, checkpoint_dir: str, schema=None, max_files_per_trigger: int = 1) -> DataFrame:
     """Run the stream over all available target files and return the current demand table."""
     base = out_dir.rstrip("/")
     schema = schema or spark.read.parquet(targets_source).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
         stream_path(spark, targets_source))
-    query = (stream.writeStream.foreachBatch(_merge(base, intensities, indicators, n_buckets))
+    query = (stream.writeStream.foreachBatch(_merge(base, intensities, indicators))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return current_demand(spark, base)
 
 
 def current_demand(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest version of every demand bucket."""
-    folders = list(_bucket_versions(spark, out_dir.rstrip("/")).values())
-    if not folders:
-        return spark.createDataFrame([], EMPTY_DEMAND)
-    return spark.read.parquet(*folders).select(*DEMAND_COLUMNS)
+    """The newest demand of every leaf."""
+    found = versions.newest(spark, f"{out_dir.rstrip('/')}/demand", ["path"])
+    return spark.createDataFrame([], EMPTY_DEMAND) if found is None else found.filter("year IS NOT NULL").select(*DEMAND_COLUMNS)
