@@ -9,6 +9,7 @@ TIAM / IAMC exports -> target cells at '/<group>/<country>/<model>/<scenario>/<p
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tonnage.functions import paths as P
 from tonnage.functions import units as U
 from tonnage.operators import technologies as T
 from tonnage.operators.joins import broadcast_if_small
-from tonnage.operators.upsert import CAPACITY_SERIES_KEY, latest_rows
+from tonnage.operators.upsert import latest_rows
 
 # Columns of the materials database that are bookkeeping, not intensities.
 MATERIALS_BOOKKEEPING = (
@@ -91,12 +92,16 @@ def unpivot_iam_results(iam_results: DataFrame) -> DataFrame:
         "row_id", F.col("year").cast("int").alias("year"), (F.col("value") * F.col("_scale")).alias("value"))
 
 
-def _summed(rows: DataFrame, keys: list[str], scale: Column | None = None) -> DataFrame:
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One target per key and year column: the sum over the variables that map to the technology."""
-    factor = F.lit(1.0) if scale is None else scale
-    cells = U.unpivot_years(rows.withColumn("_scale", factor), [*keys, "_scale"], value="target")
+    cells = U.unpivot_years(rows, [*keys, "scale"], value="target")
     return cells.groupBy(*keys, F.col("year").cast("int").alias("year")).agg(
-        F.sum(F.coalesce(F.col("target"), F.lit(0.0)) * F.col("_scale")).alias("target"))
+        F.sum(F.coalesce(F.col("target"), F.lit(0.0)) * F.col("scale")).alias("target"))
+
+
+def usable(submissions: DataFrame) -> DataFrame:
+    """Submitted rows that are complete and have a technology and a tree node."""
+    return submissions.filter("complete AND category IS NOT NULL AND path IS NOT NULL")
 
 
 def _country(column: str = "country") -> Column:
@@ -104,6 +109,24 @@ def _country(column: str = "country") -> Column:
     return F.when(F.col(column) == "NM", F.lit("NA")).otherwise(F.col(column)).alias(column)
 
 
+#: What tells the series of the energy model and of assessment models apart; of their submissions only one counts.
+ENERGY_SERIES, IAM_SERIES = ["scenario", "country", "variable"], ["path", "variable"]
+
+
+def energy_submissions(capacity_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
+                       parameters: Sequence[str] = T.ENERGY_PARAMETERS) -> DataFrame:
+    """All rows submitted for the parameters, with technology and path where these are known, and whether they are ``complete``."""
+    params = T.check_parameters(parameters, prefixes=False)
+    whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in capacity_results.columns])
+    rows = capacity_results.filter(F.col("parameter").isin(params)).withColumns(
+        {"complete": whole, "scale": F.lit(1.0), "country": _country()})
+    alpha2 = broadcast_if_small(country_paths.filter(F.col("identifier_kind") == "alpha_2").select(
+        F.col("identifier").alias("country"), F.col("path").alias("country_path")))
+    mapped = rows.join(T.tech_map_for(tech_map, "energy"), "variable", "left").join(alpha2, "country", "left")
+    path = F.when(F.col("country_path").isNotNull(), P.build_path(F.col("country_path"), F.col("parameter")))
+    return mapped.withColumn("path", path).drop("country_path")
+
+
 def energy_model_targets(capacity_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
                          parameters: Sequence[str] = T.ENERGY_PARAMETERS, scenario: str | None = None,
                          strict: bool = False) -> DataFrame:
@@ -113,19 +136,13 @@ def energy_model_targets(capacity_results: DataFrame, tech_map: DataFrame, count
     latest submission of a series counts.  Rows of unknown countries are left
     to ``unknown_countries``; with ``strict`` they fail the job.
     """
-    params = T.check_parameters(parameters, prefixes=False)
-    rows = capacity_results.filter(F.col("parameter").isin(params))
+    rows = energy_submissions(capacity_results, tech_map, country_paths, parameters)
     if scenario is not None:
         rows = rows.filter(F.col("scenario") == scenario)
-    rows = rows.na.drop(how="any").withColumn("country", _country())
-    rows = T.map_technologies(latest_rows(rows, CAPACITY_SERIES_KEY), tech_map, "energy", "variable")
-    alpha2 = broadcast_if_small(country_paths.filter(F.col("identifier_kind") == "alpha_2").select(
-        F.col("identifier").alias("country"), F.col("path").alias("country_path")))
-    cp = F.col("country_path")
-    routed = rows.join(alpha2, "country", "left" if strict else "inner")
     if strict:
-        cp = F.when(cp.isNull(), F.raise_error(F.concat(F.lit("unknown country code: "), F.col("country")))).otherwise(cp)
-    return _summed(routed.withColumn("path", P.build_path(cp, F.col("parameter"))), ["scenario", "path", "category", "specific"])
+        message = F.concat(F.lit("unknown country code: "), F.col("country"))
+        rows = rows.filter("complete AND category IS NOT NULL").withColumn("path", F.coalesce("path", F.raise_error(message).cast("string")))
+    return _summed(latest_rows(usable(rows), ENERGY_SERIES), ["scenario", "path", "category", "specific"])
 
 
 def unknown_countries(capacity_results: DataFrame, country_paths: DataFrame) -> DataFrame:
@@ -135,25 +152,36 @@ def unknown_countries(capacity_results: DataFrame, country_paths: DataFrame) ->
         broadcast_if_small(alpha2), "value", "left_anti")
 
 
-def _iam_targets(rows: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
-                 parameters: Sequence[str], scale: dict[str, float]) -> DataFrame:
-    """Sum the latest submission of each variable at a path by technology."""
-    rows = T.select_variable_prefix(rows.na.drop(subset=["region", "scenario", "model"]), parameters)
+def _iam_submissions(rows: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
+                     parameters: Sequence[str], scale: dict[str, float]) -> DataFrame:
+    rows = T.select_variable_prefix(rows, parameters).withColumns({
+        "complete": F.col("region").isNotNull() & F.col("scenario").isNotNull() & F.col("model").isNotNull(),
+        "scale": U.unit_scale(F.col("unit"), scale)})
     codes = broadcast_if_small(country_paths.filter(F.col("identifier_kind").isin("alpha_2", "alpha_3")).groupBy(
         F.col("identifier").alias("region")).agg(F.min("path").alias("country_path")))
     # A slash within a name would add a level to the tree.
     segment = lambda name: F.translate(name, "/", "-")
-    routed = T.map_technologies(rows, tech_map, "iam", "suffix").join(codes, "region").withColumn("path", P.build_path(
-        F.col("country_path"), segment("model"), segment("scenario"), F.col("parameter"))).select(
-        "path", "variable", "category", "specific", "unit", "submitted_at", "row_id", *[c for c, _ in U.year_columns(rows.columns)])
-    return _summed(latest_rows(routed, ["path", "variable"]), ["path", "category", "specific"], U.unit_scale(F.col("unit"), scale))
+    path = F.when(F.col("country_path").isNotNull() & F.col("complete"), P.build_path(
+        F.col("country_path"), segment("model"), segment("scenario"), F.col("parameter")))
+    techs = T.tech_map_for(tech_map, "iam").withColumnRenamed("variable", "suffix")
+    return rows.join(techs, "suffix", "left").join(codes, "region", "left").withColumn("path", path).drop("country_path")
+
+
+def tiam_submissions(iam_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
+                     parameters: Sequence[str] = T.TIAM_PARAMETERS) -> DataFrame:
+    """All TIAM-format rows submitted for the parameters; see ``energy_submissions``."""
+    return _iam_submissions(iam_results.filter(F.col("source_format") == "tiam"), tech_map, country_paths, parameters, U.TIAM_UNIT_SCALE)
 
 
 def tiam_targets(iam_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame,
                  parameters: Sequence[str] = T.TIAM_PARAMETERS) -> DataFrame:
     """Target cells from TIAM-format rows; unknown regions are left to ``unknown_regions``."""
-    rows = iam_results.filter(F.col("source_format") == "tiam")
-    return _iam_targets(rows, tech_map, country_paths, parameters, U.TIAM_UNIT_SCALE)
+    return iam_targets(tiam_submissions(iam_results, tech_map, country_paths, parameters))
+
+
+def iam_targets(submissions: DataFrame) -> DataFrame:
+    """Sum the latest submission of each variable at a path by technology."""
+    return _summed(latest_rows(usable(submissions), IAM_SERIES), ["path", "category", "specific"])
 
 
 def with_normalised_regions(iam_results: DataFrame, normalised: DataFrame) -> DataFrame:
@@ -163,11 +191,17 @@ def with_normalised_regions(iam_results: DataFrame, normalised: DataFrame) -> Da
         "region", F.coalesce(F.col("normalised"), F.col("region"))).drop("normalised")
 
 
+def iamc_submissions(iam_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame, normalised: DataFrame,
+                     parameters: Sequence[str] = T.IAMC_PARAMETERS) -> DataFrame:
+    """All IAMC-format rows submitted for the parameters, free-text regions normalised to codes first."""
+    rows = with_normalised_regions(iam_results.filter(F.col("source_format") == "iamc"), normalised)
+    return _iam_submissions(rows, tech_map, country_paths, parameters, U.IAMC_UNIT_SCALE)
+
+
 def iamc_targets(iam_results: DataFrame, tech_map: DataFrame, country_paths: DataFrame, normalised: DataFrame,
                  parameters: Sequence[str] = T.IAMC_PARAMETERS) -> DataFrame:
-    """Target cells from IAMC-format rows, free-text regions normalised to codes first."""
-    rows = with_normalised_regions(iam_results.filter(F.col("source_format") == "iamc"), normalised)
-    return _iam_targets(rows, tech_map, country_paths, parameters, U.IAMC_UNIT_SCALE)
+    """Target cells from IAMC-format rows."""
+    return iam_targets(iamc_submissions(iam_results, tech_map, country_paths, normalised, parameters))
 
 
 def unknown_regions(iam_results: DataFrame, country_paths: DataFrame, normalised: DataFrame) -> DataFrame:

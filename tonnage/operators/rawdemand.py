@@ -25,10 +25,15 @@ def inherited_by_node(intensities: DataFrame) -> DataFrame:
         F.max_by("intensity", "depth").alias("intensity"))
 
 
+def with_intensities(targets: DataFrame, inherited: DataFrame, factors: DataFrame) -> DataFrame:
+    """Every target with the ``intensity`` that it inherits, for each ``resource`` that has factors."""
+    known = inherited.join(broadcast_if_small(factors.select("resource").distinct()), "resource", "left_semi")
+    return targets.join(nearest_nodes(targets, inherited), "path").join(broadcast_if_small(known), ["node", *TECH]).drop("node")
+
+
 def demand_of_targets(targets: DataFrame, inherited: DataFrame, factors: DataFrame) -> DataFrame:
     """Demand of every target for each resource that has factors: target * inherited intensity."""
-    known = inherited.join(broadcast_if_small(factors.select("resource").distinct()), "resource", "left_semi")
-    return targets.join(nearest_nodes(targets, inherited), "path").join(broadcast_if_small(known), ["node", *TECH]).select(
+    return with_intensities(targets, inherited, factors).select(
         "scenario", "path", "year", *TECH, "resource", (F.col("target") * F.col("intensity")).alias("demand"))
 
 

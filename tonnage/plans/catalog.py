@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tonnage.operators import adapters as A
 from tonnage.operators import geography as G
+from tonnage.operators import rawdemand as RD
 from tonnage.operators import technologies as T
 from tonnage.operators.calculate import MaterialModel
 from tonnage.operators.hierarchy import dedupe_cells
@@ -99,6 +100,23 @@ class Inputs:
         return A.iamc_targets(self.table("iam_results"), self.tech_map, self.country_paths,
                               self.normalised_regions, **kw)
 
+    def submissions(self) -> list[tuple[DataFrame, list[str]]]:
+        """All rows submitted for the parameters that the adapters read, by source, with the columns that name a series."""
+        energy = A.energy_submissions(self.table("capacity_results"), self.tech_map, self.country_paths)
+        tiam = A.tiam_submissions(self.table("iam_results"), self.tech_map, self.country_paths)
+        iamc = A.iamc_submissions(self.table("iam_results"), self.tech_map, self.country_paths, self.normalised_regions)
+        return [(energy.withColumns({"source": F.lit("energy"), "model": F.lit(None).cast("string")}), A.ENERGY_SERIES),
+                (tiam.withColumn("source", F.lit("tiam")), A.IAM_SERIES), (iamc.withColumn("source", F.lit("iamc")), A.IAM_SERIES)]
+
+    @cached_property
+    def imported_factors(self) -> DataFrame:
+        return self._solid(A.materials_factor_import(self.table("material_factors")), "factors")
+
+    @cached_property
+    def imported_inheritance(self) -> DataFrame:
+        """What holds at each node by the materials database alone."""
+        return self._solid(RD.inherited_by_node(self.material_intensities), "inherited-intensities")
+
     @cached_property
     def material_intensities(self) -> DataFrame:
         return A.materials_db_intensities(self.table("material_db"), self.material_locations)

@@ -8,6 +8,8 @@ validate and write (a full run, exports) are in ``tonnage.plans.run`` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tonnage.operators import hierarchy as H
 from tonnage.operators import metadata as M
 from tonnage.operators import reports as R
 from tonnage.operators import reviews as RV
+from tonnage.operators import submissions as S
 from tonnage.operators import technologies as T
 from tonnage.operators import validation as V
 from tonnage.operators import upsert as UP
@@ -498,6 +501,30 @@ def demand_from_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
     return jobs.raw_demand_job(Inputs.shared(spark, root), storage.scratch_folder(spark, "raw-demand"))
 
 
+def account_for_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every submitted value: used in the material demand, or left out and why.
+
+    Every row that is left out is also written with its outcome.
+    """
+    inputs, folder = Inputs.shared(spark, root), storage.scratch_folder(spark, "left-out-submissions")
+    parts = []
+    for rows, series in inputs.submissions():
+        found = storage.materialize(S.outcomes(rows, series, inputs.imported_inheritance, inputs.imported_factors), "outcomes")
+        source = found.filter("outcome != 'used'")
+        storage.write_findings(source, f"{folder}/{len(parts)}", "submitted rows are left out")
+        parts.append(S.account(found))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def resubmission_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Which figures of material demand changed because models resubmitted their results."""
+    inputs = Inputs.shared(spark, root)
+    none = F.lit(None).cast("string")
+    revised = [S.revised_targets(rows, series, F.col("scenario") if "scenario" in series else none) for rows, series in inputs.submissions()]
+    return S.resubmission_effects(storage.materialize(reduce(DataFrame.unionByName, revised), "revised-targets"),
+                                  inputs.imported_inheritance, inputs.imported_factors)
+
+
 def export_resolved_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Export resolved inputs partitioned by leaf and year and return the rows written."""
     from tonnage.sinks import exports
