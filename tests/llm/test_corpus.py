@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tonnage.llm import neardup
 from tonnage.llm.components import components
 from tonnage.llm.decontaminate import contaminated
 from tonnage.llm.exactdup import directory, exact_duplicates
@@ -134,3 +135,44 @@ def test_benchmark_items_are_found_with_every_sixth_word_replaced(spark):
         got = contaminated(frame(spark, [(50, f"{text(60)} {' '.join(words)} {text(61)}"), *others]), items).collect()
         assert sorted(r.doc_id for r in got) == sorted([50, *(i for i, _ in others)])
         assert all(r.score > 0.7 for r in got)
+
+
+def replaced(words, rng, n):
+    words = list(words)
+    for i in rng.sample(range(len(words)), n):
+        words[i] = f"new{rng.randrange(10**9)}"
+    return words
+
+
+@pytest.mark.parametrize("original", [-1, 1000])
+def test_copies_join_their_original_wherever_it_stands(spark, original):
+    rng = random.Random(4)
+    words = text(1, 60).split()[:320]
+    rows = [(original, " ".join(words))] + [(i, " ".join(replaced(words, rng, 3))) for i in range(400)]
+    rows += [(2000 + i, text(100 + i, 30)) for i in range(20)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, rows)).collect()}
+    assert {found[i] for i, _ in rows[:401]} == {min(original, 0)}
+    assert all(found[i] == i for i, _ in rows[401:])
+
+
+@pytest.mark.parametrize("new_leaders", [0, 2])
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch, new_leaders):
+    """Chains of edits: neighbours are similar, distant texts are not, and no text is similar to all."""
+    monkeypatch.setattr(neardup, "NEW_LEADERS", new_leaders)
+    monkeypatch.setattr(neardup, "REST_BLOCK", 7)
+    monkeypatch.setattr(neardup, "SHARE", 20)
+    rng, rows = random.Random(9), []
+    for chain in range(4):
+        words = text(chain, 40).split()[:220]
+        for _ in range(30):
+            rows.append((len(rows), " ".join(words)))
+            words = replaced(words, rng, 1 + chain)
+    runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.lower().replace(".", "").split() for _, t in rows)]
+    root = list(range(len(rows)))
+    for i in range(len(rows)):
+        for k in range(i):
+            if len(runs[i] & runs[k]) >= 0.8 * len(runs[i] | runs[k]) and root[i] != root[k]:
+                low, high = sorted((root[i], root[k]))
+                root = [low if r == high else r for r in root]
+    found = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, rows)).collect()}
+    assert [found[i] for i in range(len(rows))] == root

@@ -3,8 +3,9 @@
 Texts are weighted sets of five-word runs, weighted by TF-IDF.  Each sample
 picks one run of a text so that two texts agree with a probability equal to
 their weighted Jaccard similarity (Ioffe, 2010).  Samples are banded, texts
-that share a band are linked to common leaders, and every link is verified by
-the exact weighted Jaccard similarity of the whole texts.
+that share a band are compared until all links within their bucket are joined,
+and every link is verified by the exact weighted Jaccard similarity of the
+whole texts.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 9, 3
 #: Texts in a band's bucket up to which all are compared with each other.
 SMALL_BUCKET = 8
+#: How often a larger bucket gets a new leader before the texts still apart are compared in full.
+NEW_LEADERS = 2
+#: Texts still apart, and texts they are compared with, in one task.
+REST_BLOCK, SHARE = 128, 256
 #: Run frequencies are counted in so many cells; runs that share one are counted together.
 CELL_BITS = 14
 BLOCK = 1 << 10
@@ -128,24 +133,73 @@ def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return texts.mapInArrow(sign, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, same binary, bands array<long>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of texts worth comparing.
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """(bucket, doc_id, size, weight) of texts that share a band; ``weight`` adds up the sizes of a text's buckets.
 
-    In a small bucket these are all pairs.  In a larger one each text is paired
-    with the bucket's leader, its smallest id, and with the leaders of the finer
-    buckets that texts sharing two or three bands form.  So the pairs grow with
-    the number of texts, however large a group of copies is.
+    The original of a group of edited copies shares more bands with them than
+    they share with each other, so it has the greatest weight.
     """
-    band = F.col("bands")
-    keys = [F.xxhash64(F.lit(i * 3 + n), *[band[(i + j) % BANDS] for j in range(n + 1)]) for i in range(BANDS) for n in range(3)]
-    places = signed.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
-    buckets = places.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("size")).filter("size > 1")
-    led = join_groups(places, buckets, ["bucket"], "inner")
-    led = materialize(led, "buckets")
-    stars = led.filter("doc_id != a").select("a", F.col("doc_id").alias("b"))
-    members = led.filter(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
-    pairs = members.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, SMALL_BUCKET)).alias("b"))
-    return stars.union(pairs).distinct()
+    places = signed.select("doc_id", F.posexplode("bands").alias("band", "key")).select("doc_id", F.xxhash64("band", "key").alias("bucket"))
+    sizes = places.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    held = materialize(join_groups(places, sizes, ["bucket"], "inner"), "buckets")
+    return materialize(held.join(held.groupBy("doc_id").agg(F.sum("size").alias("weight")), "doc_id"), "bucket-members")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) to compare first: all of a small bucket, and each text of a larger one with its weightiest."""
+    small = members.filter(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
+    pairs = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, SMALL_BUCKET)).alias("b"))
+    large = members.filter(F.col("size") > SMALL_BUCKET)
+    return pairs.union(led(large, large)).distinct()
+
+
+def led(members: DataFrame, choice: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each bucket's weightiest text among ``choice`` with all its members."""
+    leaders = choice.groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("leader"))
+    return join_groups(members, leaders, ["bucket"], "inner").filter("doc_id != leader").select(
+        F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
+
+
+def apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of large buckets whose texts are not all joined yet, with their ``root``; ``rest`` marks those outside the largest part."""
+    roots = components(links).withColumnRenamed("node", "doc_id")
+    rooted = members.filter(F.col("size") > SMALL_BUCKET).join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
+    return materialize(join_groups(rooted, largest.drop("parts"), ["bucket"], "inner").withColumn("rest", F.col("root") != F.col("main")).drop("main"), "apart")
+
+
+def links_of_rest(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Links between texts of a bucket that are not joined yet: the ``rest`` is compared with all others.
+
+    The rest is dealt into blocks.  Each task compares one block with a share of
+    the bucket's members, so that no bucket has to fit into a task.
+    """
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        ids, roots, rest = (table[name].to_pylist() for name in ("doc_id", "root", "rest"))
+        runs, weights, first = found = weighted_runs(table["text"].combine_chunks(), idf)
+        totals = np.add.reduceat(np.append(weights, 0), first[:-1], dtype=np.float64)
+        rows = []
+        for i in np.flatnonzero(rest):
+            # Texts of very different weight can't be similar.
+            near = np.flatnonzero((np.minimum(totals, totals[i]) >= similarity * np.maximum(totals, totals[i])))
+            for k in near:
+                if roots[i] != roots[k] and (not rest[k] or k > i):
+                    score = jaccard(found, i, found, k)
+                    if score >= similarity:
+                        rows.append({"a": min(ids[i], ids[k]), "b": max(ids[i], ids[k]), "similarity": score})
+        return pa.Table.from_pylist(rows, pa.schema([("a", table.schema.field("doc_id").type), ("b", table.schema.field("doc_id").type), ("similarity", pa.float64())]))
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    counts = members.groupBy("bucket").agg(F.ceil(F.count_if("rest") / REST_BLOCK).alias("blocks"), F.ceil(F.count("*") / SHARE).alias("shares"))
+    dealt = join_groups(members, counts, ["bucket"], "inner").withColumns({
+        "block": F.pmod(F.xxhash64("doc_id"), "blocks"), "share": F.pmod(F.xxhash64("doc_id", F.lit(1)), "shares")})
+    every = lambda number: F.sequence(F.lit(0).cast("long"), F.col(number) - 1)
+    # A text of the rest is needed in all shares of its own block, and like any other in its own share of all blocks.
+    own = dealt.filter("rest").select("bucket", "doc_id", "root", F.lit(True).alias("rest"), "block", F.explode(every("shares")).alias("share"))
+    other = dealt.select("bucket", "doc_id", "root", F.lit(False).alias("rest"), F.explode(every("blocks")).alias("block"), "share")
+    placed = own.union(other).groupBy("bucket", "block", "share", "doc_id", "root").agg(F.max("rest").alias("rest"))
+    return placed.join(texts, "doc_id").groupBy("bucket", "block", "share").applyInArrow(compare, f"a {kind}, b {kind}, similarity double").distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
@@ -176,12 +230,33 @@ def jaccard(left: tuple, a: int, right: tuple, b: int) -> float:
     return float(shared / total) if total else 0.0
 
 
+def all_links(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Verified links (``a``, ``b``) that join all texts of a bucket that any chain of links within it joins.
+
+    In large buckets, texts that the leader didn't join meet new leaders, and
+    what is still apart then is compared in full.
+    """
+    links = materialize(verified(candidate_pairs(members), texts, idf, similarity), "verified")
+    for _ in range(NEW_LEADERS):
+        left = apart(members, links)
+        if left.isEmpty():
+            return links
+        more = led(left, left.filter("rest")).distinct().join(links, ["a", "b"], "left_anti")
+        links = materialize(links.union(verified(more, texts, idf, similarity)), "verified")
+    left = apart(members, links)
+    if left.isEmpty():
+        return links
+    needed = texts.join(left.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return materialize(links.union(links_of_rest(left, materialize(needed, "texts-apart"), idf, similarity)).dropDuplicates(["a", "b"]), "verified")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group texts that are near copies of each other, directly or through others.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the smallest id of
-    its group, its own if it has no copies) and ``n_links`` (verified links to
-    other texts, where texts with equal words count as one).  Case, punctuation
+    its group, its own if it has no copies) and ``n_links`` (links to other texts
+    that were verified to join the group, where texts with equal words count as
+    one).  Case, punctuation
     and white space don't count.  Texts without words, null and empty ones too,
     form one group.  Ids are expected to be unique; rows that repeat an id with
     other words are grouped by the words of each.  Other columns are ignored.
@@ -192,7 +267,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_column:
     # Equal texts are one from here on, whatever their number.
     distinct = materialize(signed.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("bands").alias("bands")), "distinct-texts")
     worded = distinct.filter(F.col("same") != F.lit(bytes(16))).select(F.col("first").alias("doc_id"), "bands")
-    links = materialize(verified(candidate_pairs(worded), texts, idf, similarity), "verified")
+    links = all_links(bucket_members(worded), texts, idf, similarity)
     degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
     roots = components(links).withColumnRenamed("node", "first")
     classes = distinct.select("same", "first").join(roots, "first", "left").join(degrees, "first", "left").select(
