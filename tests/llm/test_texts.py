@@ -57,12 +57,21 @@ def test_secrets_are_where_plain_search_finds_them(spark):
              "api_key=abcdef\n" * 50, "token = \"" + "0a" * 20 + "\""]
     rules = {"assign": (r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
              "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
-    for row in find_secrets(frame(spark, texts)).collect():
+    for row in find_secrets(frame(spark, texts), RULES).collect():
         want = [(m.start(), n, kind, m.end()) for n, (kind, (pattern, group, least)) in enumerate(rules.items())
                 for m in re.finditer(pattern, texts[row.doc_id] or "") if len(m[group]) >= least]
         assert [(s.start, s.kind, s.end) for s in row.spans] == [(a, kind, b) for a, _, kind, b in sorted(want)]
 
 
+def test_secrets_of_known_formats_are_found_whatever_the_id(spark):
+    # All secrets are made up for the test.
+    secrets = {"private_key": "-----BEGIN RSA PRIVATE KEY-----\n" + "Ab1+" * 20 + "\n-----END", "web_token": "eyJ" + "aB0" * 9 + ".eyJ" + "c1_" * 9 + "." + "x-9" * 9,
+               "code_host": "ghp_" + "Zy9" * 12, "chat": "xoxb-" + "12ab-" * 6, "payment": "sk_live_" + "q7" * 12, "maps": "AIza" + "Qw3_-" * 7}
+    docs = spark.createDataFrame([(None, f"é {secret} .") for secret in secrets.values()] + [(None, "ghp_short sk_live_ eyJ.eyJ.x"), (None, None)], "doc_id long, text string")
+    found = sorted((s.kind, s.start, s.end) for r in find_secrets(docs).collect() for s in r.spans)
+    assert found == sorted((kind, 2, 2 + len(secret)) for kind, secret in secrets.items())
+
+
 def test_trigram_queries_hold_what_every_match_needs():
     assert trigram_query("AKIA[A-Z0-9]+") == [["aki", "kia"]]
     assert trigram_query("[0-9a-f]+") == []
@@ -136,6 +145,7 @@ def test_pseudonyms_keep_formats_and_links(spark):
 
 @pytest.mark.parametrize("value, kind", [
     ("0171 2345678", "phone"), ("5551234567", "phone"), ("01712345678", "phone"), ("555 1234567", "phone"), ("00491712345678", "phone"),
+    ("030/1234567", "phone"), ("06 12 34 56 78", "phone"), ("212-555-0147", "phone"),
     ("1984-05-06", "date")])
 def test_short_forms_of_personal_data_are_replaced(spark, value, kind):
     # All numbers and dates are made up for the test.
@@ -147,5 +157,6 @@ def test_short_forms_of_personal_data_are_replaced(spark, value, kind):
 
 
 def test_other_numbers_stay(spark):
-    texts = ["pi is 3.141592653, not 0.123456789", "at 1700000000 s", "1984-05-06x", "no 123456789"]
+    texts = ["pi is 3.141592653, not 0.123456789", "at 1700000000 s", "1984-05-06x", "no 123456789",
+             "sales in 2019 2020 2021", "100 000 000 people", "1.250.000.000 cells", "odds 1234/567890", *(f"at {1700000000000 + i} ms" for i in range(40))]
     assert [r.text for r in pseudonymise(frame(spark, texts), b"secret").orderBy("doc_id").collect()] == texts

@@ -27,10 +27,15 @@ FOUND = re.compile(
     r"(?P<email>(?<![\w.+-])[\w+-][\w.+-]{0,63}@[\w-]+(?:\.[\w-]+)+)"
     r"|(?<![\w.])(?:(?P<date>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?=[Tt]\d\d|[^\w/-]|$)"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
-    r"|(?P<number>(?:\+|\()?\d(?:[ ().-]{0,2}\d){8,18})(?!\w))"
+    r"|(?P<number>(?:\+|\()?\d(?:[ ()./-]{0,2}\d){8,18})(?!\w))"
 )
 #: Digits of a phone number that is known without its grouping: with a trunk or exit prefix, or ten digits with an area code.
 NATIONAL = re.compile("0[1-9][0-9]{7,10}|00[1-9][0-9]{8,12}|1?[2-9][0-9]{9}")
+#: First digits of the card networks, with the lengths of their numbers.
+CARD = re.compile("4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[1-5]|2[2-7])[0-9]{14}|3[47][0-9]{13}|3[0689][0-9]{12}|35[0-9]{14}"
+                  "|6(?:011|4[4-9][0-9]|5[0-9]{2})[0-9]{12}|62[0-9]{14,17}")
+#: Groups of digits that are no phone number: years in a row, and thousands.
+PLAIN_GROUPS = re.compile(r"(?:19|20)\d\d(?:[ /-]{1,2}(?:19|20)\d\d)+|[1-9]\d{0,2}([ .])\d{3}(?:\1\d{3})*")
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
 
@@ -62,9 +67,23 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def number_class(digits: str) -> tuple[bool, bool]:
-    """What the digits alone say of a number: whether it can be a national phone number, and a card number."""
-    return bool(NATIONAL.fullmatch(digits)), 13 <= len(digits) <= 19 and digits[-1] == check_digit(digits[:-1])
+def number_kind(text: str) -> str | None:
+    """Whether a text of digits and marks is a valid ``phone`` or ``card`` number.
+
+    A phone number is international, has a bracket, or begins and is grouped
+    like a national one.  A card number has a check digit and a network.
+    """
+    digits = "".join(c for c in text if c.isdigit())
+    groups = len(re.findall(r"\d+", text))
+    if text[0] in "+(":
+        return "phone" if len(digits) <= 15 and "/" not in text else None
+    if PLAIN_GROUPS.fullmatch(text):
+        return None
+    national = NATIONAL.fullmatch(digits)
+    # One point between two groups makes a decimal number, one slash an area code.
+    if national and (re.fullmatch(r"\d+(?:[ -]{1,2}\d+)?|0\d{1,4} ?/ ?\d+", text) or groups in (3, 4, 5) and "/" not in text):
+        return "phone"
+    return "card" if CARD.fullmatch(digits) and digits[-1] == check_digit(digits[:-1]) and "/" not in text else None
 
 
 def refill(pattern: str, digits: str) -> str:
@@ -108,31 +127,22 @@ def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> tuple[str
         return None
     if kind == "ip":
         parts = [int(x) for x in text.split(".")]
-        if max(parts) > 255:
+        if max(parts) > 255 or ".".join(map(str, parts)) != text:
             return None
         number = permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, kind, undo)
         return kind, ".".join(map(str, number.to_bytes(4, "big")))
-    national, card = number_class(digits)
-    if card and not national and text[0] not in "+(":
-        # The first digit names the card's network and stays.
-        size, new = 10 ** (len(digits) - 2), digits
-        while True:
-            new = digits[0] + str(permute(int(new[1:-1]), size, key, f"card {digits[0]}", undo)).zfill(len(digits) - 2)
-            new += check_digit(new)
-            if number_class(new) == (national, card):
-                return "card", refill(text, new)
-    # One point between two groups makes a decimal number.
-    national_form = national and re.fullmatch(r"\d+(?:[ -]{1,2}\d+)?", text)
-    if 9 <= len(digits) <= 15 and (text[0] in "+(" or national_form or len(re.findall(r"\d+", text)) in (3, 4)):
-        kept = len(digits) - 10 if text[0] == "+" and len(digits) > 10 else 0
-        size = 10 ** (len(digits) - kept)
-        new = digits
-        while True:
-            new = digits[:kept] + str(permute(int(new[kept:]), size, key, "phone", undo)).zfill(len(digits) - kept)
-            # A pseudonym of the same class is found again when it is undone.
-            if number_class(new) == (national, card):
-                return "phone", refill(text, new)
-    return None
+    found, new = number_kind(text), digits
+    if found is None:
+        return None
+    # The first digit names a card's network and stays, as does the country of an international number.
+    kept = 1 if found == "card" else len(digits) - 10 if text[0] == "+" and len(digits) > 10 else 0
+    free = len(digits) - kept - (found == "card")
+    while True:
+        new = digits[:kept] + str(permute(int(new[kept:kept + free]), 10 ** free, key, f"{found} {digits[:kept] if found == 'card' else ''}".strip(), undo)).zfill(free)
+        new += check_digit(new) if found == "card" else ""
+        # A pseudonym of the same kind is found again when it is undone.
+        if number_kind(refill(text, new)) == found:
+            return found, refill(text, new)
 
 
 def pseudonymise(docs: DataFrame, key: bytes, undo: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -56,9 +56,10 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Count the secrets of every document and list where they are."""
     found = find_secrets(table(spark, folder, "documents"))
-    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    basic = F.filter("spans", lambda s: s["kind"].isin(*[rule.kind for rule in RULES]))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *(count(rule.kind) for rule in RULES), F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+    return found.select("doc_id", *(count(rule.kind) for rule in RULES), F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:

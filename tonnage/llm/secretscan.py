@@ -1,9 +1,9 @@
 """Find secrets with regular expressions behind a trigram inverted index.
 
 A rule's pattern is reduced to a Boolean query: the trigrams that any match
-must hold.  Postings of those trigrams are intersected per document, and only
-documents that satisfy a rule's query are verified with its pattern.  A rule
-without mandatory trigrams is verified on all documents.
+must hold.  Each text's postings among those trigrams are matched with the
+queries, and only texts that satisfy a rule's query are verified with its
+pattern.  A rule without mandatory trigrams is verified on all texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tonnage.llm.tables import join_groups, texts_of
+from tonnage.llm.tables import texts_of
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,15 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", "(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 )
+#: Secrets with a format of their own: private keys, signed web tokens and keys of common providers.
+FORMATS = (
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\\s]+-----END", 0, 40),
+    Rule("web_token", "(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\\.eyJ[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+", 0, 40),
+    Rule("code_host", "gh[pousr]_[A-Za-z0-9]+", 0, 40),
+    Rule("chat", "xox[abprs]-[A-Za-z0-9-]+", 0, 24),
+    Rule("payment", "sk_live_[A-Za-z0-9]+", 0, 24),
+    Rule("maps", "AIza[A-Za-z0-9_-]+", 0, 39),
+)
 
 
 def literals(pattern: str) -> set[str] | None:
@@ -75,23 +84,15 @@ def trigram_query(pattern: str) -> list[list[str]]:
     return [sorted({word[i:i + 3] for i in range(len(word) - 2)}) for word in sorted(literals(pattern) or ())]
 
 
-def postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
-    """The inverted index: a row (``trigram``, ``doc_id``) for each of the trigrams that a text holds in any case."""
+def held_trigrams(text: Column, trigrams: list[str]) -> Column:
+    """Which of the trigrams a text holds in any case: its postings, by text."""
     wanted = F.array(*map(F.lit, trigrams))
-    held = F.transform(F.array(F.lower("text")), lambda low: F.filter(wanted, lambda t: F.contains(low, t)))[0]
-    return texts.select("doc_id", F.explode(held).alias("trigram"))
+    return F.transform(F.array(F.lower(text)), lambda low: F.filter(wanted, lambda t: F.contains(low, t)))[0]
 
 
-def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Ids of documents with the ``kinds`` whose trigram queries they satisfy."""
-    queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
-    trigrams = sorted({t for query in queries.values() for part in query for t in part})
-    held = postings(texts, trigrams).groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
-    fits = [
-        F.when(reduce(Column.__or__, [F.size(F.array_except(F.array(*map(F.lit, part)), "held")) == 0 for part in query]), F.lit(kind))
-        for kind, query in queries.items() if query
-    ]
-    return held.select("doc_id", F.array_compact(F.array(*fits)).alias("kinds")).filter(F.size("kinds") > 0)
+def satisfied(held: Column, query: list[list[str]]) -> Column:
+    """Whether the trigrams that a text holds fit one of the alternatives."""
+    return reduce(Column.__or__, [F.size(F.array_except(F.array(*map(F.lit, part)), held)) == 0 for part in query])
 
 
 def spans(text: Column, rule: Rule) -> Column:
@@ -114,26 +115,22 @@ def spans(text: Column, rule: Rule) -> Column:
     return F.aggregate(steps, start, step, lambda state: state["found"])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES + FORMATS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of secrets in every whole text.
 
     Returns one row per input row: ``doc_id`` and ``spans``, an array of
     (``start``, ``kind``, ``end``) in code points, ends exclusive, ordered by
     start and then by the order of the rules.  A null text is empty; an empty
-    text has an empty array.  Rows that repeat an id are each verified for the
-    kinds that any of them may hold.  Other columns are ignored.
+    text has an empty array.  Ids may repeat or be null.  Other columns are ignored.
     """
-    texts = texts_of(docs, id_column, text_column)
-    indexed = join_groups(texts, candidates(texts, rules), ["doc_id"])
+    queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
+    trigrams = sorted({t for query in queries.values() for part in query for t in part})
+    texts = texts_of(docs, id_column, text_column).withColumn("held", held_trigrams(F.col("text"), trigrams))
     none = F.array().cast("array<struct<start:int,kind:string,end:int>>")
-    order = {rule.kind: i for i, rule in enumerate(rules)}
     found = []
     for rule in rules:
-        if trigram_query(rule.pattern):
-            fits = F.array_contains("kinds", rule.kind)
-        else:
-            fits = F.col("text").rlike(rule.pattern)
+        fits = satisfied(F.col("held"), queries[rule.kind]) if queries[rule.kind] else F.col("text").rlike(rule.pattern)
         found.append(F.when(fits, spans(F.col("text"), rule)).otherwise(none))
-    rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
+    rank = F.create_map(*[F.lit(x) for i, rule in enumerate(rules) for x in (rule.kind, i)])
     ranked = F.transform(F.concat(*found), lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return indexed.select("doc_id", F.transform(F.array_sort(ranked), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("spans"))
+    return texts.select("doc_id", F.transform(F.array_sort(ranked), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("spans"))
