@@ -155,12 +155,10 @@ def test_copies_join_their_original_wherever_it_stands(spark, original):
     assert all(found[i] == i for i, _ in rows[401:])
 
 
-@pytest.mark.parametrize("new_leaders", [0, 2])
-def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch, new_leaders):
+@pytest.mark.parametrize("texts_at_once", [7, 1500])
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch, texts_at_once):
     """Chains of edits: neighbours are similar, distant texts are not, and no text is similar to all."""
-    monkeypatch.setattr(neardup, "NEW_LEADERS", new_leaders)
-    monkeypatch.setattr(neardup, "REST_BLOCK", 7)
-    monkeypatch.setattr(neardup, "SHARE", 20)
+    monkeypatch.setattr(neardup, "TASK_TEXTS", texts_at_once)
     rng, rows = random.Random(9), []
     for chain in range(4):
         words = text(chain, 40).split()[:220]

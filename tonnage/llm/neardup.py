@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tonnage.llm.components import components
 from tonnage.llm.tables import join_groups, texts_of
@@ -25,10 +25,8 @@ RUN_WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 9, 3
 #: Texts in a band's bucket up to which all are compared with each other.
 SMALL_BUCKET = 8
-#: How often a larger bucket gets a new leader before the texts still apart are compared in full.
-NEW_LEADERS = 2
-#: Texts still apart, and texts they are compared with, in one task.
-REST_BLOCK, SHARE = 128, 256
+#: Characters and texts that are compared with as many others in one task.
+TASK_CHARACTERS, TASK_TEXTS = 1 << 22, 1500
 #: Run frequencies are counted in so many cells; runs that share one are counted together.
 CELL_BITS = 14
 BLOCK = 1 << 10
@@ -150,12 +148,12 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     small = members.filter(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
     pairs = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, SMALL_BUCKET)).alias("b"))
     large = members.filter(F.col("size") > SMALL_BUCKET)
-    return pairs.union(led(large, large)).distinct()
+    return pairs.union(led(large)).distinct()
 
 
-def led(members: DataFrame, choice: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of each bucket's weightiest text among ``choice`` with all its members."""
-    leaders = choice.groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("leader"))
+def led(members: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each bucket's weightiest text with all its members."""
+    leaders = members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("leader"))
     return join_groups(members, leaders, ["bucket"], "inner").filter("doc_id != leader").select(
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
 
@@ -172,34 +170,45 @@ def apart(members: DataFrame, links: DataFrame) -> DataFrame:
 def links_of_rest(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
     """Links between texts of a bucket that are not joined yet: the ``rest`` is compared with all others.
 
-    The rest is dealt into blocks.  Each task compares one block with a share of
-    the bucket's members, so that no bucket has to fit into a task.
+    The rest is dealt into blocks, and all members into shares, by the length of
+    their texts.  Each task compares one block with one share, so no bucket has
+    to fit into a task.
     """
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        ids, roots, rest = (table[name].to_pylist() for name in ("doc_id", "root", "rest"))
-        runs, weights, first = found = weighted_runs(table["text"].combine_chunks(), idf)
-        totals = np.add.reduceat(np.append(weights, 0), first[:-1], dtype=np.float64)
+        ids, roots = table["doc_id"].to_pylist(), np.unique(table["root"].to_pylist(), return_inverse=True)[1]
+        rest = table["rest"].to_numpy()
+        runs, weights, first = weighted_runs(table["text"].combine_chunks(), idf)
+        owners = np.repeat(np.arange(len(ids)), np.diff(first))
+        totals = np.bincount(owners, weights, len(ids))
+        order = np.argsort(runs, kind="stable")
+        postings, held, by = runs[order], weights[order], owners[order]
         rows = []
         for i in np.flatnonzero(rest):
-            # Texts of very different weight can't be similar.
-            near = np.flatnonzero((np.minimum(totals, totals[i]) >= similarity * np.maximum(totals, totals[i])))
-            for k in near:
-                if roots[i] != roots[k] and (not rest[k] or k > i):
-                    score = jaccard(found, i, found, k)
-                    if score >= similarity:
-                        rows.append({"a": min(ids[i], ids[k]), "b": max(ids[i], ids[k]), "similarity": score})
-        return pa.Table.from_pylist(rows, pa.schema([("a", table.schema.field("doc_id").type), ("b", table.schema.field("doc_id").type), ("similarity", pa.float64())]))
+            own, own_weights = runs[first[i]:first[i + 1]], weights[first[i]:first[i + 1]]
+            low, high = np.searchsorted(postings, own, "left"), np.searchsorted(postings, own, "right")
+            sizes = high - low
+            at = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+            shared = np.bincount(by[at], np.minimum(held[at], np.repeat(own_weights, sizes)), len(ids))
+            score = shared / (totals + totals[i] - shared)
+            for k in np.flatnonzero((score >= similarity) & (roots != roots[i])):
+                rows.append({"a": min(ids[i], ids[k]), "b": max(ids[i], ids[k]), "similarity": float(score[k])})
+        kind = table.schema.field("doc_id").type
+        return pa.Table.from_pylist(rows, pa.schema([("a", kind), ("b", kind), ("similarity", pa.float64())]))
+
+    def parts(rows: str) -> Column:
+        chosen = lambda value: F.sum(F.when(F.expr(rows), value))
+        return F.ceil(F.greatest(F.lit(1), chosen(F.length("text")) / TASK_CHARACTERS, chosen(F.lit(1)) / TASK_TEXTS))
 
     kind = members.schema["doc_id"].dataType.simpleString()
-    counts = members.groupBy("bucket").agg(F.ceil(F.count_if("rest") / REST_BLOCK).alias("blocks"), F.ceil(F.count("*") / SHARE).alias("shares"))
-    dealt = join_groups(members, counts, ["bucket"], "inner").withColumns({
+    read = members.join(texts, "doc_id")
+    dealt = join_groups(members, read.groupBy("bucket").agg(parts("rest").alias("blocks"), parts("true").alias("shares")), ["bucket"], "inner").withColumns({
         "block": F.pmod(F.xxhash64("doc_id"), "blocks"), "share": F.pmod(F.xxhash64("doc_id", F.lit(1)), "shares")})
     every = lambda number: F.sequence(F.lit(0).cast("long"), F.col(number) - 1)
     # A text of the rest is needed in all shares of its own block, and like any other in its own share of all blocks.
     own = dealt.filter("rest").select("bucket", "doc_id", "root", F.lit(True).alias("rest"), "block", F.explode(every("shares")).alias("share"))
     other = dealt.select("bucket", "doc_id", "root", F.lit(False).alias("rest"), F.explode(every("blocks")).alias("block"), "share")
     placed = own.union(other).groupBy("bucket", "block", "share", "doc_id", "root").agg(F.max("rest").alias("rest"))
-    return placed.join(texts, "doc_id").groupBy("bucket", "block", "share").applyInArrow(compare, f"a {kind}, b {kind}, similarity double").distinct()
+    return placed.join(texts, "doc_id").groupBy("bucket", "block", "share").applyInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
@@ -231,23 +240,14 @@ def jaccard(left: tuple, a: int, right: tuple, b: int) -> float:
 
 
 def all_links(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
-    """Verified links (``a``, ``b``) that join all texts of a bucket that any chain of links within it joins.
-
-    In large buckets, texts that the leader didn't join meet new leaders, and
-    what is still apart then is compared in full.
-    """
+    """Verified links (``a``, ``b``) that join all similar texts of each bucket, directly or through others."""
     links = materialize(verified(candidate_pairs(members), texts, idf, similarity), "verified")
-    for _ in range(NEW_LEADERS):
-        left = apart(members, links)
-        if left.isEmpty():
-            return links
-        more = led(left, left.filter("rest")).distinct().join(links, ["a", "b"], "left_anti")
-        links = materialize(links.union(verified(more, texts, idf, similarity)), "verified")
     left = apart(members, links)
     if left.isEmpty():
         return links
     needed = texts.join(left.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    return materialize(links.union(links_of_rest(left, materialize(needed, "texts-apart"), idf, similarity)).dropDuplicates(["a", "b"]), "verified")
+    more = links_of_rest(left, materialize(needed, "texts-apart"), idf, similarity)
+    return materialize(links.union(more).dropDuplicates(["a", "b"]), "verified")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
