@@ -26,7 +26,7 @@ BANDS, ROWS = 9, 3
 #: Texts in a band's bucket up to which all are compared with each other.
 SMALL_BUCKET = 8
 #: Characters and texts that are compared with as many others in one task.
-TASK_CHARACTERS, TASK_TEXTS = 1 << 22, 1500
+TASK_CHARACTERS, TASK_TEXTS = 1 << 20, 1500
 #: Run frequencies are counted in so many cells; runs that share one are counted together.
 CELL_BITS = 14
 BLOCK = 1 << 10
