@@ -1,15 +1,18 @@
 """Delete runs of lines that repeat earlier text.
 
-Texts are cut into lines, and lines into sentences.  From each line on, and
-back from each line, the shortest run that is long enough to be deleted gets a
-fingerprint.  Such runs cover every longer one.  Where a fingerprint occurred
-before, its lines are deleted.  The first occurrence of a line is never deleted.
+Texts are cut into lines, and lines into sentences.  Winnowing finds the
+candidates: a window is the shortest run of lines, from each line on, that is
+long enough to be deleted, and its smallest line hash is its fingerprint.
+Equal runs hold equal windows, so a window repeats only if its fingerprint
+does.  Only there are runs hashed whole, extended both ways, and compared with
+their own earliest copy.  The first occurrence of a line is never deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tonnage.llm.tables import join_groups
 from tonnage.sinks.storage import materialize
 
 #: A line, or a sentence of one, with the marks and spaces that end it.  All of them joined give the text again.
@@ -22,46 +25,81 @@ def lines_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
 
 
-def run_lengths(sizes: Column, shortest_run: int) -> Column:
-    """How many lines the shortest run that is long enough has, from each line on; the last lines may have none.
+def window_ends(sizes: Column, shortest_run: int) -> Column:
+    """Where the shortest run that is long enough ends, from each line on; the last lines may have none.
 
-    Each line is drawn as a row of strokes with a bar at its end, so that one
-    search finds the runs of all lines.
+    A sum takes up sizes until it is large enough, and counts them in units of
+    ``2 * shortest_run``, which the sum itself can't reach.
     """
-    drawn = F.array_join(F.transform(sizes, lambda size: F.rpad(F.lit(""), F.least(size, F.lit(shortest_run)) - 1, "-")), "|")
-    runs = F.regexp_extract_all(F.concat(drawn, F.lit("|")), F.lit(f"\\G(?=(.{{{shortest_run - 1}}}-*+\\|))-*+\\|"), F.lit(1))
-    return F.transform(runs, lambda run: F.length(F.replace(run, F.lit("-"), F.lit(""))))
+    unit = 2 * shortest_run
 
+    def taken(i: Column, lines: int) -> Column:
+        return F.aggregate(F.slice(sizes, i + 1, lines), F.lit(0), lambda total, size: F.when(total % unit >= shortest_run, total).otherwise(
+            total + F.least(size, F.lit(shortest_run)) + unit))
 
-def fingerprints(texts: DataFrame, shortest_run: int) -> DataFrame:
-    """Per document (``doc``) its shortest ``runs`` (``start``, ``stop``, ``hash``).
+    # Most windows have a few lines; only others look at as many as could be needed.
+    few = F.transform(sizes, lambda size, i: taken(i, 8))
+    totals = F.transform(few, lambda total, i: F.when(total % unit >= shortest_run, total).otherwise(taken(i, shortest_run)))
+    ends = F.transform(totals, lambda total, i: F.when(total % unit >= shortest_run, i + F.floor(total / unit).cast("int")))
+    return F.filter(ends, lambda end: end.isNotNull())
 
-    White space around a line counts as one character, whatever it is.
+
+def winnowed(texts: DataFrame, shortest_run: int) -> DataFrame:
+    """Per document (``doc``) the ``hashes`` of its lines, the ``ends`` of its windows and their fingerprints (``picks``).
+
+    A pick has the ``hash`` and the windows, ``since`` the first ``until`` the
+    last, whose minimum it is.  White space around a line counts as one
+    character, whatever it is.
     """
     lines = texts.select("doc", F.transform(lines_of(F.col("text")), lambda line: F.btrim(line, F.lit(" \n"))).alias("lines"))
     sized = lines.select("doc", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
                          F.transform("lines", lambda line: F.length(line) + 1).alias("sizes"))
-    counted = sized.select("doc", "hashes", run_lengths(F.col("sizes"), shortest_run).alias("onward"),
-                           run_lengths(F.reverse("sizes"), shortest_run).alias("back"))
-    last = F.size("hashes")
+    ended = sized.select("doc", "hashes", window_ends(F.col("sizes"), shortest_run).alias("ends"))
+
+    def least(i: Column, end: Column) -> Column:
+        window = F.slice("hashes", i + 1, end - i)
+        return i + F.array_position(window, F.array_min(window)).cast("int") - 1
+
+    placed = ended.select("*", F.transform("ends", lambda end, i: least(i, end)).alias("places"))
+    changes = F.filter(F.transform("places", lambda place, i: F.when((i == 0) | (place != F.get("places", i - 1)), i)), lambda i: i.isNotNull())
+    return placed.select("*", changes.alias("changes")).select("doc", "hashes", "ends", F.transform("changes", lambda since, k: F.struct(
+        F.get("hashes", F.get("places", since)).alias("hash"), since.alias("since"),
+        (F.coalesce(F.get("changes", k + 1), F.size("places")) - 1).alias("until"))).alias("picks"))
+
+
+def candidate_runs(marks: DataFrame) -> DataFrame:
+    """The runs (``pick``, ``hash``, ``doc``, ``start``, ``stop``) around every fingerprint that occurs more than once.
+
+    From each line on, these are its window and the window's extensions up to
+    where the next line's window ends.  They cover every longer run.
+    """
+    picks = marks.select("doc", F.inline("picks"))
+    repeated = picks.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    found = join_groups(picks, repeated, ["hash"], "left_semi").groupBy("doc").agg(F.collect_set(F.struct("hash", "since", "until")).alias("picks"))
 
-    def run(start: Column, count: Column) -> Column:
-        return F.struct(start.alias("start"), (start + count).alias("stop"), F.xxhash64(F.slice("hashes", start + 1, count)).alias("hash"))
+    def runs(pick: Column, start: Column) -> Column:
+        end = F.get("ends", start)
+        last = F.greatest(end, F.coalesce(F.get("ends", start + 1) - 1, F.size("hashes")))
+        return F.transform(F.sequence(end, last), lambda stop: F.struct(
+            pick["hash"].alias("pick"), F.xxhash64(F.slice("hashes", start + 1, stop - start)).alias("hash"), start.alias("start"), stop.alias("stop")))
 
-    onward = F.transform("onward", lambda count, i: run(i, count))
-    # Many runs are the shortest both ways and count once.
-    back = F.filter(F.transform("back", lambda count, i: F.struct((last - i - count).alias("start"), count.alias("count"))),
-                    lambda r: ~F.coalesce(F.get("onward", r["start"]) == r["count"], F.lit(False)))
-    return counted.select("doc", F.concat(onward, F.transform(back, lambda r: run(r["start"], r["count"]))).alias("runs"))
+    around = F.transform("picks", lambda pick: F.flatten(F.transform(F.sequence(pick["since"], pick["until"]), lambda start: runs(pick, start))))
+    return marks.drop("picks").join(found, "doc").select("doc", F.inline(F.flatten(around)))
 
 
 def repeated_runs(texts: DataFrame, shortest_run: int) -> DataFrame:
-    """Per document (``doc``) the ``runs`` (``start``, ``stop``) of lines to delete."""
-    marks = materialize(fingerprints(texts, shortest_run), "line-runs").select("doc", F.inline("runs"))
+    """Per document (``doc``) the ``runs`` (``start``, ``stop``) of lines to delete; they don't overlap."""
+    runs = materialize(candidate_runs(materialize(winnowed(texts, shortest_run), "line-windows")), "line-runs")
     place = F.struct("doc", "start")
-    firsts = marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = marks.join(materialize(firsts, "first-runs"), "hash").filter(place != F.col("first"))
-    return later.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
+    firsts = runs.groupBy("pick", "hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    later = join_groups(runs, firsts, ["pick", "hash"], "inner").filter(place != F.col("first"))
+    # Runs that overlap or touch become one.
+    onward = Window.partitionBy("doc").orderBy("start", "stop")
+    reached = F.max("stop").over(onward.rowsBetween(Window.unboundedPreceding, -1))
+    parts = later.select("doc", "start", "stop", F.when(F.col("start") <= reached, 0).otherwise(1).alias("opens"))
+    parts = parts.select("doc", "start", "stop", F.sum("opens").over(onward.rowsBetween(Window.unboundedPreceding, 0)).alias("part"))
+    merged = parts.groupBy("doc", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return merged.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
 
 
 def delete_repeated_lines(docs: DataFrame, shortest_run: int = SHORTEST_RUN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
