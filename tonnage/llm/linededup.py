@@ -2,7 +2,8 @@
 
 Texts are cut into lines, and lines into sentences.  Winnowing finds the
 candidates: a window is the shortest run of lines, from each line on, that is
-long enough to be deleted, and its smallest line hash is its fingerprint.
+long enough to be deleted, and the smallest hash of two neighbouring lines in
+it is its fingerprint (of one line, if that is long enough alone).
 Equal runs hold equal windows, so a window repeats only if its fingerprint
 does.  Only there are runs hashed whole, extended both ways, and compared with
 their own earliest copy.  The first occurrence of a line is never deleted.
@@ -28,20 +29,16 @@ def lines_of(text: Column) -> Column:
 def window_ends(sizes: Column, shortest_run: int) -> Column:
     """Where the shortest run that is long enough ends, from each line on; the last lines may have none.
 
-    A sum takes up sizes until it is large enough, and counts them in units of
-    ``2 * shortest_run``, which the sum itself can't reach.
+    Sizes are at most ``shortest_run``.  Multiplied by a number that no count of lines in a window
+    reaches, plus one, they add up to both the length and the count.
     """
-    unit = 2 * shortest_run
-
-    def taken(i: Column, lines: int) -> Column:
-        return F.aggregate(F.slice(sizes, i + 1, lines), F.lit(0), lambda total, size: F.when(total % unit >= shortest_run, total).otherwise(
-            total + F.least(size, F.lit(shortest_run)) + unit))
-
+    unit = shortest_run + 1
+    enough = F.lit(shortest_run * unit)
+    taken = lambda i, lines: F.aggregate(F.slice(sizes, i + 1, lines), F.lit(0), lambda total, size: F.when(total >= enough, total).otherwise(total + size * unit + 1))
     # Most windows have a few lines; only others look at as many as could be needed.
     few = F.transform(sizes, lambda size, i: taken(i, 8))
-    totals = F.transform(few, lambda total, i: F.when(total % unit >= shortest_run, total).otherwise(taken(i, shortest_run)))
-    ends = F.transform(totals, lambda total, i: F.when(total % unit >= shortest_run, i + F.floor(total / unit).cast("int")))
-    return F.filter(ends, lambda end: end.isNotNull())
+    totals = F.transform(few, lambda total, i: F.when(total >= enough, total).otherwise(taken(i, shortest_run)))
+    return F.filter(F.transform(totals, lambda total, i: F.when(total >= enough, i + total % unit)), lambda end: end.isNotNull())
 
 
 def winnowed(texts: DataFrame, shortest_run: int) -> DataFrame:
@@ -53,17 +50,19 @@ def winnowed(texts: DataFrame, shortest_run: int) -> DataFrame:
     """
     lines = texts.select("doc", F.transform(lines_of(F.col("text")), lambda line: F.btrim(line, F.lit(" \n"))).alias("lines"))
     sized = lines.select("doc", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-                         F.transform("lines", lambda line: F.length(line) + 1).alias("sizes"))
-    ended = sized.select("doc", "hashes", window_ends(F.col("sizes"), shortest_run).alias("ends"))
+                         F.transform("lines", lambda line: F.least(F.length(line) + 1, F.lit(shortest_run))).alias("sizes"))
+    # Only the last line of a window can be long enough alone, so all hashes but that line's are of lines within the window.
+    pairs = F.transform("hashes", lambda line, i: F.when(F.get("sizes", i) == shortest_run, line).otherwise(F.xxhash64(line, F.get("hashes", i + 1))))
+    ended = sized.select("doc", "hashes", pairs.alias("pairs"), window_ends(F.col("sizes"), shortest_run).alias("ends"))
 
     def least(i: Column, end: Column) -> Column:
-        window = F.slice("hashes", i + 1, end - i)
+        window = F.slice("pairs", i + 1, F.greatest(end - i - 1, F.lit(1)))
         return i + F.array_position(window, F.array_min(window)).cast("int") - 1
 
     placed = ended.select("*", F.transform("ends", lambda end, i: least(i, end)).alias("places"))
     changes = F.filter(F.transform("places", lambda place, i: F.when((i == 0) | (place != F.get("places", i - 1)), i)), lambda i: i.isNotNull())
     return placed.select("*", changes.alias("changes")).select("doc", "hashes", "ends", F.transform("changes", lambda since, k: F.struct(
-        F.get("hashes", F.get("places", since)).alias("hash"), since.alias("since"),
+        F.get("pairs", F.get("places", since)).alias("hash"), since.alias("since"),
         (F.coalesce(F.get("changes", k + 1), F.size("places")) - 1).alias("until"))).alias("picks"))
 
 
