@@ -1,18 +1,14 @@
 """Streams of model submissions kept as a table of the latest value of every series.
 
-The stream is read with Structured Streaming and aggregated per series key:
-the state store keeps, for every key, the row with the greatest
-(submitted_at, row_id), so late rows win exactly when they were submitted
-later.  In update mode each micro-batch emits only the keys it touched;
-``foreachBatch`` writes them under a folder named by the batch id (staged,
-then renamed), and skips a batch id that is already there, so a batch
-replayed after a failure is not written twice.  Offsets and state live in
-the stream's checkpoint.  The table is the newest change of every key.
+Every micro-batch is reduced to one row per series key, the one with the
+greatest (submitted_at, row_id), and added to the table as one version under its
+batch id.  A batch replayed after a failure finds its version there and is
+skipped.  The table is the greatest row of every key over all versions, so late
+rows win exactly when they were submitted later.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tonnage.functions import units as U
 from tonnage.operators import upsert as UP
-from tonnage.sinks import storage
+from tonnage.sinks import versions
+
+#: Files are taken together up to this size, as every batch has a fixed cost however small its files are.
+BATCH_BYTES = 2 << 30
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -32,42 +31,30 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _write_changes(table_dir: str):
-    base = table_dir.rstrip("/")
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        target = f"{base}/changes/batch={batch_id}"
-        if storage.exists(spark, target):
-            return
-        staging = f"{base}/staging/{batch_id}-{uuid.uuid4().hex}"
-        changes.write.mode("errorifexists").parquet(staging)
-        storage.rename(spark, staging, target)
-
-    return write
+def read_files(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of Parquet files in batches of a number of files, or else of about ``BATCH_BYTES``."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(stream_path(spark, source))
 
 
 def current_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame | None:
-    """The newest change of every key, as wide winning rows; None before the first batch."""
-    changes = f"{table_dir.rstrip('/')}/changes"
-    if not storage.list_names(spark, changes):
+    """The latest submission of every key, as wide rows; None before the first batch."""
+    found = versions.versions(spark, table_dir)
+    if not found:
         return None
-    rows = spark.read.parquet(changes)
-    keys = list(keys)
-    newest = rows.groupBy(*keys).agg(F.max_by(F.col("w"), F.col("batch")).alias("w"))
-    return newest.select(*keys, "w.*")
+    rows = spark.read.parquet(*[f"{table_dir.rstrip('/')}/version={v}" for v in found])
+    # Within one version every key has one row.
+    return rows if len(found) == 1 else UP.latest_rows(rows, keys)
 
 
 def run_latest_stream(spark: SparkSession, source: str, schema, keys: Sequence[str], extra: Sequence[str],
-                      table_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                      table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available files of ``source`` and return the long table of latest values."""
     keys = list(keys)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        stream_path(spark, source))
-    values = [c for c in stream.columns if c not in keys]
-    latest = stream.na.drop(subset=keys).groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct("submitted_at", "row_id")).alias("w"))
-    query = (latest.writeStream.outputMode("update").foreachBatch(_write_changes(table_dir))
+    stream = read_files(spark, source, schema, max_files_per_trigger)
+    used = [*keys, *extra, "row_id", "submitted_at", *[c for c, _ in U.year_columns(stream.columns)]]
+    query = (stream.select(*used).writeStream
+             .foreachBatch(lambda batch, batch_id: versions.publish(UP.latest_rows(batch, keys), table_dir, batch_id))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     wide = current_table(spark, table_dir, keys)
@@ -78,7 +65,7 @@ def run_latest_stream(spark: SparkSession, source: str, schema, keys: Sequence[s
 
 
 def scenario_submissions(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                         schema=None, max_files_per_trigger: int = 1) -> DataFrame:
+                         schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest value of every assessment-model series and year from a stream of submissions."""
     schema = schema or spark.read.parquet(source).schema
     table = run_latest_stream(spark, source, schema, UP.IAM_SERIES_KEY, ["unit"], table_dir, checkpoint_dir,
@@ -87,7 +74,7 @@ def scenario_submissions(spark: SparkSession, source: str, table_dir: str, check
 
 
 def capacity_targets(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                     schema=None, max_files_per_trigger: int = 1) -> DataFrame:
+                     schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest value of every energy-model series and year from a stream of results."""
     schema = schema or spark.read.parquet(source).schema
     table = run_latest_stream(spark, source, schema, UP.CAPACITY_SERIES_KEY, [], table_dir, checkpoint_dir,
