@@ -16,7 +16,7 @@ from tonnage.operators.calculate import MaterialModel
 from tonnage.plans.run import DEMAND_COLUMNS
 from tonnage.sinks import storage, versions
 from tonnage.sources.tables import TARGET_COLUMNS, StoredTree, canonical_targets
-from tonnage.streaming.latest import stream_path
+from tonnage.streaming.latest import read_files
 
 EMPTY_TARGETS = "path string, category string, specific string, year int, target double"
 EMPTY_DEMAND = "path string, year int, category string, specific string, resource string, demand double"
@@ -51,12 +51,11 @@ def _merge(base: str, intensities: DataFrame, indicators: DataFrame):
 
 
 def leaf_demand_stream(spark: SparkSession, targets_source: str, intensities: DataFrame, indicators: DataFrame,
-                       out_dir: str, checkpoint_dir: str, schema=None, max_files_per_trigger: int = 1) -> DataFrame:
+                       out_dir: str, checkpoint_dir: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over all available target files and return the current demand table."""
     base = out_dir.rstrip("/")
     schema = schema or spark.read.parquet(targets_source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        stream_path(spark, targets_source))
+    stream = read_files(spark, targets_source, schema, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(_merge(base, intensities, indicators))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
