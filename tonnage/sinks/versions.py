@@ -37,8 +37,10 @@ def newest(spark: SparkSession, table: str, keys: Sequence[str], before: int | N
     if not found:
         return None
     rows = spark.read.option("basePath", table).parquet(*[f"{table.rstrip('/')}/version={v}" for v in found])
+    if len(found) == 1:
+        return rows.drop("version")
     last = rows.groupBy(*keys).agg(F.max("version").alias("version"))
-    return rows.join(last, [*keys, "version"], "left_semi").drop("version")
+    return rows.join(broadcast_if_small(last), [*keys, "version"], "left_semi").drop("version")
 
 
 #: Submissions of one scenario are replaced together.
@@ -52,14 +54,18 @@ def merge_submissions(rows: DataFrame, table: str, keys: Sequence[str] = UP.IAM_
     been merged before changes nothing.
     """
     spark = rows.sparkSession
-    batch = storage.materialize(UP.to_long(UP.latest_rows(rows, keys), keys, extra), "submissions")
+    batch = UP.to_long(UP.latest_rows(rows, keys), keys, extra)
     stored = newest(spark, table, SCENARIO)
-    if stored is not None:
+    if stored is None:
+        if rows.na.drop(subset=list(keys)).isEmpty():
+            return UP.values_only(batch)
+    else:
+        batch = storage.materialize(batch, "submissions")
         old = stored.join(broadcast_if_small(batch.select(*SCENARIO).distinct()), SCENARIO, "left_semi")
         merged = UP.merge_latest(old, batch.select(*old.columns), keys)
         changed = merged.join(old, [*keys, "submitted_at", "row_id"], "left_anti").select(*SCENARIO).distinct()
         batch = storage.materialize(merged.join(changed, SCENARIO, "left_semi"), "merged-submissions")
-    if batch.head(1):
-        publish(batch, table, max(versions(spark, table), default=0) + 1)
-        stored = newest(spark, table, SCENARIO)
-    return UP.values_only(batch if stored is None else stored)
+        if batch.isEmpty():
+            return UP.values_only(stored)
+    publish(batch, table, max(versions(spark, table), default=0) + 1)
+    return UP.values_only(newest(spark, table, SCENARIO))
