@@ -302,7 +302,8 @@ def approx_demand_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Technology-by-resource demand matrix of every leaf-year."""
-    return R.demand_matrix(_m(spark, root).demand)
+    m = _m(spark, root)
+    return R.demand_matrix(m.demand, resources=m.demand_resources())
 
 
 def indicator_unit(spark: SparkSession, root: str) -> DataFrame:
