@@ -35,12 +35,17 @@ def world_total_check(results: DataFrame, countries: DataFrame) -> DataFrame:
     counts, and only countries in the unit of the total are added.
     """
     series = ["model", "scenario", "variable"]
-    latest = latest_rows(results, [*series, "region"])
+    years = U.year_columns(results.columns)
     known = broadcast_if_small(countries.select(F.col("alpha_3").alias("region"), F.lit(True).alias("is_country")).distinct())
-    cells = U.unpivot_years(latest.join(known, "region", "left"), [*series, "region", "unit", "is_country"])
-    country = F.when(F.col("is_country"), F.col("value"))
-    sums = cells.filter("value IS NOT NULL").groupBy(*series, F.col("year").cast("int").alias("year"), "unit").agg(
-        F.max(F.when(F.col("region") == "World", F.col("value"))).alias("world_value"),
-        F.sum(country).alias("country_sum"), F.count(country).alias("n_countries"))
-    return sums.filter("world_value IS NOT NULL AND n_countries > 0").withColumn(
-        "difference", F.col("world_value") - F.col("country_sum"))
+    used = results.join(known, "region", "left").filter("is_country OR region = 'World'").select(
+        *series, "region", "is_country", "unit", "submitted_at", "row_id", *[c for c, _ in years])
+    # Years stay columns until they are summed, so that each submission moves as one row.
+    world, country = F.col("region") == "World", F.col("is_country")
+    sums = latest_rows(used, [*series, "region"]).groupBy(*series, "unit").agg(*[total for c, _ in years for total in (
+        F.max(F.when(world, F.col(c).cast("double"))).alias(f"{c}_world"), F.sum(F.when(country, F.col(c).cast("double"))).alias(f"{c}_sum"),
+        F.count(F.when(country, F.col(c))).alias(f"{c}_n"))])
+    cells = F.array(*[F.struct(F.lit(y).cast("int").alias("year"), F.col(f"{c}_world").alias("world_value"),
+                               F.col(f"{c}_sum").alias("country_sum"), F.col(f"{c}_n").alias("n_countries")) for c, y in years])
+    rows = sums.select(*series, "unit", F.inline(cells)).filter("world_value IS NOT NULL AND n_countries > 0")
+    return rows.select(*series, "year", "unit", "world_value", "country_sum", "n_countries",
+                       (F.col("world_value") - F.col("country_sum")).alias("difference"))
