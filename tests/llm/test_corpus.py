@@ -174,3 +174,13 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch, tex
                 root = [low if r == high else r for r in root]
     found = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, rows)).collect()}
     assert [found[i] for i in range(len(rows))] == root
+
+
+def test_similar_texts_left_apart_are_joined_by_few_links(spark):
+    words = text(1, 60).split()[:320]
+    texts = spark.createDataFrame([(i, " ".join(replaced(words, random.Random(i), 2))) for i in range(40)], "doc_id long, text string")
+    members = texts.selectExpr("1L AS bucket", "doc_id", "doc_id AS root", "doc_id > 0 AS rest")
+    idf = neardup.weights_of(neardup.document_frequencies(texts))
+    links = neardup.links_of_rest(members, texts, idf, 0.8)
+    assert links.count() == 39
+    assert {r.root for r in components(links).collect()} == {0}

@@ -168,11 +168,12 @@ def apart(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def links_of_rest(members: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
-    """Links between texts of a bucket that are not joined yet: the ``rest`` is compared with all others.
+    """Links that join texts of a bucket that are not joined yet: the ``rest`` is compared with all others.
 
     The rest is dealt into blocks, and all members into shares, by the length of
     their texts.  Each task compares one block with one share, so no bucket has
-    to fit into a task.
+    to fit into a task.  It returns a link only if that joins texts which its
+    other links leave apart: fewer links than texts, however many are similar.
     """
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         ids, roots = table["doc_id"].to_pylist(), np.unique(table["root"].to_pylist(), return_inverse=True)[1]
@@ -182,7 +183,13 @@ def links_of_rest(members: DataFrame, texts: DataFrame, idf: np.ndarray, similar
         totals = np.bincount(owners, weights, len(ids))
         order = np.argsort(runs, kind="stable")
         postings, held, by = runs[order], weights[order], owners[order]
-        rows = []
+        rows, above = [], list(range(len(table)))
+
+        def top(part: int) -> int:
+            while above[part] != part:
+                above[part] = part = above[above[part]]
+            return part
+
         for i in np.flatnonzero(rest):
             own, own_weights = runs[first[i]:first[i + 1]], weights[first[i]:first[i + 1]]
             low, high = np.searchsorted(postings, own, "left"), np.searchsorted(postings, own, "right")
@@ -191,6 +198,10 @@ def links_of_rest(members: DataFrame, texts: DataFrame, idf: np.ndarray, similar
             shared = np.bincount(by[at], np.minimum(held[at], np.repeat(own_weights, sizes)), len(ids))
             score = shared / (totals + totals[i] - shared)
             for k in np.flatnonzero((score >= similarity) & (roots != roots[i])):
+                one, other = top(roots[i]), top(roots[k])
+                if one == other:
+                    continue
+                above[one] = other
                 rows.append({"a": min(ids[i], ids[k]), "b": max(ids[i], ids[k]), "similarity": float(score[k])})
         kind = table.schema.field("doc_id").type
         return pa.Table.from_pylist(rows, pa.schema([("a", kind), ("b", kind), ("similarity", pa.float64())]))
