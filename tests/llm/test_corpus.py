@@ -5,12 +5,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tonnage.llm import neardup
 from tonnage.llm.components import components
 from tonnage.llm.decontaminate import contaminated
 from tonnage.llm.exactdup import directory, exact_duplicates
-from tonnage.llm.linededup import delete_repeated_lines
+from tonnage.llm.linededup import delete_repeated_lines, repeated_runs
 from tonnage.llm.neardup import near_duplicates
 
 SCHEMA = "doc_id long, text string, hash string, bands int"  # two columns with names that operators use themselves
@@ -116,6 +117,13 @@ def test_repeated_runs_equal_those_of_a_plain_search(spark):
         assert got[i].split() == [lines[x] for n, x in enumerate(t) if n not in gone]
 
 
+def test_repeated_runs_are_found_with_two_shuffles(spark):
+    # One brings equal fingerprints together, the other the runs of a document.
+    texts = frame(spark, [(i, text(i % 3)) for i in range(6)]).select(F.struct("doc_id").alias("doc"), "text")
+    plan = repeated_runs(texts, 120)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 @pytest.mark.parametrize("share, found", [(0.0, True), (0.1, True), (1.0, False)])
 def test_benchmark_items_are_found_though_edited(spark, share, found):
     items = spark.createDataFrame([(i, text(900 + i, 4)) for i in range(5)] + [(8, None), (9, "")], "item_id long, text string")
