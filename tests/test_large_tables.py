@@ -3,8 +3,11 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from test_jobs import submissions
-from conftest import make_tree
+from conftest import make_tree, rows
+from tonnage.operators import rawdemand as RD
 from tonnage.operators import reports as R
 from tonnage.operators.calculate import MaterialModel
 from tonnage.plans import queries as Q
@@ -48,6 +51,21 @@ def test_nodes_inherit_only_targeted_technologies_for_demand(spark):
     assert {r.specific for r in model.inherited_intensities.collect()} == {"Wind", "Solar"}
 
 
+def test_targets_find_the_deepest_node_with_intensities_without_being_shuffled(spark):
+    places = ["/G/A/M/s", "/G/B/M/s", "/G", "/H/A/M/s", "/"]
+    targets = spark.createDataFrame([("low", path, 2030, "Power", "Wind", 2.0) for path in places],
+                                    "scenario string, path string, year int, category string, specific string, target double")
+    inherited = spark.createDataFrame([("/G", "Power", "Wind", "steel", 3.0), ("/G/A", "Power", "Wind", "steel", 5.0)],
+                                      "node string, category string, specific string, resource string, intensity double")
+    factors = spark.createDataFrame([("steel", "CO2", 1.5)], "resource string, indicator string, factor double")
+    demand = RD.demand_of_targets(targets, inherited, factors)
+    assert rows(demand, "path", "demand") == [("/G", 6.0), ("/G/A/M/s", 10.0), ("/G/B/M/s", 6.0)]
+    assert not any("path#" in keys for keys in shuffle_keys(demand))
+    assert rows(RD.without_intensities(targets, inherited), "path") == [("/",), ("/H/A/M/s",)]
+    rooted = inherited.unionByName(inherited.limit(1).withColumn("node", F.lit("/")))
+    assert rows(RD.demand_of_targets(targets, rooted, factors), "path") == [(path,) for path in sorted(places)]
+
+
 def test_demand_matrix_moves_no_single_cells(spark):
     matrix = R.demand_matrix(MaterialModel(wind_tree(spark)).demand, resources=["steel"])
     assert [r.steel for r in matrix.collect()] == [6.0] * 4
