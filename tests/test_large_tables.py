@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from test_jobs import submissions
 from conftest import make_tree, rows
+from tonnage.operators import metadata as M
 from tonnage.operators import rawdemand as RD
 from tonnage.operators import reports as R
 from tonnage.operators.calculate import MaterialModel
@@ -82,3 +83,23 @@ def test_exported_inputs_are_returned_without_listing_their_folders(spark, scrat
     rows = exports.export_resolved_inputs(spark, model.resolved_inputs, f"{scratch}/out")
     assert rows.count() == exports.read_resolved_inputs(spark, f"{scratch}/out").count() == 12
     assert not any("year=" in name for name in rows.inputFiles())
+
+
+
+
+def test_only_targeted_technologies_get_the_metadata_of_nodes_above(spark):
+    """Blank keys match nothing, and technologies or leaves without metadata stay, with nulls."""
+    meta = spark.createDataFrame([("/", "Power", "Wind", "root", "kg", None), ("/G", "Power", "Wind", None, "t", None), ("/", "Power", "Solar", "sun", "kg", "MW")],
+                                 "path string, category string, specific string, description string, material_unit string, production_unit string")
+    closure = spark.createDataFrame([("/G", "/", 0), ("/G", "/G", 1)], "path string, ancestor string, depth int")
+    leaves = spark.createDataFrame([("/G/A", "/G")], "path string, node string")
+    techs = spark.createDataFrame([("/G/A", "Power", "Wind"), ("/G/A", "Power", "Tide"), ("/G/A", "Power", None), ("/H", "Power", "Wind")],
+                                  "path string, category string, specific string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = M.leaf_tech_metadata(meta, closure, leaves, techs)
+        assert not [k for k in shuffle_keys(found) if re.fullmatch(r"ancestor#\d+, 8", k)]
+        assert rows(found) == [("/G/A", "Power", None, None, None, None), ("/G/A", "Power", "Tide", None, None, None),
+                               ("/G/A", "Power", "Wind", "root", "t", None), ("/H", "Power", "Wind", None, None, None)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

reload_saved_datasets: inherit metadata only for targeted technologies

Symptom: Loading saved datasets shuffled metadata of every technology at every node, whether or not a leaf below targets it.
Evidence: At ten times the sf0.1 tables, one task wrote 41 of the query's 132 shuffled MB and held 143 MB, as each node took all rows of its root.
Fix: leaf_tech_metadata first finds which technologies the leaves of each node target, and looks up only those at the nodes above.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1545 -> 1384 s, shuffle 1.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 7264 -> 7405 s, shuffle 11.96 -> 3.64 GB, spill 0.46 -> 0.03 GB, read 1.96 -> 2.10 GB, longest task 132 -> 84 s, peak JVM execution memory of a task 3640 -> 1309 MB; with hot keys, at 1 GB of input CPU 1428 -> 1544 s, shuffle 1.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 772 -> 570 MB.

@@ -28,14 +28,15 @@ def leaf_tech_metadata(node_meta: DataFrame, node_closure: DataFrame, leaf_nodes
     """Per leaf and targeted tech: each column from the deepest node on the path where it is non-null.
 
     This is worked out once per node that leaves inherit from (``node_closure``
-    and ``leaf_nodes`` of the model).
+    and ``leaf_nodes`` of the model), for the technologies that its leaves target.
     """
+    tech = ["category", "specific"]
+    placed = targeted_techs.join(leaf_nodes.select("path", "node"), "path", "left")
     picks = [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("depth").alias("d"), F.col(c).alias("v")))).alias(c)
              for c in META]
-    by_node = node_closure.withColumnRenamed("path", "node").join(
-        node_meta.withColumnRenamed("path", "ancestor"), "ancestor").groupBy("node", "category", "specific").agg(*picks)
-    return targeted_techs.join(leaf_nodes.select("path", "node"), "path", "left").join(
-        by_node, ["node", "category", "specific"], "left").select(
+    wanted = node_closure.withColumnRenamed("path", "node").join(placed.select("node", *tech).distinct(), "node")
+    by_node = wanted.join(node_meta.withColumnRenamed("path", "ancestor"), ["ancestor", *tech]).groupBy("node", *tech).agg(*picks)
+    return placed.join(by_node, ["node", *tech], "left").select(
         "path", "category", "specific", *[F.col(f"{c}.v").alias(c) for c in META])
 
 
