@@ -51,6 +51,14 @@ def test_datasets_load_with_exact_names_and_text(spark, scratch):
         assert json.load(f) == {"name": found[min(found)], "main_label": "L", "tail_labels": ["P"]}
 
 
+def test_cells_known_to_come_once_are_shuffled_once_and_repeats_do_no_harm(spark, scratch, monkeypatch):
+    tree = make_tree(spark, [("/g", "Wind", "On", 2020, 1.0)] * 2, described("plain") * 2, [("/", 0, "steel", "CO2", 1.5)] * 2)
+    text = lambda files: {(r.path, r.kind): open(r.file.removeprefix("file:")).read() for r in files.collect()}
+    assert text(export_tree_files(spark, tree, f"{scratch}/any")) == text(export_tree_files(spark, tree, f"{scratch}/once", repeats=False))
+    monkeypatch.setattr(type(tree.targets), "distinct", None)
+    assert export_tree_files(spark, tree, f"{scratch}/again", repeats=False).count() == 3
+
+
 def test_saved_scenarios_hold_the_models_targets(spark, data_dir, scratch):
     inputs = Inputs.shared(spark, os.path.join(data_dir, "sf0.001"))
     saved = save_scenarios_job(inputs, f"{scratch}/sets")

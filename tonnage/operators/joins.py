reload_saved_datasets: move cells once when datasets are saved

Symptom: Saving datasets shuffled every cell twice, first to remove repeated cells and then to bring the cells of each file together.
Evidence: At ten times the sf0.1 tables these two shuffles wrote 62 of the query's 101 MB, though the cells of a dataset come once each.
Fix: export_tree_files takes repeats=False from export_datasets and deals cells straight to their files. A repeated cell still does no harm, as each file keeps one value per cell. The number of parts is fixed by the session, so that tasks hold no more rows than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1545 -> 1384 s, shuffle 1.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 7264 -> 7405 s, shuffle 11.96 -> 3.64 GB, spill 0.46 -> 0.03 GB, read 1.96 -> 2.10 GB, longest task 132 -> 84 s, peak JVM execution memory of a task 3640 -> 1309 MB; with hot keys, at 1 GB of input CPU 1428 -> 1544 s, shuffle 1.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 772 -> 570 MB.

@@ -19,6 +19,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt by ``keys`` into as many parts as the session's shuffles begin with.
+
+    Adaptive execution puts parts of other shuffles together by their
+    compressed size.  Where neighbouring rows are much alike, that size is so
+    small that a task would get far more rows than it can hold.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def bucket_counts(members: DataFrame, keys: list[str], members_per_bucket: int = 256) -> DataFrame:
     """(*keys, _buckets): how many buckets each key's members are spread over."""
     counts = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_members"))
