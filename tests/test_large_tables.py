@@ -10,7 +10,7 @@ from conftest import make_tree, rows
 from tonnage.operators import metadata as M
 from tonnage.operators import rawdemand as RD
 from tonnage.operators import reports as R
-from tonnage.operators.calculate import MaterialModel
+from tonnage.operators.calculate import MaterialModel, demand_of, impacts_of
 from tonnage.plans import queries as Q
 from tonnage.sinks import exports, storage, versions
 from tonnage.streaming import latest
@@ -85,6 +85,18 @@ def test_exported_inputs_are_returned_without_listing_their_folders(spark, scrat
     assert not any("year=" in name for name in rows.inputFiles())
 
 
+def test_results_are_written_by_year_without_a_second_sort(spark):
+    model = MaterialModel(wind_tree(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        demand = demand_of(model.targets.localCheckpoint(), model.resolved_intensities.localCheckpoint())
+        impacts = impacts_of(demand.localCheckpoint(), model.resolved_factors.localCheckpoint())
+        for result in (demand, impacts):
+            plan = result.sortWithinPartitions("year")._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("SortMergeJoin") == 1 and len(re.findall(r"\bSort \[", plan)) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows(impacts, "path", "year", "demand", "impact") == [(f"/G/{c}", y, 6.0, 9.0) for c in "AB" for y in (2020, 2030)]
 
 
 def test_only_targeted_technologies_get_the_metadata_of_nodes_above(spark):
