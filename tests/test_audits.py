@@ -40,6 +40,14 @@ def test_change_splits_into_production_and_intensities(model):
         (2030, 1 * 5.5, 1 * 1.5, 1), (2040, -1 * 6.0, 2 * 0.5, 1), (2050, 3 * 6.0, 2 * 2.5, 1)]
 
 
+def test_change_counts_absent_and_yearless_targets_as_zero(spark):
+    intensities = spark.createDataFrame([("/a", y, "T", t, "steel", 2.0) for y in (2020, 2030) for t in ("A", "B", "C")],
+                                        "path string, year int, category string, specific string, resource string, intensity double")
+    targets = spark.createDataFrame([("/a", "T", "A", 2030, 3.0), ("/a", "T", "A", None, 9.0), ("/a", "T", "B", None, 9.0), (None, "T", "C", 2030, 9.0)],
+                                    "path string, category string, specific string, year int, target double")
+    assert rows(audits.demand_change_drivers(intensities, targets)) == [("/a", 2030, "steel", 6.0, 0.0, 0)]
+
+
 def test_replaced_base_intensities_change_demand(spark, model):
     stored = model.tree.intensities.filter("file_year = 0")
     same = audits.with_base_intensities(model, stored)

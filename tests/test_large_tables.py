@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from test_jobs import submissions
 from conftest import make_tree, rows
+from tonnage.operators import audits as AU
 from tonnage.operators import metadata as M
 from tonnage.operators import rawdemand as RD
 from tonnage.operators import reports as R
@@ -99,6 +100,18 @@ def test_results_are_written_by_year_without_a_second_sort(spark):
     assert rows(impacts, "path", "year", "demand", "impact") == [(f"/G/{c}", y, 6.0, 9.0) for c in "AB" for y in (2020, 2030)]
 
 
+def test_change_of_demand_moves_yearly_rows_once_before_they_are_summed(spark):
+    model = MaterialModel(wind_tree(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = AU.demand_change_drivers(model.resolved_intensities.localCheckpoint(), model.targets.localCheckpoint())
+        keys = [re.sub(r"#\d+", "", k) for k in shuffle_keys(found)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_tech = "path, category, specific, 8"
+    assert sorted(keys) == sorted(["path, year, resource, 8", by_tech, by_tech])
+
+
 def test_only_targeted_technologies_get_the_metadata_of_nodes_above(spark):
     """Blank keys match nothing, and technologies or leaves without metadata stay, with nulls."""
     meta = spark.createDataFrame([("/", "Power", "Wind", "root", "kg", None), ("/G", "Power", "Wind", None, "t", None), ("/", "Power", "Solar", "sun", "kg", "MW")],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonnage.operators import timeseries as TS
 from tonnage.operators.calculate import TECH, MaterialModel
+from tonnage.operators.joins import dealt
 from tonnage.sources.tables import INTENSITY_COLUMNS, StoredTree
 
 
@@ -43,12 +44,15 @@ def demand_change_drivers(intensities: DataFrame, targets: DataFrame) -> DataFra
     technology without an intensity in one of the two years is left out and
     counted in ``n_left_out``.
     """
-    rows = intensities.join(targets, ["path", "year", *TECH], "left").withColumn("target", F.coalesce("target", F.lit(0.0)))
+    # Dealt by leaf and technology, the years of a series and their targets meet without moving again.
     series = Window.partitionBy("path", *TECH, "resource").orderBy("year")
-    first = F.first(F.struct("year", "target", "intensity")).over(series)
-    later = rows.withColumn("first", first).filter("year > first.year")
-    t0, t1, i0, i1 = F.col("first.target"), F.col("target"), F.col("first.intensity"), F.col("intensity")
-    return later.groupBy("path", "year", "resource").agg(
+    first = F.first(F.struct("year", "intensity")).over(series)
+    later = dealt(intensities, "path", *TECH).withColumn("first", first).filter("year > first.year")
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "target"))).alias("targets")
+    rows = later.join(targets.filter("year IS NOT NULL").groupBy("path", *TECH).agg(by_year), ["path", *TECH], "left")
+    t0, t1 = (F.coalesce(F.try_element_at("targets", year), F.lit(0.0)) for year in (F.col("first.year"), F.col("year")))
+    i0, i1 = F.col("first.intensity"), F.col("intensity")
+    return rows.groupBy("path", "year", "resource").agg(
         F.coalesce(F.sum((t1 - t0) * (i0 + i1) / 2), F.lit(0.0)).alias("production_part"),
         F.coalesce(F.sum((i1 - i0) * (t0 + t1) / 2), F.lit(0.0)).alias("intensity_part"),
         F.count_if(i0.isNull() | i1.isNull()).alias("n_left_out"))
